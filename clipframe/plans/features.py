@@ -201,3 +201,79 @@ def prepare_and_train(spark: SparkSession, tables_dir: str, rounds: int = 5,
     auc = m.roc_auc(scored, ["run_id"]).select("run_id", "auc")
     return (counts.join(heads, "run_id").join(auc, "run_id", "left")
             .withColumn("best_round", F.lit(best)))
+
+
+# --- SQL statements of the same results -------------------------------------------------
+
+# Latest encoder row per link, exploded to one row per frame value (t and j from 1).
+FRAME_VALUES_CTE = """
+l AS (SELECT audio_url, frames FROM (
+        SELECT *, row_number() OVER (PARTITION BY audio_url ORDER BY encoded_at DESC, encoder) AS rn
+        FROM encoder_frames) WHERE rn = 1),
+e AS (SELECT audio_url, generate_subscripts(frames, 1) AS t, unnest(frames) AS f FROM l),
+v AS (SELECT audio_url, t, generate_subscripts(f, 1) AS j, CAST(unnest(f) AS DOUBLE) AS x FROM e),
+m AS (SELECT audio_url, j, avg(x) AS mu, stddev_pop(x) AS sd FROM v GROUP BY audio_url, j)
+"""
+
+POOL_FRAMES_SQL = f"""
+WITH {FRAME_VALUES_CTE},
+p AS (SELECT audio_url, list(mu ORDER BY j) AS vector FROM m GROUP BY audio_url)
+SELECT l.audio_url, p.vector FROM l LEFT JOIN p USING (audio_url)
+"""
+
+EMBEDDING_CTE = """
+n AS (SELECT audio_url, sqrt(sum(mu * mu)) AS norm FROM m GROUP BY audio_url),
+p AS (SELECT audio_url, list(mu / (norm + 1e-9) ORDER BY j) AS embedding
+      FROM m JOIN n USING (audio_url) GROUP BY audio_url)
+"""
+
+MEAN_POOL_L2_SQL = f"""
+WITH {FRAME_VALUES_CTE}, {EMBEDDING_CTE}
+SELECT l.audio_url, p.embedding FROM l LEFT JOIN p USING (audio_url)
+"""
+
+CMVN_SQL = f"""
+WITH {FRAME_VALUES_CTE},
+z AS (SELECT v.audio_url, v.t, v.j, (v.x - m.mu) / (m.sd + 1e-6) AS z FROM v JOIN m USING (audio_url, j)),
+r AS (SELECT audio_url, t, list(z ORDER BY j) AS r FROM z GROUP BY audio_url, t),
+c AS (SELECT audio_url, list(r ORDER BY t) AS frames FROM r GROUP BY audio_url)
+SELECT l.audio_url, coalesce(c.frames, CAST([] AS DOUBLE[][])) AS frames FROM l LEFT JOIN c USING (audio_url)
+"""
+
+ATTENTION_POOL_SQL = f"""
+WITH {FRAME_VALUES_CTE},
+w AS (SELECT generate_subscripts(weights, 1) AS j, CAST(unnest(weights) AS DOUBLE) AS wj, bias
+      FROM (SELECT * FROM dense_weights WHERE layer = 1 AND unit = 0 LIMIT 1)),
+s AS (SELECT v.audio_url, v.t, sum(v.x * w.wj) + any_value(w.bias) AS s
+      FROM v JOIN w ON v.j = w.j AND w.j <= 16 GROUP BY v.audio_url, v.t),
+a AS (SELECT audio_url, t, exp(s - max(s) OVER (PARTITION BY audio_url)) AS e FROM s),
+b AS (SELECT audio_url, t, e / sum(e) OVER (PARTITION BY audio_url) AS a FROM a),
+y AS (SELECT v.audio_url, v.j, sum(b.a * v.x) AS y FROM v JOIN b USING (audio_url, t) GROUP BY v.audio_url, v.j),
+p AS (SELECT audio_url, list(y ORDER BY j) AS vector FROM y GROUP BY audio_url)
+SELECT l.audio_url, p.vector FROM l LEFT JOIN p USING (audio_url)
+"""
+
+FUSE_FEATURES_SQL = f"""
+WITH {FRAME_VALUES_CTE}, {EMBEDDING_CTE},
+c AS (SELECT audio_url, language FROM (
+        SELECT *, row_number() OVER (PARTITION BY audio_url ORDER BY received_at DESC,
+          nativity_status ASC NULLS LAST, language ASC NULLS LAST, dp_id ASC NULLS LAST) AS rn
+        FROM manifest) WHERE rn = 1)
+SELECT p.audio_url, c.language,
+       list_concat(p.embedding, list_resize(CAST([] AS DOUBLE[]), 39, 0.0), CAST(lv.vector AS DOUBLE[])) AS features
+FROM p JOIN c USING (audio_url) JOIN language_vectors lv ON lv.language = c.language
+"""
+
+SCORE_DENSE_SQL = f"""
+WITH fused AS ({FUSE_FEATURES_SQL}),
+fx AS (SELECT audio_url, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM fused),
+w1 AS (SELECT unit, bias, generate_subscripts(weights, 1) AS i, CAST(unnest(weights) AS DOUBLE) AS w
+       FROM (SELECT DISTINCT ON (layer, unit) * FROM dense_weights WHERE layer = 1)),
+h AS (SELECT fx.audio_url, w1.unit, greatest(0.0, sum(fx.x * w1.w) + any_value(w1.bias)) AS h
+      FROM fx JOIN w1 USING (i) GROUP BY fx.audio_url, w1.unit),
+w2 AS (SELECT bias, generate_subscripts(weights, 1) - 1 AS unit, CAST(unnest(weights) AS DOUBLE) AS w
+       FROM (SELECT DISTINCT ON (layer, unit) * FROM dense_weights WHERE layer = 2)),
+z AS (SELECT h.audio_url, sum(h.h * w2.w) + any_value(w2.bias) AS logit FROM h JOIN w2 USING (unit)
+      GROUP BY h.audio_url)
+SELECT audio_url, logit, 1 / (1 + exp(-logit)) AS probability FROM z
+"""

@@ -165,3 +165,51 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     _run_until_caught_up(q)
     return spark.read.parquet(f"{out}/scores").select("request_id", "probability", "predicted_label",
                                                       "confidence")
+
+
+# --- SQL statements of the same results -------------------------------------------------
+
+STREAM_REQUEST_TRIAGE_SQL = """
+WITH ok AS (SELECT DISTINCT audio_url FROM media WHERE error IS NULL AND content IS NOT NULL
+              AND octet_length(content) > 0 AND (http_status IS NULL OR http_status BETWEEN 200 AND 299)),
+f AS (SELECT audio_url, len(frames) > 0 AS has_frames FROM (
+        SELECT *, row_number() OVER (PARTITION BY audio_url ORDER BY encoded_at DESC, encoder) AS rn
+        FROM encoder_frames) WHERE rn = 1)
+SELECT r.request_id, r.audio_url,
+  CASE WHEN r.language IS NULL OR r.language NOT IN (SELECT language FROM language_vectors)
+         THEN 'unknown_language'
+       WHEN r.audio_url NOT IN (SELECT audio_url FROM ok) THEN 'no_media'
+       WHEN f.has_frames IS NULL OR NOT f.has_frames THEN 'no_frames'
+       ELSE 'ready' END AS status
+FROM clip_requests r LEFT JOIN f USING (audio_url)
+"""
+
+
+def _score_requests_sql() -> str:
+    from clipframe.plans.features import EMBEDDING_CTE, FRAME_VALUES_CTE
+    return f"""
+WITH {FRAME_VALUES_CTE}, {EMBEDDING_CTE},
+t AS ({STREAM_REQUEST_TRIAGE_SQL}),
+fused AS (SELECT t.request_id,
+            list_concat(p.embedding, list_resize(CAST([] AS DOUBLE[]), 39, 0.0),
+                        CAST(lv.vector AS DOUBLE[])) AS features
+          FROM t JOIN clip_requests r USING (request_id) JOIN p ON p.audio_url = r.audio_url
+          JOIN language_vectors lv ON lv.language = r.language
+          WHERE t.status = 'ready'),
+fx AS (SELECT request_id, generate_subscripts(features, 1) AS i, unnest(features) AS x FROM fused),
+w1 AS (SELECT unit, bias, generate_subscripts(weights, 1) AS i, CAST(unnest(weights) AS DOUBLE) AS w
+       FROM (SELECT DISTINCT ON (layer, unit) * FROM dense_weights WHERE layer = 1)),
+h AS (SELECT fx.request_id, w1.unit, greatest(0.0, sum(fx.x * w1.w) + any_value(w1.bias)) AS h
+      FROM fx JOIN w1 USING (i) GROUP BY fx.request_id, w1.unit),
+w2 AS (SELECT bias, generate_subscripts(weights, 1) - 1 AS unit, CAST(unnest(weights) AS DOUBLE) AS w
+       FROM (SELECT DISTINCT ON (layer, unit) * FROM dense_weights WHERE layer = 2)),
+z AS (SELECT h.request_id, 1 / (1 + exp(-(sum(h.h * w2.w) + any_value(w2.bias)))) AS probability
+      FROM h JOIN w2 USING (unit) GROUP BY h.request_id)
+SELECT request_id, probability,
+       CASE WHEN probability >= 0.5 THEN 'native' ELSE 'non-native' END AS predicted_label,
+       greatest(probability, 1 - probability) AS confidence
+FROM z
+"""
+
+
+STREAM_SCORE_REQUESTS_SQL = _score_requests_sql()

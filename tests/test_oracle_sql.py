@@ -59,3 +59,46 @@ def test_job_matches_sql(spark, name, job, sql, folder):
     import os
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+from clipframe.plans import media as md
+
+MEDIA_CASES = [
+    ("latest_fetch_per_url", md.latest_fetch_per_url, md.LATEST_FETCH_PER_URL_SQL),
+    ("media_fetch_plan", md.media_fetch_plan, md.MEDIA_FETCH_PLAN_SQL),
+    ("fetch_status_summary", md.fetch_status_summary, md.FETCH_STATUS_SUMMARY_SQL),
+    ("media_format_audit", md.media_format_audit, md.MEDIA_FORMAT_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MEDIA_CASES, ids=[x[0] for x in MEDIA_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_media_job_matches_sql(spark, name, job, sql, folder):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+from clipframe.plans import features as ft
+from clipframe.streaming import jobs as st
+
+FRAME_CASES = [
+    ("pool_frames", ft.pool_frames, ft.POOL_FRAMES_SQL),
+    ("mean_pool_l2", ft.mean_pool_l2, ft.MEAN_POOL_L2_SQL),
+    ("cmvn", ft.cmvn, ft.CMVN_SQL),
+    ("attention_pool", ft.attention_pool, ft.ATTENTION_POOL_SQL),
+    ("fuse_features", ft.fuse_features, ft.FUSE_FEATURES_SQL),
+    ("score_dense", ft.score_dense, ft.SCORE_DENSE_SQL),
+    ("stream_request_triage", st.stream_request_triage, st.STREAM_REQUEST_TRIAGE_SQL),
+    ("stream_accuracy_by_language", st.stream_accuracy_by_language, e.ACCURACY_BY_LANGUAGE_SQL),
+    ("stream_manifest_upsert", st.stream_manifest_upsert, c.MERGE_MANIFEST_UPDATES_SQL),
+    ("stream_score_requests", st.stream_score_requests, st.STREAM_SCORE_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FRAME_CASES, ids=[x[0] for x in FRAME_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frame_and_stream_job_matches_sql(spark, name, job, sql, folder):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, tables_dir), sql, tables_dir)
