@@ -52,7 +52,8 @@ def _decode_batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 samples.append(None)
                 errors.append(str(exc))
         yield pd.DataFrame({"path": pdf["path"], "sample_rate": pd.array(rates, dtype="Int32"),
-                            "n_samples": pd.array(counts, dtype="Int32"), "samples": samples,
+                            "n_samples": pd.array(counts, dtype="Int32"),
+                            "samples": pd.Series(samples, dtype=object),
                             "error": errors})
 
 
@@ -75,8 +76,9 @@ def native_samples(clips: DataFrame, fn: Callable[[np.ndarray], np.ndarray] = la
                 paths.append(path)
                 rates.append(rate)
                 samples.append(fn(dsp.mono(pcm)))
-            yield pd.DataFrame({"path": paths, "rate": pd.array(rates, dtype="Int32"),
-                                "samples": samples})
+            if paths:
+                yield pd.DataFrame({"path": paths, "rate": pd.array(rates, dtype="Int32"),
+                                    "samples": pd.Series(samples, dtype=object)})
     return clips.select("path", "content").mapInPandas(run, NATIVE_SCHEMA)
 
 
@@ -106,7 +108,8 @@ def _waveform_stage(fn: Callable[[bytes], np.ndarray]):
                 except dsp.DecodeError as exc:
                     out.append(None)
                     errors.append(str(exc))
-            yield pd.DataFrame({"path": pdf["path"], "samples": out, "error": errors})
+            yield pd.DataFrame({"path": pdf["path"], "samples": pd.Series(out, dtype=object),
+                                "error": errors})
     return run
 
 
@@ -135,7 +138,8 @@ def _matrix_stage(fn: Callable[[bytes], np.ndarray]):
                 except dsp.DecodeError as exc:
                     out.append(None)
                     errors.append(str(exc))
-            yield pd.DataFrame({"path": pdf["path"], "frames": out, "error": errors})
+            yield pd.DataFrame({"path": pdf["path"], "frames": pd.Series(out, dtype=object),
+                                "error": errors})
     return run
 
 
