@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipframe.operators.ordering import join_on
 
 # Range buckets per run; the bucket table holds at most this many rows per run.
 DEFAULT_BUCKETS = 4096
@@ -22,23 +21,25 @@ def running_sums(df: DataFrame, keys: list[str], order_col: str, value_cols: lis
     """For a table with one row per (keys, order_col), add ``rank`` (1-based position in
     order) and ``cum_<v>`` (inclusive running sum) for every value column."""
     o = -F.col(order_col) if descending else F.col(order_col)
-    d = df.withColumn("__o", o.cast("double"))
-    rng = d.groupBy(*keys).agg(F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
-    d = join_on(d, rng, keys)
+    # One struct-valued group key: null key values form their own group, and joins on it
+    # stay plain equi-joins that share hash partitioning with the windows.
+    d = df.withColumn("__o", o.cast("double")).withColumn("__g", F.struct(*keys))
+    rng = d.groupBy("__g").agg(F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
+    d = d.join(rng, "__g")
     width = F.col("__hi") - F.col("__lo")
     raw = F.floor((F.col("__o") - F.col("__lo")) / width * F.lit(n_buckets))
     d = d.withColumn("__b", F.when(width == 0, F.lit(0))
                      .otherwise(F.least(raw, F.lit(n_buckets - 1))).cast("int")).drop("__lo", "__hi")
-    sums = d.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__cnt"),
-                                         *[F.sum(v).alias(f"__sum_{v}") for v in value_cols])
-    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, "__b",
+    sums = d.groupBy("__g", "__b").agg(F.count(F.lit(1)).alias("__cnt"),
+                                       *[F.sum(v).alias(f"__sum_{v}") for v in value_cols])
+    before = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("__g", "__b",
                           F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off_cnt"),
                           *[F.coalesce(F.sum(f"__sum_{v}").over(before), F.lit(0)).alias(f"__off_{v}")
                             for v in value_cols])
-    d = join_on(d, offsets, keys + ["__b"])
-    upto = Window.partitionBy(*keys, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.join(offsets, ["__g", "__b"])
+    upto = Window.partitionBy("__g", "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("rank", (F.col("__off_cnt") + F.count(F.lit(1)).over(upto)).cast("bigint"))
     for v in value_cols:
         d = d.withColumn(f"cum_{v}", F.col(f"__off_{v}") + F.sum(v).over(upto))
-    return d.drop("__o", "__b", "__off_cnt", *[f"__off_{v}" for v in value_cols])
+    return d.drop("__o", "__g", "__b", "__off_cnt", *[f"__off_{v}" for v in value_cols])

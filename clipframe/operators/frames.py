@@ -34,6 +34,19 @@ def latest_encoding(encoder_frames: DataFrame) -> DataFrame:
             .select("audio_url", "__best.encoder", "__best.encoded_at", "__best.frames"))
 
 
+def latest_values(encoder_frames: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per link, ``values`` computed on its latest encoder row (ties: smallest encoder).
+
+    The expressions run on every row before the reduction, so only their (small) results
+    cross the shuffle, never the frame matrices."""
+    names = list(values)
+    rows = encoder_frames.select("audio_url", "encoded_at", "encoder",
+                                 *[c.alias(n) for n, c in values.items()])
+    pick = F.min(F.struct(-_micros("encoded_at"), F.col("encoder"), *[F.col(n) for n in names]))
+    return rows.groupBy("audio_url").agg(pick.alias("__best")).select(
+        "audio_url", *[F.col(f"__best.{n}").alias(n) for n in names])
+
+
 def to_matrix(frames) -> np.ndarray | None:
     """Frames of one row as a (T, W) float64 matrix; None for a null row."""
     if frames is None:
@@ -112,5 +125,4 @@ def attention_pool(frames: Column, w: list[float], b: float) -> Column:
 
 def pooled_embeddings(encoder_frames: DataFrame) -> DataFrame:
     """Unit-length pooled embedding per link (null for a clip without frames)."""
-    latest = latest_encoding(encoder_frames)
-    return latest.select("audio_url", mean_pool_l2("frames").alias("embedding"))
+    return latest_values(encoder_frames, {"embedding": mean_pool_l2("frames")})

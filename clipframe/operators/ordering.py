@@ -27,13 +27,13 @@ def seeded_key(col, seed: int = DEFAULT_SEED) -> Column:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (a null language is its own group)."""
-    renamed = {k: f"__right_{k}" for k in keys}
-    r = right
-    for k, t in renamed.items():
-        r = r.withColumnRenamed(k, t)
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(t)) for k, t in renamed.items()])
-    return left.join(r, cond, how).drop(*renamed.values())
+    """Equi-join on ``keys`` where null matches null (a null language is its own group).
+
+    The keys travel as one struct value: struct equality treats null fields as equal, and
+    the join stays a plain equi-join that Spark can hash-partition (a null-safe ``<=>``
+    join instead hashes on coalesced keys and adds exchanges)."""
+    r = right.withColumn("__jk", F.struct(*keys)).drop(*keys)
+    return left.withColumn("__jk", F.struct(*keys)).join(r, "__jk", how).drop("__jk")
 
 
 def flag_first_k(df: DataFrame, group_cols: list[str], quota_col: str, hex_key: str,
@@ -41,15 +41,15 @@ def flag_first_k(df: DataFrame, group_cols: list[str], quota_col: str, hex_key:
                  prefix_len: int = DEFAULT_PREFIX_LEN) -> DataFrame:
     """Add boolean ``flag``: the row is among the first ``quota_col`` rows of its group,
     in order of ``hex_key`` (a hex string) then ``tie_col``."""
-    bucket = "__bucket"
-    d = df.withColumn(bucket, F.substring(F.col(hex_key), 1, prefix_len))
-    counts = d.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    d = join_on(d, counts.drop("__n"), group_cols + [bucket])
-    in_bucket = Window.partitionBy(*group_cols, bucket).orderBy(hex_key, tie_col)
+    d = df.withColumn("__g", F.struct(*group_cols)).withColumn(
+        "__bucket", F.substring(F.col(hex_key), 1, prefix_len))
+    counts = d.groupBy("__g", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__g").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("__g", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    d = d.join(counts, ["__g", "__bucket"])
+    in_bucket = Window.partitionBy("__g", "__bucket").orderBy(hex_key, tie_col)
     d = d.withColumn(flag, (F.col("__before") + F.row_number().over(in_bucket)) <= F.col(quota_col))
-    return d.drop(bucket, "__before")
+    return d.drop("__g", "__bucket", "__before")
 
 
 def global_positions(df: DataFrame, hex_key: str, tie_col: str, out: str = "position",

@@ -24,12 +24,16 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.latest_encoding(read_table(spark, tables_dir, "encoder_frames"))
 
 
+def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "encoder_frames")
+
+
 def pool_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _latest(spark, tables_dir).select("audio_url", fr.frame_mean("frames").alias("vector"))
+    return fr.latest_values(_frames(spark, tables_dir), {"vector": fr.frame_mean("frames")})
 
 
 def mean_pool_l2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _latest(spark, tables_dir).select("audio_url", fr.mean_pool_l2("frames").alias("embedding"))
+    return fr.latest_values(_frames(spark, tables_dir), {"embedding": fr.mean_pool_l2("frames")})
 
 
 def cmvn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def attention_weights(weights: DataFrame, width: int) -> tuple[list[float], floa
 
 def attention_pool(spark: SparkSession, tables_dir: str, width: int = 16) -> DataFrame:
     w, b = attention_weights(read_table(spark, tables_dir, "dense_weights"), width)
-    return _latest(spark, tables_dir).select("audio_url", fr.attention_pool(F.col("frames"), w, b).alias("vector"))
+    return fr.latest_values(_frames(spark, tables_dir), {"vector": fr.attention_pool(F.col("frames"), w, b)})
 
 
 def _languages(spark: SparkSession, tables_dir: str) -> DataFrame:

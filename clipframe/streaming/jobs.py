@@ -119,8 +119,7 @@ def triage_requests(requests: DataFrame, lang_vectors: DataFrame, media: DataFra
     sides (one small row per language or link)."""
     langs = lang_vectors.select("language", F.lit(True).alias("__lang"))
     fetched = media.filter(fetch_succeeded()).select("audio_url").distinct().withColumn("__media", F.lit(True))
-    framed = fr.latest_encoding(encoder_frames).select(
-        "audio_url", (F.size("frames") > 0).alias("__frames"))
+    framed = fr.latest_values(encoder_frames, {"__frames": F.size("frames") > 0})
     d = (requests.join(langs, "language", "left").join(fetched, "audio_url", "left")
          .join(framed, "audio_url", "left"))
     status = (F.when(F.col("language").isNull() | F.col("__lang").isNull(), "unknown_language")
