@@ -281,3 +281,4 @@ z AS (SELECT h.audio_url, sum(h.h * w2.w) + any_value(w2.bias) AS logit FROM h J
       GROUP BY h.audio_url)
 SELECT audio_url, logit, 1 / (1 + exp(-logit)) AS probability FROM z
 """
+

@@ -102,3 +102,19 @@ def test_frame_and_stream_job_matches_sql(spark, name, job, sql, folder):
     import os
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+from clipframe.plans import reports as rp
+
+REPORT_CASES = [
+    ("request_backlog", rp.request_backlog, rp.REQUEST_BACKLOG_SQL),
+    ("feature_coverage", rp.feature_coverage, rp.FEATURE_COVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", REPORT_CASES, ids=[x[0] for x in REPORT_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, name, job, sql, folder):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, tables_dir), sql, tables_dir)
