@@ -149,8 +149,10 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     v = spark.read.parquet(f"{out}/usable_rows")
 
     preds = m.prediction_table(v)
-    (preds.repartition("run_id").write.mode("overwrite").partitionBy("run_id")
-     .option("header", True).csv(f"{out}/predictions"))
+    # One folder per run; each task writes its own part of every run, so a dominant run is
+    # never funnelled through a single task.
+    (preds.write.mode("overwrite").partitionBy("run_id").option("header", True)
+     .option("emptyValue", "").csv(f"{out}/predictions"))
     reports = {
         "confusion_matrix": m.confusion_long(v, RUN),
         "classification_report": m.classification_report(v, RUN),
@@ -198,7 +200,7 @@ FROM ({VALID_SQL})
 """
 
 WRITE_PREDICTIONS_SQL = f"""
-SELECT audio_path, language, true_label, predicted_label, confidence_score
+SELECT audio_path, nullif(language, '') AS language, true_label, predicted_label, confidence_score
 FROM ({PREDICTION_TABLE_SQL}) WHERE run_id = 7310000000006
 """
 

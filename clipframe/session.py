@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     # Audio rows are large; keep Arrow batches small so Python workers stay bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # Streaming deduplication keeps every distinct key; RocksDB keeps that state off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

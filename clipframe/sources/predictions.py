@@ -19,7 +19,7 @@ def write_predictions_csv(spark: SparkSession, predictions: DataFrame, path: str
     """Write the columns in file order with a header and no index, overwriting any earlier
     output, and return the file read back (an empty language reads back as null)."""
     (predictions.select(*PREDICTION_COLUMNS).write.mode("overwrite")
-     .option("header", True).csv(path))
+     .option("header", True).option("emptyValue", "").csv(path))
     return read_predictions_csv(spark, path)
 
 
