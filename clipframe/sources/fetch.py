@@ -107,3 +107,16 @@ def fetch_media(spark: SparkSession, manifest: DataFrame, media_log: DataFrame,
     attempts = fetch_links(fetch_plan(manifest, known, host), fetcher_factory, tasks, host)
     attempts.write.mode("append").parquet(log_path)
     return media_log.select(*cols).unionByName(spark.read.parquet(log_path).select(*cols))
+
+
+def read_media_files(spark: SparkSession, folder: str, pattern: str = "*.[wW][aA][vV]") -> DataFrame:
+    """A folder of clip files as media rows: ``file`` links, cache-style paths and bytes.
+
+    The glob is case-insensitive by construction (``.wav`` and ``.WAV``); empty files are
+    kept as rows (their bytes are empty, so they never count as a successful fetch)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(folder))
+    return files.select(F.col("path").alias("audio_url"), F.col("path"), "content",
+                        F.lit(None).cast("int").alias("http_status"),
+                        F.lit(None).cast("string").alias("error"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"))
