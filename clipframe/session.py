@@ -15,7 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Audio rows are large; keep Arrow batches small so Python workers stay bounded.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
     # Streaming deduplication keeps every distinct key; RocksDB keeps that state off-heap.
     "spark.sql.streaming.stateStore.providerClass":
