@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clipframe.functions.scores import predicted_class
+from clipframe.session import write_mode
 
 # Width of the pooled cepstral block between the speech embedding and the language vector.
 CEPSTRAL_WIDTH = 39
@@ -134,7 +135,7 @@ def train_rounds(spark: SparkSession, train: DataFrame, holdout: DataFrame, hidd
         model = mlp.fit(tr)
         init = model.weights
         if model_dir:
-            model.write().overwrite().save(f"{model_dir}/round={r}")
+            save_ml_model(model, f"{model_dir}/round={r}")
         models.append(model)
         p1 = vector_to_array(F.col("probability"))[1]
         eps = 1e-15
@@ -148,6 +149,14 @@ def train_rounds(spark: SparkSession, train: DataFrame, holdout: DataFrame, hidd
     return models, hist
 
 
+def save_ml_model(model, path: str) -> None:
+    """Save an MLlib model, replacing only a folder this process wrote before."""
+    writer = model.write()
+    if write_mode(path) == "overwrite":
+        writer = writer.overwrite()
+    writer.save(path)
+
+
 def native_probability(model, df: DataFrame) -> DataFrame:
     """Score a feature table with a fitted MLlib model: adds ``probability`` of class 1."""
     from pyspark.ml.functions import vector_to_array

@@ -9,7 +9,7 @@ from clipframe.functions.labels import label_name
 from clipframe.functions.scores import predicted_class
 from clipframe.operators import metrics as m
 from clipframe.operators.ordering import join_on
-from clipframe.session import scratch_path
+from clipframe.session import scratch_path, write_mode
 from clipframe.sources.predictions import write_predictions_csv
 from clipframe.sources.tables import read_table
 
@@ -145,13 +145,13 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "evaluation")
     scored = read_table(spark, tables_dir, "scored_clips")
     v = m.usable_rows(scored, observation=observation or Observation("evaluate_and_report"))
-    v.write.mode("overwrite").parquet(f"{out}/usable_rows")
+    v.write.mode(write_mode(f"{out}/usable_rows")).parquet(f"{out}/usable_rows")
     v = spark.read.parquet(f"{out}/usable_rows")
 
     preds = m.prediction_table(v)
     # One folder per run; each task writes its own part of every run, so a dominant run is
     # never funnelled through a single task.
-    (preds.write.mode("overwrite").partitionBy("run_id").option("header", True)
+    (preds.write.mode(write_mode(f"{out}/predictions")).partitionBy("run_id").option("header", True)
      .option("emptyValue", "").csv(f"{out}/predictions"))
     reports = {
         "confusion_matrix": m.confusion_long(v, RUN),
@@ -162,12 +162,12 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "accuracy_by_language": m.accuracy_by_group(v, RUN_LANGUAGE),
     }
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode(write_mode(f"{out}/{name}")).parquet(f"{out}/{name}")
     counts = m.confusion_counts(v, RUN)
     heads = m.binary_metrics(v, RUN).drop("n")
     auc = m.roc_auc(v, RUN).select("run_id", "auc")
     summary = counts.join(heads, "run_id").join(auc, "run_id", "left")
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.mode(write_mode(f"{out}/summary")).parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary").select(
         "run_id", "n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,22 @@ def is_local_path(path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)
+
+
+# Output folders this process has written. Only these may be replaced: any other existing
+# folder (given by a caller, a setting or found in the data) is never removed.
+_WRITTEN_HERE: set[str] = set()
+
+
+def write_mode(path: str) -> str:
+    """Save mode for ``path``: replace it only if this process wrote it, otherwise fail
+    when it already exists."""
+    key = path.rstrip("/")
+    mode = "overwrite" if key in _WRITTEN_HERE else "errorifexists"
+    _WRITTEN_HERE.add(key)
+    return mode
+
+
+def attempt_id() -> str:
+    """Sortable id of one write attempt: later attempts compare greater."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from clipframe.operators.clips import MANIFEST_COLUMNS, LEAKING_ID, current_rows
+from clipframe.operators.clips import LEAKING_ID, MANIFEST_COLUMNS, current_rows
+from clipframe.session import write_mode
 
 _STRING_COLUMNS = ("audio_url", "nativity_status", "language")
 
@@ -26,7 +27,7 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode(write_mode(path))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -76,5 +77,5 @@ def write_clip_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write the next version of the clip table; readers only see complete versions."""
     v = latest_version(spark, path)
     nxt = 0 if v is None else v + 1
-    df.write.mode("overwrite").parquet(f"{path}/version={nxt}")
+    df.write.mode("errorifexists").parquet(f"{path}/version={nxt}")
     return spark.read.parquet(f"{path}/version={nxt}")

@@ -1,10 +1,12 @@
-"""Prediction files: headed CSV, one output per run, replaced on every write."""
+"""Prediction files: headed CSV, one output per run, with the columns in file order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from clipframe.session import write_mode
+
 PREDICTION_COLUMNS = ("audio_path", "language", "true_label", "predicted_label", "confidence_score")
 PREDICTION_SCHEMA = StructType([
     StructField("audio_path", StringType()),
@@ -16,9 +18,10 @@ PREDICTION_SCHEMA = StructType([
 
 
 def write_predictions_csv(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:
-    """Write the columns in file order with a header and no index, overwriting any earlier
-    output, and return the file read back (an empty language reads back as null)."""
-    (predictions.select(*PREDICTION_COLUMNS).write.mode("overwrite")
+    """Write the columns in file order with a header and no index and return the file read
+    back (an empty language reads back as null). A file this process wrote earlier is
+    replaced, never appended to; an existing folder from elsewhere is left alone (error)."""
+    (predictions.select(*PREDICTION_COLUMNS).write.mode(write_mode(path))
      .option("header", True).option("emptyValue", "").csv(path))
     return read_predictions_csv(spark, path)
 

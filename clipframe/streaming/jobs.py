@@ -3,7 +3,8 @@
 Every job reads its table as a file stream, keeps progress in a checkpoint folder under the
 session's shared work folder, and writes through a sink that is safe to replay: Spark's
 Parquet file sink (exactly-once through its commit log), or ``foreachBatch`` writes keyed by
-the batch id so a re-run batch overwrites its own output instead of adding to it.
+the batch id, where readers take the latest attempt of each batch so a replayed batch is
+never counted twice.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from clipframe.functions.media import fetch_succeeded
 from clipframe.functions.scores import predicted_class, usable_score
 from clipframe.operators import frames as fr
 from clipframe.operators import model as mdl
-from clipframe.session import scratch_path
-from clipframe.sources.manifest import latest_version, upsert_clips
+from clipframe.session import attempt_id, scratch_path
+from clipframe.sources.manifest import upsert_clips
 from clipframe.sources.tables import read_table
 
 
@@ -37,39 +38,57 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-# --- manifest upsert ---------------------------------------------------------------------
+# --- replay-safe batch outputs ------------------------------------------------------------
+
+def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's output as a new attempt folder. A batch replayed after a
+    failure writes another attempt next to the first; nothing is deleted."""
+    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt_id()}")
 
-def _versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+
+def latest_attempts(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """Rows of the latest attempt of every batch (optionally only batches before ``below``)."""
     try:
-        versions = spark.read.parquet(path).select("version").filter(F.col("version") < batch_id)
+        d = spark.read.parquet(path)
     except AnalysisException:
         return None
-    row = versions.agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
+    if below is not None:
+        d = d.filter(F.col("batch") < below)
+    latest = d.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return d.join(latest, ["batch", "attempt"], "left_semi")
+
+
+# --- manifest upsert ---------------------------------------------------------------------
+
+def _table_before(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
+    """The clip table as of the latest batch before ``batch_id`` (or the latest of all)."""
+    d = latest_attempts(spark, path, batch_id)
+    if d is None:
+        return None
+    row = d.select("batch").agg(F.max("batch").alias("b")).first()
+    if row is None or row["b"] is None:
         return None
-    return spark.read.parquet(f"{path}/version={row['v']}")
+    return d.filter(F.col("batch") == row["b"]).drop("batch", "attempt")
 
 
 def stream_manifest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge manifest deliveries, as they stream in, into the clip table keyed by link.
 
-    Batch N writes version N = merge(latest version before N, batch N). A batch replayed
-    after a failure rebuilds the same version from the same inputs, and the merge rule
-    never lets an older delivery replace a newer one, whatever the arrival order."""
+    Batch N stores merge(table after the batches before N, batch N). A batch replayed after
+    a failure rebuilds the same table from the same inputs, and the merge rule never lets an
+    older delivery replace a newer one, whatever the arrival order."""
     out = out_dir or scratch_path(spark, "stream_manifest")
     table = f"{out}/clip_table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        merged = upsert_clips(_versions_before(s, table, batch_id), batch)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        _write_attempt(upsert_clips(_table_before(s, table, batch_id), batch), table, batch_id)
 
     q = (read_stream(spark, tables_dir, "manifest").writeStream
          .option("checkpointLocation", f"{out}/checkpoint")
          .foreachBatch(merge).trigger(availableNow=True).start())
     _run_until_caught_up(q)
-    v = latest_version(spark, table)
-    final = spark.read.parquet(f"{table}/version={v}")
+    final = _table_before(spark, table)
     return final.select("audio_url", "dp_id", "language", parse_label("nativity_status").alias("label"),
                         "received_at")
 
@@ -81,9 +100,9 @@ def stream_accuracy_by_language(spark: SparkSession, tables_dir: str, out_dir: s
     """Per-run, per-language accuracy maintained as scored clips stream in.
 
     Exact repeats are dropped across batches by the streaming deduplication state (no
-    watermark, so late rows are never discarded). Each batch's counts are written under its
-    batch id; the running result is the sum over batches, so a replayed batch is not
-    counted twice."""
+    watermark, so late rows are never discarded). Each batch's counts are stored under its
+    batch id; the running result sums the latest attempt of every batch, so a replayed
+    batch is not counted twice."""
     out = out_dir or scratch_path(spark, "stream_accuracy")
     counts_path = f"{out}/counts"
 
@@ -92,7 +111,7 @@ def stream_accuracy_by_language(spark: SparkSession, tables_dir: str, out_dir: s
         correct = F.count_if(predicted_class("confidence_score", threshold) == F.col("label"))
         part = usable.groupBy("run_id", "language").agg(correct.alias("correct"),
                                                          F.count(F.lit(1)).alias("total"))
-        part.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        _write_attempt(part, counts_path, batch_id)
 
     stream = read_stream(spark, tables_dir, "scored_clips").dropDuplicates()
     q = (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
@@ -102,7 +121,7 @@ def stream_accuracy_by_language(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def running_accuracy(spark: SparkSession, counts_path: str) -> DataFrame:
-    counts = spark.read.parquet(counts_path)
+    counts = latest_attempts(spark, counts_path)
     return (counts.groupBy("run_id", "language")
             .agg(F.sum("correct").cast("bigint").alias("correct"), F.sum("total").cast("bigint").alias("total"))
             .filter(F.col("total") > 0)
