@@ -110,6 +110,14 @@ def log_loss(valid: DataFrame, keys: list[str], score: str = SCORE, label: str =
     return valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
 
 
+def logit_loss(df: DataFrame, keys: list[str], logit: str = "logit", label: str = LABEL) -> DataFrame:
+    """Mean binary cross-entropy computed from logits in the overflow-free form
+    max(z, 0) - z y + log(1 + exp(-|z|)), as a training loop reports it."""
+    z, y = F.col(logit), F.col(label).cast("double")
+    loss = F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
+
+
 def score_counts(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """Positives and negatives per distinct score (the only input the curves need)."""
     return valid.groupBy(*keys, F.col(score).alias("s")).agg(
@@ -135,9 +143,9 @@ def _descending_points(valid: DataFrame, keys: list[str], score: str, label: str
     return running_sums(sc, keys, "s", ["pos", "neg"], descending=True)
 
 
-def _class_totals(valid: DataFrame, keys: list[str], label: str) -> DataFrame:
-    return valid.groupBy(*keys).agg(F.count_if(F.col(label) == 1).alias("P"),
-                                    F.count_if(F.col(label) == 0).alias("N"))
+def _rate(num: Column, den: Column) -> Column:
+    """num / den, null when the denominator is 0 (a rate of an absent class)."""
+    return F.when(den == 0, F.lit(None).cast("double")).otherwise(num / den)
 
 
 def roc_curve(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
@@ -153,12 +161,11 @@ def roc_curve(valid: DataFrame, keys: list[str], score: str = SCORE, label: str
                  & (F.col("__next_neg") == F.col("neg")) & (F.col("__next_pos") == F.col("pos")))
     kept = pts.filter(~collinear).withColumn("__one", F.lit(1))
     kept = running_sums(kept.drop("rank"), keys, "s", ["__one"], descending=True)
-    rate = lambda num, den: F.when(den == 0, F.lit(None).cast("double")).otherwise(num / den)
     curve = kept.select(*keys, F.col("rank").cast("int").alias("point"), F.col("s").alias("threshold"),
-                        rate(F.col("cum_neg"), F.col("N")).alias("fpr"),
-                        rate(F.col("cum_pos"), F.col("P")).alias("tpr"))
+                        _rate(F.col("cum_neg"), F.col("N")).alias("fpr"),
+                        _rate(F.col("cum_pos"), F.col("P")).alias("tpr"))
     origin = totals.select(*keys, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-                           rate(F.lit(0.0), F.col("N")).alias("fpr"), rate(F.lit(0.0), F.col("P")).alias("tpr"))
+                           _rate(F.lit(0.0), F.col("N")).alias("fpr"), _rate(F.lit(0.0), F.col("P")).alias("tpr"))
     return origin.unionByName(curve)
 
 

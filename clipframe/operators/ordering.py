@@ -9,7 +9,6 @@ The result equals a plain ``row_number()`` over the group.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clipframe.functions.labels import label_name
 from clipframe.functions.scores import predicted_class
 from clipframe.operators import metrics as m
-from clipframe.operators.ordering import join_on
 from clipframe.session import scratch_path, write_mode
 from clipframe.sources.predictions import write_predictions_csv
 from clipframe.sources.tables import read_table

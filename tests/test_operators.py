@@ -206,3 +206,13 @@ def test_prediction_csv_round_trip_replaces_and_reads_empty_language_as_null(spa
     with open(next(p for p in (tmp_path / "predictions").iterdir() if p.name.endswith(".csv")
                    and p.stat().st_size > 0)) as f:
         assert f.readline().strip() == "audio_path,language,true_label,predicted_label,confidence_score"
+
+
+def test_logit_loss_is_finite_for_extreme_logits_and_matches_probability_loss(spark):
+    rows = [(1, 0.0, 1), (1, 1000.0, 1), (1, -1000.0, 0), (2, 0.3, 1), (2, -1.2, 0), (2, 2.0, 0)]
+    df = spark.createDataFrame(rows, "run_id bigint, logit double, label int")
+    got = {r["run_id"]: r["loss"] for r in metrics.logit_loss(df, ["run_id"]).collect()}
+    assert math.isclose(got[1], math.log(2) / 3, rel_tol=1e-12)
+    probs = df.withColumn("confidence_score", 1 / (1 + F.exp(-F.col("logit"))))
+    ref = {r["run_id"]: r["loss"] for r in metrics.log_loss(probs, ["run_id"]).collect()}
+    assert math.isclose(got[2], ref[2], rel_tol=1e-9)
