@@ -21,6 +21,8 @@ from clipframe.session import write_mode
 
 # Width of the pooled cepstral block between the speech embedding and the language vector.
 CEPSTRAL_WIDTH = 39
+# Probabilities are clipped to [LOG_EPS, 1 - LOG_EPS] before taking logs.
+LOG_EPS = 1e-15
 # Largest weight table we accept on the driver (rows); exported two-layer models are tiny.
 MAX_WEIGHT_ROWS = 4096
 
@@ -125,6 +127,7 @@ def train_rounds(spark: SparkSession, train: DataFrame, holdout: DataFrame, hidd
 
     tr = to_ml_vectors(train).select("fv", F.col("label").cast("double").alias("label"))
     ho = to_ml_vectors(holdout).select("fv", F.col("label").cast("double").alias("label"))
+    both = tr.withColumn("__set", F.lit("train")).unionByName(ho.withColumn("__set", F.lit("holdout")))
     width = len(train.select("features").first()["features"])
     models, history, init = [], [], None
     for r in range(1, rounds + 1):
@@ -137,14 +140,16 @@ def train_rounds(spark: SparkSession, train: DataFrame, holdout: DataFrame, hidd
         if model_dir:
             save_ml_model(model, f"{model_dir}/round={r}")
         models.append(model)
+        # Training loss and held-out accuracy in one pass over both sets.
         p1 = vector_to_array(F.col("probability"))[1]
-        eps = 1e-15
-        p = F.least(F.greatest(p1, F.lit(eps)), F.lit(1 - eps))
+        p = F.least(F.greatest(p1, F.lit(LOG_EPS)), F.lit(1 - LOG_EPS))
         loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
-        tl = model.transform(tr).agg(F.avg(loss).alias("l")).first()["l"]
-        acc = model.transform(ho).agg(
-            F.avg((predicted_class(p1) == F.col("label").cast("int")).cast("double")).alias("a")).first()["a"]
-        history.append((r, float(tl), None if acc is None else float(acc)))
+        hit = (predicted_class(p1) == F.col("label").cast("int")).cast("double")
+        stats = {row["__set"]: row for row in model.transform(both).groupBy("__set").agg(
+            F.avg(loss).alias("loss"), F.avg(hit).alias("accuracy")).collect()}
+        tl = stats["train"]["loss"] if "train" in stats else None
+        acc = stats["holdout"]["accuracy"] if "holdout" in stats else None
+        history.append((r, None if tl is None else float(tl), None if acc is None else float(acc)))
     hist = spark.createDataFrame(history, "round INT, train_loss DOUBLE, holdout_accuracy DOUBLE")
     return models, hist
 
