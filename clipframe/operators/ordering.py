@@ -9,14 +9,17 @@ The result equals a plain ``row_number()`` over the group.
 
 from __future__ import annotations
 
+from typing import Callable
+
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Seed of the reference's shuffles and samples.
 DEFAULT_SEED = 42
-# Hex digits of the seeded hash used as a bucket: 16**4 = 65,536 buckets per group.
-DEFAULT_PREFIX_LEN = 4
+# Hex digits of the seeded hash used as a bucket: 16**3 = 4,096 buckets per group, so a group
+# of three billion clips still ranks under a million rows per task.
+DEFAULT_PREFIX_LEN = 3
 
 
 def seeded_key(col, seed: int = DEFAULT_SEED) -> Column:
@@ -35,20 +38,29 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.withColumn("__jk", F.struct(*keys)).join(r, "__jk", how).drop("__jk")
 
 
-def flag_first_k(df: DataFrame, group_cols: list[str], quota_col: str, hex_key: str,
-                 tie_col: str, flag: str = "selected",
+def flag_first_k(df: DataFrame, group_cols: list[str], quota: Callable[[DataFrame], DataFrame],
+                 hex_key: str, tie_col: str, flag: str = "selected",
                  prefix_len: int = DEFAULT_PREFIX_LEN) -> DataFrame:
-    """Add boolean ``flag``: the row is among the first ``quota_col`` rows of its group,
-    in order of ``hex_key`` (a hex string) then ``tie_col``."""
+    """Add boolean ``flag``: the row is among the first q rows of its group in order of
+    ``hex_key`` (a hex string) then ``tie_col``.
+
+    ``quota`` maps the per-group counts (group columns and ``n``) to the group columns and
+    ``quota``. Rows are read once: they are counted per group and hash bucket, the group
+    sizes and quotas come from that small table, and rows are numbered only within their
+    bucket, offset by the rows of the group's earlier buckets."""
     d = df.withColumn("__g", F.struct(*group_cols)).withColumn(
         "__bucket", F.substring(F.col(hex_key), 1, prefix_len))
-    counts = d.groupBy("__g", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    buckets = d.groupBy("__g", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = buckets.groupBy("__g").agg(F.sum("__n").alias("n")).select(
+        *[F.col(f"__g.{c}").alias(c) for c in group_cols], "n")
+    quotas = quota(sizes).select(F.struct(*group_cols).alias("__g"), F.col("quota").alias("__quota"))
     before = Window.partitionBy("__g").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("__g", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
-    d = d.join(counts, ["__g", "__bucket"])
+    buckets = buckets.join(quotas, "__g").select(
+        "__g", "__bucket", "__quota", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    d = d.join(buckets, ["__g", "__bucket"])
     in_bucket = Window.partitionBy("__g", "__bucket").orderBy(hex_key, tie_col)
-    d = d.withColumn(flag, (F.col("__before") + F.row_number().over(in_bucket)) <= F.col(quota_col))
-    return d.drop("__g", "__bucket", "__before")
+    d = d.withColumn(flag, (F.col("__before") + F.row_number().over(in_bucket)) <= F.col("__quota"))
+    return d.drop("__g", "__bucket", "__before", "__quota")
 
 
 def global_positions(df: DataFrame, hex_key: str, tie_col: str, out: str = "position",

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipframe.operators.ordering import (DEFAULT_SEED, flag_first_k, global_positions,
-                                          join_on, seeded_key)
+from clipframe.operators.ordering import DEFAULT_SEED, flag_first_k, global_positions, seeded_key
 
 # Share of a language that each class may send to training.
 DEFAULT_TRAIN_FRACTION = 0.25
@@ -37,6 +36,11 @@ def shuffle_order(clips: DataFrame, key: str = "audio_url", seed: int = DEFAULT_
 def stratum_counts(clips: DataFrame, group: str = "language", label: str = "label") -> DataFrame:
     """Clips per group and class with the group total (one small row per stratum)."""
     counts = clips.groupBy(group, label).agg(F.count(F.lit(1)).alias("n"))
+    return with_group_total(counts, group)
+
+
+def with_group_total(counts: DataFrame, group: str) -> DataFrame:
+    """Add the group total to a table of per-class counts (a window over the small table)."""
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy(group)))
 
 
@@ -47,13 +51,12 @@ def split_quotas(clips: DataFrame, group: str = "language", label: str = "label"
     return d.select(group, label, "total", "n", "k", F.least("n", "k").alias("train_quota"))
 
 
-def _split_by_quota(clips: DataFrame, quotas: DataFrame, strata: list[str], key: str,
-                    seed: int, out: str = "split") -> DataFrame:
+def _split_by_quota(clips: DataFrame, strata: list[str], quota, key: str, seed: int,
+                    out: str = "split") -> DataFrame:
     d = clips.withColumn(_HEX, seeded_key(key, seed))
-    d = join_on(d, quotas.select(*strata, "train_quota"), strata)
-    d = flag_first_k(d, strata, "train_quota", _HEX, key, "__train")
+    d = flag_first_k(d, strata, quota, _HEX, key, "__train")
     return (d.withColumn(out, F.when(F.col("__train"), "train").otherwise("test"))
-            .drop(_HEX, "train_quota", "__train"))
+            .drop(_HEX, "__train"))
 
 
 def fair_split(clips: DataFrame, group: str = "language", label: str = "label",
@@ -62,8 +65,10 @@ def fair_split(clips: DataFrame, group: str = "language", label: str = "label",
     """Per group of T clips, each class sends its first min(n, ceil(fraction * T)) clips
     in seeded order to 'train' and the rest to 'test'. A class no larger than the quota
     has no test rows."""
-    quotas = split_quotas(clips, group, label, fraction)
-    return _split_by_quota(clips, quotas, [group, label], key, seed)
+    def quota(counts: DataFrame) -> DataFrame:
+        c = with_group_total(counts, group)
+        return c.withColumn("quota", F.least(F.col("n"), _ceil_fraction(fraction, F.col("total"))))
+    return _split_by_quota(clips, [group, label], quota, key, seed)
 
 
 def balanced_split(clips: DataFrame, group: str = "language", label: str = "label",
@@ -71,12 +76,14 @@ def balanced_split(clips: DataFrame, group: str = "language", label: str = "labe
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Train on equal class counts per group: q = m (the minority size, 0 if a class is
     absent) when m < fraction * T, else floor(fraction * T); min(q, n) per class."""
-    counts = stratum_counts(clips, group, label)
-    per_group = Window.partitionBy(group)
-    m = F.when(F.count(F.lit(1)).over(per_group) < 2, F.lit(0)).otherwise(F.min("n").over(per_group))
-    q = F.when(m < F.lit(fraction) * F.col("total"), m).otherwise(_floor_fraction(fraction, F.col("total")))
-    quotas = counts.withColumn("train_quota", F.least(F.col("n"), q).cast("bigint"))
-    return _split_by_quota(clips, quotas, [group, label], key, seed)
+    def quota(counts: DataFrame) -> DataFrame:
+        c = with_group_total(counts, group)
+        per_group = Window.partitionBy(group)
+        m = F.when(F.count(F.lit(1)).over(per_group) < 2, F.lit(0)).otherwise(F.min("n").over(per_group))
+        q = F.when(m < F.lit(fraction) * F.col("total"), m).otherwise(
+            _floor_fraction(fraction, F.col("total")))
+        return c.withColumn("quota", F.least(F.col("n"), q).cast("bigint"))
+    return _split_by_quota(clips, [group, label], quota, key, seed)
 
 
 def undersample(clips: DataFrame, group: str = "language", label: str = "label",
@@ -84,24 +91,25 @@ def undersample(clips: DataFrame, group: str = "language", label: str = "label",
                 seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep floor(fraction * M) of the majority class (label 1 on equal sizes) and the whole
     minority when m < fraction * M, else floor(fraction * m) of it."""
-    counts = stratum_counts(clips, group, label)
-    n_other = F.col("total") - F.col("n")
-    is_major = (F.col("n") > n_other) | ((F.col("n") == n_other) & (F.col(label) == 1))
-    major_size = F.when(is_major, F.col("n")).otherwise(n_other)
-    quota = F.when(is_major, _floor_fraction(fraction, F.col("n"))).when(
-        F.col("n") < F.lit(fraction) * major_size, F.col("n")).otherwise(
-        _floor_fraction(fraction, F.col("n")))
-    quotas = counts.withColumn("train_quota", quota.cast("bigint"))
-    kept = _split_by_quota(clips, quotas, [group, label], key, seed)
+    def quota(counts: DataFrame) -> DataFrame:
+        c = with_group_total(counts, group)
+        n_other = F.col("total") - F.col("n")
+        is_major = (F.col("n") > n_other) | ((F.col("n") == n_other) & (F.col(label) == 1))
+        major_size = F.when(is_major, F.col("n")).otherwise(n_other)
+        q = F.when(is_major, _floor_fraction(fraction, F.col("n"))).when(
+            F.col("n") < F.lit(fraction) * major_size, F.col("n")).otherwise(
+            _floor_fraction(fraction, F.col("n")))
+        return c.withColumn("quota", q.cast("bigint"))
+    kept = _split_by_quota(clips, [group, label], quota, key, seed)
     return kept.filter(F.col("split") == "train").drop("split")
 
 
 def stratified_split(clips: DataFrame, label: str = "label", key: str = "audio_url",
                      test_fraction: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split by class alone: the first floor(n * (1 - test_fraction)) of each class train."""
-    counts = clips.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    quotas = counts.withColumn("train_quota", _floor_fraction(1.0 - test_fraction, F.col("n")))
-    return _split_by_quota(clips, quotas, [label], key, seed)
+    def quota(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("quota", _floor_fraction(1.0 - test_fraction, F.col("n")))
+    return _split_by_quota(clips, [label], quota, key, seed)
 
 
 def head_clips(split: DataFrame, n: int = 15, key: str = "audio_url", seed: int = DEFAULT_SEED,
