@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from clipframe.operators.clips import _micros
 
-# Guards against division by zero in normalisation, as in the reference arithmetic.
+# Guards against division by zero in normalisation.
 L2_EPS = 1e-9
 STD_EPS = 1e-6
 

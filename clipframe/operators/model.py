@@ -23,7 +23,7 @@ from clipframe.session import write_mode
 CEPSTRAL_WIDTH = 39
 # Probabilities are clipped to [LOG_EPS, 1 - LOG_EPS] before taking logs.
 LOG_EPS = 1e-15
-# Largest weight table we accept on the driver (rows); exported two-layer models are tiny.
+# Largest weight table collected for scoring (rows); exported two-layer models are tiny.
 MAX_WEIGHT_ROWS = 4096
 
 

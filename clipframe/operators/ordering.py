@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Seed of the reference's shuffles and samples.
+# Default seed of the repeatable shuffles and samples.
 DEFAULT_SEED = 42
 # Hex digits of the seeded hash used as a bucket: 16**3 = 4,096 buckets per group, so a group
 # of three billion clips still ranks under a million rows per task.

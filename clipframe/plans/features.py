@@ -115,7 +115,7 @@ def build_features(spark: SparkSession, tables_dir: str, cmvn_cepstra: bool = Fa
     the preprocessed audio, language id and label, stored with its split.
 
     With ``cmvn_cepstra`` the cepstra are standardised per clip before pooling, which
-    (as in the original script) makes the pooled block zero; by default they are pooled
+    makes the pooled block zero (a mean of centred values); by default they are pooled
     as they are and left for a scaler fitted on the training set."""
     out = out_dir or scratch_path(spark, "features")
     media = read_table(spark, tables_dir, "media")

@@ -134,7 +134,7 @@ def triage_requests(requests: DataFrame, lang_vectors: DataFrame, media: DataFra
                     encoder_frames: DataFrame) -> DataFrame:
     """Status per request, first match: unknown_language, no_media, no_frames, ready.
 
-    Works on a stream or a table of requests; the reference tables are joined as static
+    Works on a stream or a table of requests; the lookup tables are joined as static
     sides (one small row per language or link)."""
     langs = lang_vectors.select("language", F.lit(True).alias("__lang"))
     fetched = media.filter(fetch_succeeded()).select("audio_url").distinct().withColumn("__media", F.lit(True))

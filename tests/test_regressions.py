@@ -1,4 +1,5 @@
-"""One test per defect of the original script that this library fixes or keeps on purpose."""
+"""Behaviours that are easy to get wrong: inclusive threshold, shared inference features,
+model round trip, error pages, share-link ids."""
 
 import os
 

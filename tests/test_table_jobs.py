@@ -51,15 +51,15 @@ def _wave_mono(content):
 
 
 @pytest.fixture(scope="module")
-def reference_clips():
+def wave_clips():
     best = _latest_success_per_path(_dir())
     return {p: _wave_mono(r["content"]) for p, r in best.items()}
 
 
-def test_decode_audio_agrees_with_the_wave_module(spark, reference_clips):
+def test_decode_audio_agrees_with_the_wave_module(spark, wave_clips):
     got = {r["path"]: r for r in audio.decode_audio(spark, _dir()).collect()}
-    assert set(got) == set(reference_clips)
-    for path, ref in reference_clips.items():
+    assert set(got) == set(wave_clips)
+    for path, ref in wave_clips.items():
         row = got[path]
         if ref is None:
             assert row["error"] is not None and row["samples"] is None
@@ -76,19 +76,19 @@ def test_decode_audio_agrees_with_the_wave_module(spark, reference_clips):
     (audio.peak_normalize, lambda x: x / (np.abs(x).max() + 1e-9)),
     (audio.rms_normalize, lambda x: x * 0.1 / math.sqrt(np.mean(x * x) + 1e-9)),
 ])
-def test_waveform_scaling_matches_the_formula(spark, reference_clips, job, formula):
+def test_waveform_scaling_matches_the_formula(spark, wave_clips, job, formula):
     got = {r["path"]: np.asarray(r["samples"]) for r in job(spark, _dir()).collect()}
-    expected = {p: formula(ref[0]) for p, ref in reference_clips.items() if ref is not None}
+    expected = {p: formula(ref[0]) for p, ref in wave_clips.items() if ref is not None}
     assert set(got) == set(expected)
     for p, y in expected.items():
         assert np.allclose(got[p], y, atol=1e-12)
 
 
-def test_clip_durations_match_brute_force(spark, reference_clips):
+def test_clip_durations_match_brute_force(spark, wave_clips):
     available = {r["audio_url"]: r for r in clips.keep_available(spark, _dir()).collect()}
     per_lang = defaultdict(list)
     for r in available.values():
-        ref = reference_clips.get(r["path"])
+        ref = wave_clips.get(r["path"])
         if ref is not None:
             per_lang[r["language"]].append(len(ref[0]) / ref[1])
     got = {r["language"]: r for r in audio.clip_duration_stats(spark, _dir()).collect()}
@@ -99,8 +99,8 @@ def test_clip_durations_match_brute_force(spark, reference_clips):
         assert math.isclose(got[lang]["max_s"], max(ds), rel_tol=1e-12)
 
 
-def test_cepstra_and_denoise_shapes_on_the_tables(spark, reference_clips):
-    n16 = {p: math.ceil(len(ref[0]) * 16000 / ref[1]) for p, ref in reference_clips.items() if ref}
+def test_cepstra_and_denoise_shapes_on_the_tables(spark, wave_clips):
+    n16 = {p: math.ceil(len(ref[0]) * 16000 / ref[1]) for p, ref in wave_clips.items() if ref}
     for r in audio.mfcc(spark, _dir()).collect():
         assert len(r["frames"]) == 1 + n16[r["path"]] // 160 and len(r["frames"][0]) == 39
     den = {r["path"]: r["samples"] for r in audio.denoise(spark, _dir()).collect()}
