@@ -9,6 +9,8 @@ never counted twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -20,16 +22,23 @@ from clipframe.operators import frames as fr
 from clipframe.operators import model as mdl
 from clipframe.session import attempt_id, scratch_path
 from clipframe.sources.manifest import upsert_clips
-from clipframe.sources.tables import read_table
+from clipframe.sources.tables import read_table, table_path
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One table of a folder as a file stream (new files are picked up as they land)."""
+    """One table as a file stream (new files are picked up as they land).
+
+    A table stored as a folder of part files is streamed from that folder; a table stored
+    as a single local file is streamed from its parent folder, filtered by the file name."""
+    path = table_path(tables_dir, name)
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def _run_until_caught_up(query) -> None:

@@ -41,3 +41,15 @@ def test_scoring_stream_restart_does_not_rescore(spark):
     again = jobs.stream_score_requests(spark, _dir(), out_dir=out)
     assert again.count() == first
     assert again.select("request_id").distinct().count() == first
+
+
+def test_streams_read_tables_stored_as_part_file_folders(spark, tmp_path):
+    src = os.path.join(tables_root(), "sf0.01")
+    for name in ("manifest", "scored_clips"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="stream-parts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    assert_same(jobs.stream_accuracy_by_language(spark, str(tmp_path), out_dir=out),
+                evaluation.ACCURACY_BY_LANGUAGE_SQL, src)
+    out2 = tempfile.mkdtemp(prefix="stream-parts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    assert_same(jobs.stream_manifest_upsert(spark, str(tmp_path), out_dir=out2),
+                clips.MERGE_MANIFEST_UPDATES_SQL, src)
