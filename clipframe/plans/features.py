@@ -168,14 +168,11 @@ def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 def request_features(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
     """Triage requests and attach the fused features of the ready ones."""
-    from clipframe.streaming.jobs import triage_requests
-    triaged = triage_requests(requests, read_table(spark, tables_dir, "language_vectors"),
-                              read_table(spark, tables_dir, "media"),
-                              read_table(spark, tables_dir, "encoder_frames"))
-    ready = triaged.filter(F.col("status") == "ready")
-    emb = fr.pooled_embeddings(read_table(spark, tables_dir, "encoder_frames"))
-    return mdl.fuse_features(emb, ready, read_table(spark, tables_dir, "language_vectors"),
-                             keep=("request_id",))
+    from clipframe.streaming.jobs import fused_requests, link_readiness, triage_with
+    readiness = link_readiness(read_table(spark, tables_dir, "media"),
+                               read_table(spark, tables_dir, "encoder_frames"))
+    triaged = triage_with(requests, read_table(spark, tables_dir, "language_vectors"), readiness)
+    return fused_requests(triaged)
 
 
 def predict_clips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from clipframe.functions.scores import predicted_class, usable_score
 from clipframe.operators import frames as fr
 from clipframe.operators import model as mdl
 from clipframe.session import attempt_id, scratch_path
-from clipframe.sources.manifest import upsert_clips
+from clipframe.sources.manifest import upsert_clips, write_and_read
 from clipframe.sources.tables import read_table, table_path
 
 
@@ -139,31 +139,58 @@ def running_accuracy(spark: SparkSession, counts_path: str) -> DataFrame:
 
 # --- request triage and scoring ----------------------------------------------------------
 
+def link_readiness(media: DataFrame, encoder_frames: DataFrame, with_embedding: bool = True) -> DataFrame:
+    """One row per link known to the media log or the encoder: whether it has a successful
+    fetch, whether its latest encoding has frames, and its pooled embedding. Computed once
+    and joined to every request batch (the per-row pooling happens before the reduction)."""
+    fetched = media.filter(fetch_succeeded()).select("audio_url").distinct().withColumn(
+        "has_media", F.lit(True))
+    values = {"has_frames": F.size("frames") > 0}
+    if with_embedding:
+        values["embedding"] = fr.mean_pool_l2("frames")
+    encoded = fr.latest_values(encoder_frames, values)
+    if not with_embedding:
+        encoded = encoded.withColumn("embedding", F.lit(None).cast("array<double>"))
+    return (fetched.join(encoded, "audio_url", "full_outer")
+            .select("audio_url", F.coalesce("has_media", F.lit(False)).alias("has_media"),
+                    F.coalesce("has_frames", F.lit(False)).alias("has_frames"), "embedding"))
+
+
+def triage_with(requests: DataFrame, lang_vectors: DataFrame, readiness: DataFrame) -> DataFrame:
+    """Status per request, first match: unknown_language, no_media, no_frames, ready; the
+    ready ones carry the pooled embedding and the language vector."""
+    vectors = lang_vectors.select("language", F.col("vector").alias("__vector"))
+    d = requests.join(vectors, "language", "left").join(readiness, "audio_url", "left")
+    status = (F.when(F.col("language").isNull() | F.col("__vector").isNull(), "unknown_language")
+              .when(~F.coalesce(F.col("has_media"), F.lit(False)), "no_media")
+              .when(~F.coalesce(F.col("has_frames"), F.lit(False)), "no_frames")
+              .otherwise("ready"))
+    return d.select("request_id", "audio_url", "language", "requested_at", status.alias("status"),
+                    "embedding", F.col("__vector").alias("vector"))
+
+
 def triage_requests(requests: DataFrame, lang_vectors: DataFrame, media: DataFrame,
                     encoder_frames: DataFrame) -> DataFrame:
     """Status per request, first match: unknown_language, no_media, no_frames, ready.
 
     Works on a stream or a table of requests; the lookup tables are joined as static
-    sides (one small row per language or link)."""
-    langs = lang_vectors.select("language", F.lit(True).alias("__lang"))
-    fetched = media.filter(fetch_succeeded()).select("audio_url").distinct().withColumn("__media", F.lit(True))
-    framed = fr.latest_values(encoder_frames, {"__frames": F.size("frames") > 0})
-    d = (requests.join(langs, "language", "left").join(fetched, "audio_url", "left")
-         .join(framed, "audio_url", "left"))
-    status = (F.when(F.col("language").isNull() | F.col("__lang").isNull(), "unknown_language")
-              .when(F.col("__media").isNull(), "no_media")
-              .when(F.col("__frames").isNull() | ~F.col("__frames"), "no_frames")
-              .otherwise("ready"))
-    return d.select("request_id", "audio_url", "language", "requested_at", status.alias("status"))
+    sides (one row per language or link)."""
+    readiness = link_readiness(media, encoder_frames, with_embedding=False)
+    return triage_with(requests, lang_vectors, readiness).drop("embedding", "vector")
+
+
+def _stored_readiness(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    ready = link_readiness(read_table(spark, tables_dir, "media"), read_table(spark, tables_dir, "encoder_frames"))
+    return write_and_read(spark, ready, f"{out}/link_readiness")
 
 
 def stream_request_triage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Triage requests as they stream in, into an exactly-once Parquet sink."""
+    """Triage requests as they stream in, into an exactly-once Parquet sink. The per-link
+    lookup is computed and stored once when the query starts, not per micro-batch."""
     out = out_dir or scratch_path(spark, "stream_triage")
-    triaged = triage_requests(read_stream(spark, tables_dir, "clip_requests"),
-                              read_table(spark, tables_dir, "language_vectors"),
-                              read_table(spark, tables_dir, "media"),
-                              read_table(spark, tables_dir, "encoder_frames"))
+    readiness = _stored_readiness(spark, tables_dir, out)
+    triaged = triage_with(read_stream(spark, tables_dir, "clip_requests"),
+                          read_table(spark, tables_dir, "language_vectors"), readiness)
     q = (triaged.select("request_id", "audio_url", "status").writeStream.format("parquet")
          .option("path", f"{out}/triage").option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
@@ -171,21 +198,25 @@ def stream_request_triage(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/triage").select("request_id", "audio_url", "status")
 
 
+def fused_requests(triaged: DataFrame, cepstral_width: int = mdl.CEPSTRAL_WIDTH) -> DataFrame:
+    """Ready requests with their feature vector: embedding, zero cepstral block, language vector."""
+    ready = triaged.filter(F.col("status") == "ready")
+    features = F.concat(F.col("embedding").cast("array<double>"),
+                        F.array_repeat(F.lit(0.0), cepstral_width), F.col("vector").cast("array<double>"))
+    return ready.withColumn("features", features)
+
+
 def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score ready requests as they stream in with the exported two-layer weights.
 
     Finished requests are recorded by the file sink's commit log, so a restart picks up
-    only files not yet processed and never rescoring what was written."""
+    only files not yet processed and never rescores what was written."""
     out = out_dir or scratch_path(spark, "stream_scores")
-    vectors = read_table(spark, tables_dir, "language_vectors")
-    triaged = triage_requests(read_stream(spark, tables_dir, "clip_requests"), vectors,
-                              read_table(spark, tables_dir, "media"),
-                              read_table(spark, tables_dir, "encoder_frames"))
-    ready = triaged.filter(F.col("status") == "ready")
-    emb = fr.pooled_embeddings(read_table(spark, tables_dir, "encoder_frames"))
-    fused = mdl.fuse_features(emb, ready, vectors, keep=("request_id",))
+    readiness = _stored_readiness(spark, tables_dir, out)
+    triaged = triage_with(read_stream(spark, tables_dir, "clip_requests"),
+                          read_table(spark, tables_dir, "language_vectors"), readiness)
     weights = mdl.DenseWeights.from_table(read_table(spark, tables_dir, "dense_weights"))
-    scored = mdl.with_prediction(mdl.score_dense(fused, weights))
+    scored = mdl.with_prediction(mdl.score_dense(fused_requests(triaged), weights))
     q = (scored.select("request_id", "probability", "predicted_label", "confidence").writeStream
          .format("parquet").option("path", f"{out}/scores").option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
