@@ -72,8 +72,12 @@ def fetch_plan(manifest: DataFrame, media: DataFrame, host: str = DEFAULT_SHARE_
 
 
 def fetch_links(plan: DataFrame, fetcher_factory: Callable[[], Fetcher] = http_fetcher,
-                tasks: int = 8, host: str = DEFAULT_SHARE_HOST) -> DataFrame:
-    """One log row per planned link. Unsupported share links fail without a request."""
+                tasks: int | None = None, host: str = DEFAULT_SHARE_HOST) -> DataFrame:
+    """One log row per planned link. Unsupported share links fail without a request.
+
+    ``tasks`` bounds how many fetches run at once (default: the cluster's parallelism);
+    links are hashed over the tasks so the load is even."""
+    tasks = tasks or plan.sparkSession.sparkContext.defaultParallelism
     def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = fetcher_factory()
         for pdf in it:
@@ -93,7 +97,7 @@ def fetch_links(plan: DataFrame, fetcher_factory: Callable[[], Fetcher] = http_f
 
 
 def fetch_media(spark: SparkSession, manifest: DataFrame, media_log: DataFrame, log_path: str,
-                fetcher_factory: Callable[[], Fetcher] = http_fetcher, tasks: int = 8,
+                fetcher_factory: Callable[[], Fetcher] = http_fetcher, tasks: int | None = None,
                 host: str = DEFAULT_SHARE_HOST) -> DataFrame:
     """Fetch what is still missing, append the attempts to the log at ``log_path`` and
     return the whole log. Attempts stored by earlier runs count as cache, so a second
