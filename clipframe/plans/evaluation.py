@@ -9,7 +9,7 @@ from clipframe.functions.labels import label_name
 from clipframe.functions.scores import predicted_class
 from clipframe.operators import metrics as m
 from clipframe.session import scratch_path, write_mode
-from clipframe.sources.predictions import write_predictions_csv
+from clipframe.sources.predictions import csv_writer, write_predictions_csv
 from clipframe.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -150,8 +150,8 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     preds = m.prediction_table(v)
     # One folder per run; each task writes its own part of every run, so a dominant run is
     # never funnelled through a single task.
-    (preds.write.mode(write_mode(f"{out}/predictions")).partitionBy("run_id").option("header", True)
-     .option("emptyValue", "").csv(f"{out}/predictions"))
+    csv_writer(preds.write.mode(write_mode(f"{out}/predictions")).partitionBy("run_id")).csv(
+        f"{out}/predictions")
     reports = {
         "confusion_matrix": m.confusion_long(v, RUN),
         "classification_report": m.classification_report(v, RUN),

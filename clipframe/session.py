@@ -44,8 +44,7 @@ def work_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the cluster
     names one. Only a local-mode session without one gets a fresh private folder, which
-    is then registered as its checkpoint folder.
-    """
+    is then registered as the context's checkpoint folder."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
@@ -56,10 +55,8 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="clipframe-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="clipframe-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -21,11 +21,17 @@ def write_predictions_csv(spark: SparkSession, predictions: DataFrame, path: str
     """Write the columns in file order with a header and no index and return the file read
     back (an empty language reads back as null). A file this process wrote earlier is
     replaced, never appended to; an existing folder from elsewhere is left alone (error)."""
-    (predictions.select(*PREDICTION_COLUMNS).write.mode(write_mode(path))
-     .option("header", True).option("emptyValue", "").csv(path))
+    csv_writer(predictions.select(*PREDICTION_COLUMNS).write.mode(write_mode(path))).csv(path)
     return read_predictions_csv(spark, path)
 
 
+def csv_writer(writer):
+    """Headed CSV that keeps values exactly (no trimming of surrounding spaces) and writes an
+    empty string like a missing value."""
+    return (writer.option("header", True).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a prediction file by its header, with the declared column types."""
     raw = spark.read.option("header", True).option("enforceSchema", False).schema(

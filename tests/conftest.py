@@ -22,10 +22,8 @@ def tables_root() -> str:
 def spark():
     session = build_session(master="local[4]", app_name="clipframe-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="clipframe-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clipframe-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,6 +39,15 @@ def small_dir():
     return os.path.join(tables_root(), "sf0.001")
 
 
+def local_scratch(spark) -> str:
+    """A new local folder under the session's work folder, for one test."""
+    from clipframe.session import work_dir
+    root = work_dir(spark)
+    root = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(root, exist_ok=True)
+    return tempfile.mkdtemp(prefix="test-", dir=root)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with every Parquet table of a folder as a view."""
     con = duckdb.connect()

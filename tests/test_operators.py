@@ -196,13 +196,13 @@ def test_prediction_csv_round_trip_replaces_and_reads_empty_language_as_null(spa
            "confidence_score double"
     first = spark.createDataFrame([("a.wav", "xx", "native", "native", 0.9)] * 3, cols)
     rows = [("b.wav", "", "native", "non-native", 0.25), ("c.wav", None, "non-native", "native", 0.5),
-            ("d,e.wav", "Tamil_IN", "native", "native", 1.0)]
+            ("d,e.wav", " Tamil_IN ", "native", "native", 1.0)]
     path = str(tmp_path / "predictions")
     write_predictions_csv(spark, first, path)
     back = write_predictions_csv(spark, spark.createDataFrame(rows, cols), path)
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("b.wav", None, "native", "non-native", 0.25), ("c.wav", None, "non-native", "native", 0.5),
-                   ("d,e.wav", "Tamil_IN", "native", "native", 1.0)]
+                   ("d,e.wav", " Tamil_IN ", "native", "native", 1.0)]
     with open(next(p for p in (tmp_path / "predictions").iterdir() if p.name.endswith(".csv")
                    and p.stat().st_size > 0)) as f:
         assert f.readline().strip() == "audio_path,language,true_label,predicted_label,confidence_score"

@@ -1,9 +1,8 @@
 """Streaming jobs survive a restart on the same checkpoint without double counting."""
 
 import os
-import tempfile
 
-from tests.conftest import assert_same, tables_root
+from tests.conftest import assert_same, local_scratch, tables_root
 
 from clipframe.plans import clips, evaluation
 from clipframe.streaming import jobs
@@ -14,7 +13,7 @@ def _dir():
 
 
 def test_accuracy_stream_restart_does_not_double_count(spark):
-    out = tempfile.mkdtemp(prefix="stream-acc-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = local_scratch(spark)
     first = jobs.stream_accuracy_by_language(spark, _dir(), out_dir=out)
     assert_same(first, evaluation.ACCURACY_BY_LANGUAGE_SQL, _dir())
     again = jobs.stream_accuracy_by_language(spark, _dir(), out_dir=out)
@@ -22,21 +21,21 @@ def test_accuracy_stream_restart_does_not_double_count(spark):
 
 
 def test_manifest_upsert_restart_keeps_one_row_per_link(spark):
-    out = tempfile.mkdtemp(prefix="stream-upsert-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = local_scratch(spark)
     jobs.stream_manifest_upsert(spark, _dir(), out_dir=out)
     again = jobs.stream_manifest_upsert(spark, _dir(), out_dir=out)
     assert_same(again, clips.MERGE_MANIFEST_UPDATES_SQL, _dir())
 
 
 def test_batch_upsert_reapplied_changes_nothing(spark):
-    out = tempfile.mkdtemp(prefix="upsert-", dir=spark.conf.get("spark.checkpoint.dir")) + "/table"
+    out = local_scratch(spark) + "/table"
     clips.merge_manifest_updates(spark, _dir(), table_path=out)
     again = clips.merge_manifest_updates(spark, _dir(), table_path=out)
     assert_same(again, clips.MERGE_MANIFEST_UPDATES_SQL, _dir())
 
 
 def test_scoring_stream_restart_does_not_rescore(spark):
-    out = tempfile.mkdtemp(prefix="stream-score-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = local_scratch(spark)
     first = jobs.stream_score_requests(spark, _dir(), out_dir=out).count()
     again = jobs.stream_score_requests(spark, _dir(), out_dir=out)
     assert again.count() == first
@@ -47,9 +46,9 @@ def test_streams_read_tables_stored_as_part_file_folders(spark, tmp_path):
     src = os.path.join(tables_root(), "sf0.01")
     for name in ("manifest", "scored_clips"):
         spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
-    out = tempfile.mkdtemp(prefix="stream-parts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = local_scratch(spark)
     assert_same(jobs.stream_accuracy_by_language(spark, str(tmp_path), out_dir=out),
                 evaluation.ACCURACY_BY_LANGUAGE_SQL, src)
-    out2 = tempfile.mkdtemp(prefix="stream-parts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out2 = local_scratch(spark)
     assert_same(jobs.stream_manifest_upsert(spark, str(tmp_path), out_dir=out2),
                 clips.MERGE_MANIFEST_UPDATES_SQL, src)
