@@ -98,16 +98,18 @@ def fetch_links(plan: DataFrame, fetcher_factory: Callable[[], Fetcher] = http_f
 
 def fetch_media(spark: SparkSession, manifest: DataFrame, media_log: DataFrame, log_path: str,
                 fetcher_factory: Callable[[], Fetcher] = http_fetcher, tasks: int | None = None,
-                host: str = DEFAULT_SHARE_HOST) -> DataFrame:
+                host: str = DEFAULT_SHARE_HOST, resume: bool = True) -> DataFrame:
     """Fetch what is still missing, append the attempts to the log at ``log_path`` and
     return the whole log. Attempts stored by earlier runs count as cache, so a second
-    run (or a run resumed after a stop) fetches only links still listed."""
+    run (or a run resumed after a stop) fetches only links still listed; ``resume=False``
+    says the log folder is new."""
     cols = ["audio_url", "path", "content", "http_status", "error", "fetched_at"]
     known = media_log.select(*cols)
-    try:
-        known = known.unionByName(spark.read.parquet(log_path).select(*cols))
-    except AnalysisException:
-        pass
+    if resume:
+        try:
+            known = known.unionByName(spark.read.parquet(log_path).select(*cols))
+        except AnalysisException:
+            pass
     attempts = fetch_links(fetch_plan(manifest, known, host), fetcher_factory, tasks, host)
     attempts.write.mode("append").parquet(log_path)
     return media_log.select(*cols).unionByName(spark.read.parquet(log_path).select(*cols))

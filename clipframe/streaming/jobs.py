@@ -91,7 +91,8 @@ def stream_manifest_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        _write_attempt(upsert_clips(_table_before(s, table, batch_id), batch), table, batch_id)
+        earlier = _table_before(s, table, batch_id) if batch_id > 0 else None
+        _write_attempt(upsert_clips(earlier, batch), table, batch_id)
 
     q = (read_stream(spark, tables_dir, "manifest").writeStream
          .option("checkpointLocation", f"{out}/checkpoint")
