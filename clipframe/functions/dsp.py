@@ -57,6 +57,44 @@ def parse_wav(content: bytes) -> tuple[np.ndarray, int, int]:
     return pcm.reshape(frames, channels), rate, channels
 
 
+class NeedMoreBytes(Exception):
+    """The data chunk header lies beyond the bytes given."""
+
+
+def wav_layout(head: bytes, total: int) -> tuple[int, int, int]:
+    """(sample rate, channels, data bytes) of a 16-bit PCM WAV from its leading bytes and
+    total size. Raises DecodeError like ``parse_wav``, or NeedMoreBytes when ``head`` ends
+    before the data chunk header."""
+    if head is None or len(head) < 12 or head[:4] != b"RIFF" or head[8:12] != b"WAVE":
+        if head is not None and len(head) < 12 and total > len(head):
+            raise NeedMoreBytes()
+        raise DecodeError(UNSUPPORTED)
+    pos, fmt = 12, None
+    while pos + 8 <= total:
+        if pos + 8 > len(head):
+            raise NeedMoreBytes()
+        cid = head[pos:pos + 4]
+        size = struct.unpack("<I", head[pos + 4:pos + 8])[0]
+        body = pos + 8
+        if cid == b"fmt ":
+            if body + 16 > total:
+                raise DecodeError(TRUNCATED)
+            if body + 16 > len(head):
+                raise NeedMoreBytes()
+            fmt = struct.unpack("<HHIIHH", head[body:body + 16])
+        elif cid == b"data":
+            if body + size > total:
+                raise DecodeError(TRUNCATED)
+            if fmt is None:
+                raise DecodeError(UNSUPPORTED)
+            audio_format, channels, rate, _, _, bits = fmt
+            if audio_format not in (1, 0xFFFE) or bits != 16 or channels < 1 or rate <= 0:
+                raise DecodeError(UNSUPPORTED)
+            return rate, channels, size
+        pos = body + size + (size & 1)
+    raise DecodeError(UNSUPPORTED)
+
+
 def wav_duration(content: bytes) -> float | None:
     """Seconds of audio in a decodable WAV, None otherwise."""
     try:

@@ -201,7 +201,40 @@ def mfcc_grid(clips: DataFrame, n_mfcc: int = 40, n_fft: int = 1024, hop: int =
     return clips.select("path", "content").mapInPandas(run, GRID_SCHEMA)
 
 
+# Leading bytes sent to Python to read a WAV header; files whose data chunk starts later
+# (large metadata chunks) are read whole in a second, rarely used pass.
+HEADER_BYTES = 4096
+
+
+@pandas_udf(DoubleType())
+def _header_duration(head: pd.Series, total: pd.Series) -> pd.Series:
+    out = []
+    for h, n in zip(head, total):
+        try:
+            rate, channels, size = dsp.wav_layout(h, int(n))
+            out.append((size // (2 * channels)) / rate)
+        except dsp.DecodeError:
+            out.append(None)
+        except dsp.NeedMoreBytes:
+            out.append(-1.0)
+    return pd.Series(out, dtype="float64")
+
+
 @pandas_udf(DoubleType())
-def wav_duration(content: pd.Series) -> pd.Series:
-    """Seconds of audio from the WAV header and data size; null when not decodable."""
+def _full_duration(content: pd.Series) -> pd.Series:
     return content.map(lambda c: dsp.wav_duration(c) if c is not None else None).astype("float64")
+
+
+def with_wav_duration(media: DataFrame, out: str = "duration_s") -> DataFrame:
+    """Seconds of audio of each row's WAV content (null when not decodable), reading only
+    the header bytes and the total size for all but unusual files.
+
+    Spark evaluates a Python function inside a conditional for every row, so the whole-file
+    fallback runs on a separately filtered branch instead."""
+    c = F.col("content")
+    d = media.withColumn(out, _header_duration(F.substring(c, 1, HEADER_BYTES), F.octet_length(c)))
+    d = d.withColumn(out, F.coalesce(F.col(out), F.lit(-2.0)))
+    done = d.filter(F.col(out) != -1.0).withColumn(
+        out, F.when(F.col(out) == -2.0, F.lit(None).cast("double")).otherwise(F.col(out)))
+    rest = d.filter(F.col(out) == -1.0).withColumn(out, _full_duration(c))
+    return done.unionByName(rest)

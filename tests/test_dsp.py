@@ -105,3 +105,19 @@ def test_mel_filters_have_unit_area_on_slaney_scale():
 def test_dct_is_orthonormal():
     d = dsp.dct_ortho(40, 40)
     assert np.allclose(d @ d.T, np.eye(40), atol=1e-12)
+
+
+def test_header_layout_agrees_with_full_parse():
+    import struct as st
+    clip = wav_bytes(tone(440, 0.3, 8000), 8000)
+    rate, ch, size = dsp.wav_layout(clip[:64], len(clip))
+    pcm, rate2, ch2 = dsp.parse_wav(clip)
+    assert (rate, ch) == (rate2, ch2) and size // (2 * ch) == pcm.shape[0]
+    with pytest.raises(dsp.DecodeError, match="truncated"):
+        dsp.wav_layout(clip[:64], len(clip) - 10)
+    # A large metadata chunk before the audio pushes the data header past the first bytes.
+    meta = b"LIST" + st.pack("<I", 6000) + b"\0" * 6000
+    padded = clip[:12] + meta + clip[12:]
+    with pytest.raises(dsp.NeedMoreBytes):
+        dsp.wav_layout(padded[:4096], len(padded))
+    assert dsp.wav_layout(padded, len(padded))[2] == size
