@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fetch_succeeded(error="error", content="content", http_status="http_status") -> Column:
-    """A fetch counts when it raised no error, returned bytes, and had no HTTP error status."""
-    status = F.col(http_status)
-    return (F.col(error).isNull()
-            & F.col(content).isNotNull()
-            & (F.octet_length(F.col(content)) > 0)
+# Byte size column of a media index (see ``media_index``); present instead of the bytes.
+SIZE = "content_bytes"
+
+
+def content_size(columns) -> Column:
+    """Byte size of a fetch row's content (null when there is none): the stored size of a
+    media index, or the length of the bytes of a raw fetch log."""
+    return F.col(SIZE) if SIZE in columns else F.octet_length(F.col("content"))
+
+
+def fetch_succeeded(columns=("content",)) -> Column:
+    """A fetch counts when it raised no error, returned bytes, and had no HTTP error status.
+
+    Pass the frame's ``columns`` so a media index is judged by its stored size and the clip
+    bytes are never read."""
+    status = F.col("http_status")
+    size = content_size(columns)
+    return (F.col("error").isNull() & size.isNotNull() & (size > 0)
             & (status.isNull() | status.between(200, 299)))
 
 
+def media_index(media: DataFrame) -> DataFrame:
+    """The fetch log without the bytes: size and detected format per row. Built once after
+    fetching, it lets every metadata job skip reading clip bytes."""
+    return media.select("audio_url", "path", "http_status", "error", "fetched_at",
+                        F.octet_length("content").alias(SIZE),
+                        F.when(F.col("content").isNotNull(), sniff_format("content")).alias("format"))
+
+
 def _byte(content: Column, pos: int) -> Column:
     """Unsigned value of the byte at 1-based ``pos`` (null past the end)."""
     return F.conv(F.hex(F.substring(content, pos, 1)), 16, 10).cast("int")

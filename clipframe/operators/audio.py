@@ -30,7 +30,7 @@ GRID_SCHEMA = "path string, frame int, time_s double, coeff int, z double"
 
 def one_per_path(media: DataFrame) -> DataFrame:
     """Successful media rows, one per cache path (the latest fetch; ties by link)."""
-    ok = media.filter(fetch_succeeded() & F.col("path").isNotNull())
+    ok = media.filter(fetch_succeeded(media.columns) & F.col("path").isNotNull())
     pick = F.min(F.struct(-_micros("fetched_at"), F.col("audio_url").alias("audio_url"),
                           F.col("content").alias("content"))).alias("__best")
     return ok.groupBy("path").agg(pick).select("path", "__best.audio_url", "__best.content")

@@ -83,9 +83,10 @@ def labelled_clips(manifest: DataFrame, observation: Observation | None = None)
 def successful_paths(media: DataFrame) -> DataFrame:
     """Per link, the cache path of the latest successful fetch (ties: smallest path).
 
-    Only the small columns cross the shuffle; clip bytes are read for their length only.
+    Only the small columns cross the shuffle. Given a media index (``media_index``), no
+    clip bytes are read at all; given the raw log, they are read for their length only.
     """
-    ok = media.filter(fetch_succeeded()).select("audio_url", "path", "fetched_at")
+    ok = media.filter(fetch_succeeded(media.columns)).select("audio_url", "path", "fetched_at")
     best = F.min(F.struct(-_micros("fetched_at"), F.col("path").alias("path"))).alias("__best")
     return ok.groupBy("audio_url").agg(best).select("audio_url", F.col("__best.path").alias("path"))
 

@@ -29,7 +29,7 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     behind its latest success, encoder frames, and a language vector."""
     media = read_table(spark, tables_dir, "media")
     clips = labelled_clips(read_table(spark, tables_dir, "manifest"))
-    fetched = (media.filter(fetch_succeeded())
+    fetched = (media.filter(fetch_succeeded(media.columns))
                .select("audio_url", "fetched_at", "path", (sniff_format("content") == "wav").alias("wav"))
                .groupBy("audio_url")
                .agg(F.min(F.struct(-_micros("fetched_at"), F.col("path"), F.col("wav"))).alias("__b"))

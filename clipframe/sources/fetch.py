@@ -62,7 +62,7 @@ def cache_path(url: str) -> str:
 def fetch_plan(manifest: DataFrame, media: DataFrame, host: str = DEFAULT_SHARE_HOST) -> DataFrame:
     """Links without a successful fetch, with their direct link and why they are listed."""
     urls = manifest.select("audio_url").distinct()
-    ok = media.filter(fetch_succeeded()).select("audio_url").distinct()
+    ok = media.filter(fetch_succeeded(media.columns)).select("audio_url").distinct()
     tried = media.select("audio_url").distinct().withColumn("__tried", F.lit(True))
     todo = urls.join(ok, "audio_url", "left_anti").join(tried, "audio_url", "left")
     reason = (F.when(resolved_url("audio_url", host).isNull(), "unsupported link")

@@ -144,7 +144,7 @@ def link_readiness(media: DataFrame, encoder_frames: DataFrame, with_embedding:
     """One row per link known to the media log or the encoder: whether it has a successful
     fetch, whether its latest encoding has frames, and its pooled embedding. Computed once
     and joined to every request batch (the per-row pooling happens before the reduction)."""
-    fetched = media.filter(fetch_succeeded()).select("audio_url").distinct().withColumn(
+    fetched = media.filter(fetch_succeeded(media.columns)).select("audio_url").distinct().withColumn(
         "has_media", F.lit(True))
     values = {"has_frames": F.size("frames") > 0}
     if with_embedding:

@@ -1,5 +1,7 @@
 """Each job against its SQL statement, run on DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from clipframe.plans import clips as c
@@ -118,3 +120,8 @@ def test_report_matches_sql(spark, name, job, sql, folder):
     import os
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_media_index_matches_sql(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(md.media_index_job(spark, tables_dir), md.MEDIA_INDEX_SQL, tables_dir)

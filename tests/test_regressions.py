@@ -2,6 +2,7 @@
 model round trip, error pages, share-link ids."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from clipframe.functions.scores import predicted_class
 from clipframe.functions.urls import resolve_error, resolved_url
 from clipframe.operators import metrics
 from clipframe.plans import features
-from tests.conftest import tables_root
+from tests.conftest import local_scratch, tables_root
 
 
 def test_threshold_is_inclusive_and_nan_is_rejected(spark):
@@ -61,3 +62,26 @@ def test_share_link_ids_stop_at_ampersand_or_hash(spark):
     assert got == [(f"https://{host}/uc?id=AB12", None), (f"https://{host}/uc?id=CD34", None),
                    (f"https://{host}/uc?id=EF56", None), (None, "Unsupported Drive link"),
                    (None, "Unsupported Drive link"), ("https://clips.example/a.mp3", None)]
+
+
+def test_metadata_jobs_give_the_same_answer_from_the_byte_free_index(spark):
+    from clipframe.functions.media import media_index
+    from clipframe.operators.clips import successful_paths
+    from clipframe.plans.media import latest_fetch_state
+    from clipframe.sources.fetch import fetch_plan
+    from clipframe.streaming.jobs import link_readiness
+    from tests.conftest import rows_of
+    d = os.path.join(tables_root(), "odd")
+    media = spark.read.parquet(f"{d}/media.parquet")
+    index = media_index(media).cache()
+    manifest = spark.read.parquet(f"{d}/manifest.parquet")
+    frames = spark.read.parquet(f"{d}/encoder_frames.parquet")
+    for a, b in [(successful_paths(media), successful_paths(index)),
+                 (latest_fetch_state(media), latest_fetch_state(index)),
+                 (fetch_plan(manifest, media), fetch_plan(manifest, index)),
+                 (link_readiness(media, frames, False), link_readiness(index, frames, False))]:
+        assert rows_of(a.collect()) == rows_of(b.collect())
+    folder = os.path.join(local_scratch(spark), "index")
+    index.write.parquet(folder)
+    plan = successful_paths(spark.read.parquet(folder))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"\bcontent#", plan)
