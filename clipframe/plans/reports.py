@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from clipframe.functions.media import fetch_succeeded, sniff_format
 from clipframe.operators import frames as fr
-from clipframe.operators.clips import _micros, labelled_clips
-from clipframe.plans.clips import LABELLED_CLIPS_SQL
+from clipframe.functions.scores import predicted_class
+from clipframe.functions.urls import DEFAULT_SHARE_HOST, resolved_url
+from clipframe.operators import metrics as m
+from clipframe.operators.clips import _micros, current_rows, labelled_clips, successful_paths
+from clipframe.plans.clips import CURRENT_ROWS_SQL, LABELLED_CLIPS_SQL, SUCCESSFUL_PATHS_SQL
 from clipframe.sources.tables import read_table
 from clipframe.streaming.jobs import STREAM_REQUEST_TRIAGE_SQL, triage_requests
 
@@ -48,6 +51,39 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("has_vector")).alias("with_vector"))
 
 
+# Failures worth retrying: timeouts, dropped connections, name lookups and server-side
+# HTTP errors; client errors such as 404 and unsupported share links are final.
+RETRYABLE_ERROR = r"(?i)(timeout|timed out|reset|refused|resolution|temporar|HTTP 5[0-9][0-9])"
+
+
+def fetch_retry_plan(spark: SparkSession, tables_dir: str, host: str = DEFAULT_SHARE_HOST) -> DataFrame:
+    """Manifest links with no successful fetch whose latest attempt failed in a way worth
+    retrying, with the attempt count and the direct link to retry."""
+    from clipframe.plans.media import latest_fetch_state
+    media = read_table(spark, tables_dir, "media")
+    links = read_table(spark, tables_dir, "manifest").select("audio_url").distinct()
+    state = latest_fetch_state(media).join(links, "audio_url", "left_semi")
+    retry = state.filter(~F.col("ok") & F.col("last_error").rlike(RETRYABLE_ERROR))
+    return retry.select("audio_url", resolved_url("audio_url", host).alias("resolved_url"), "attempts",
+                        "last_fetched_at", "last_error")
+
+
+def accuracy_by_delivery_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, language and month in which the clip's current manifest row was delivered:
+    test clips, accuracy and mean native probability, to see whether newer deliveries score
+    differently. Scored clips are tied to links through their cache path."""
+    v = m.usable_rows(read_table(spark, tables_dir, "scored_clips"))
+    paths = successful_paths(read_table(spark, tables_dir, "media"))
+    months = current_rows(read_table(spark, tables_dir, "manifest")).select(
+        "audio_url", F.date_format("received_at", "yyyy-MM").alias("month"))
+    by_path = paths.join(months, "audio_url").select("path", "month")
+    d = v.join(by_path, v.audio_path == by_path.path, "left").drop("path")
+    return (d.groupBy("run_id", "language", "month")
+            .agg(F.count(F.lit(1)).alias("clips"),
+                 F.avg((predicted_class("confidence_score") == F.col("label")).cast("double")).alias("accuracy"),
+                 F.avg("confidence_score").alias("mean_score")))
+
+
 # --- SQL statements of the same results -------------------------------------------------
 
 REQUEST_BACKLOG_SQL = f"""
@@ -72,3 +108,37 @@ SELECT c.language, count(*) AS clips, count(ok.wav) AS fetched, count_if(coalesc
 FROM c LEFT JOIN ok USING (audio_url) LEFT JOIN f USING (audio_url)
 GROUP BY c.language
 """
+
+FETCH_RETRY_PLAN_SQL = r"""
+WITH a AS (SELECT audio_url, count(*) AS attempts, max(fetched_at) AS last_fetched_at,
+                  bool_or(error IS NULL AND content IS NOT NULL AND octet_length(content) > 0
+                          AND (http_status IS NULL OR http_status BETWEEN 200 AND 299)) AS ok
+           FROM media GROUP BY audio_url),
+e AS (SELECT audio_url, error FROM (SELECT audio_url, error, row_number() OVER (PARTITION BY audio_url
+        ORDER BY fetched_at DESC, error ASC NULLS FIRST) AS rn FROM media) WHERE rn = 1)
+SELECT a.audio_url,
+  CASE WHEN NOT contains(a.audio_url, 'drive.filedrop.example') THEN a.audio_url
+       WHEN (CASE WHEN contains(a.audio_url, 'id=') THEN regexp_extract(a.audio_url, 'id=([^&#]*)', 1)
+                  WHEN contains(a.audio_url, '/file/d/') THEN regexp_extract(a.audio_url, '/file/d/([^/?&#]*)', 1)
+                  ELSE '' END) <> ''
+         THEN 'https://drive.filedrop.example/uc?id=' ||
+              (CASE WHEN contains(a.audio_url, 'id=') THEN regexp_extract(a.audio_url, 'id=([^&#]*)', 1)
+                    ELSE regexp_extract(a.audio_url, '/file/d/([^/?&#]*)', 1) END) END AS resolved_url,
+  a.attempts, a.last_fetched_at, e.error AS last_error
+FROM a JOIN e USING (audio_url)
+WHERE a.audio_url IN (SELECT audio_url FROM manifest) AND NOT a.ok
+  AND regexp_matches(e.error, '(?i)(timeout|timed out|reset|refused|resolution|temporar|HTTP 5[0-9][0-9])')
+"""
+
+ACCURACY_BY_DELIVERY_MONTH_SQL = f"""
+WITH v AS (SELECT * FROM (SELECT DISTINCT * FROM scored_clips)
+           WHERE confidence_score IS NOT NULL AND NOT isnan(confidence_score)),
+p AS (SELECT s.path, strftime(c.received_at, '%Y-%m') AS month
+      FROM ({SUCCESSFUL_PATHS_SQL}) s JOIN ({CURRENT_ROWS_SQL}) c USING (audio_url))
+SELECT v.run_id, v.language, p.month, count(*) AS clips,
+       avg(CASE WHEN (CASE WHEN v.confidence_score >= 0.5 THEN 1 ELSE 0 END) = v.label THEN 1.0 ELSE 0.0 END)
+         AS accuracy,
+       avg(v.confidence_score) AS mean_score
+FROM v LEFT JOIN p ON v.audio_path = p.path
+GROUP BY v.run_id, v.language, p.month
+"""

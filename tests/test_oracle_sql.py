@@ -111,6 +111,8 @@ from clipframe.plans import reports as rp
 REPORT_CASES = [
     ("request_backlog", rp.request_backlog, rp.REQUEST_BACKLOG_SQL),
     ("feature_coverage", rp.feature_coverage, rp.FEATURE_COVERAGE_SQL),
+    ("fetch_retry_plan", rp.fetch_retry_plan, rp.FETCH_RETRY_PLAN_SQL),
+    ("accuracy_by_delivery_month", rp.accuracy_by_delivery_month, rp.ACCURACY_BY_DELIVERY_MONTH_SQL),
 ]
 
 
