@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from clipframe.functions.labels import parse_label
 from clipframe.functions.media import fetch_succeeded
+from clipframe.functions.times import newest_first
 
 MANIFEST_COLUMNS = ("audio_url", "nativity_status", "language", "received_at")
 # Column that identifies a data point; it leaks the label order and is never a feature.
 LEAKING_ID = "dp_id"
 
 
-def _micros(ts: str) -> Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
-
-
 def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
@@ -48,7 +45,7 @@ def current_rows(manifest: DataFrame, key: str = "audio_url") -> DataFrame:
     (or a hot link) never gathers its rows in one task.
     """
     has_id = LEAKING_ID in manifest.columns
-    order = ([-_micros("received_at")] + _nulls_last("nativity_status") + _nulls_last("language")
+    order = ([newest_first(manifest, "received_at")] + _nulls_last("nativity_status") + _nulls_last("language")
              + (_nulls_last(LEAKING_ID) if has_id else []))
     payload = ["nativity_status", "language", "received_at"] + ([LEAKING_ID] if has_id else [])
     fields = [c.alias(f"__o{i}") for i, c in enumerate(order)] + [F.col(c) for c in payload]
@@ -78,7 +75,7 @@ def successful_paths(media: DataFrame) -> DataFrame:
     clip bytes are read at all; given the raw log, they are read for their length only.
     """
     ok = media.filter(fetch_succeeded(media.columns)).select("audio_url", "path", "fetched_at")
-    best = F.min(F.struct(-_micros("fetched_at"), F.col("path").alias("path"))).alias("__best")
+    best = F.min(F.struct(newest_first(ok, "fetched_at"), F.col("path").alias("path"))).alias("__best")
     return ok.groupBy("audio_url").agg(best).select("audio_url", F.col("__best.path").alias("path"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
-from clipframe.operators.clips import _micros
+from clipframe.functions.times import newest_first
 
 # Guards against division by zero in normalisation.
 L2_EPS = 1e-9
@@ -27,7 +27,7 @@ _MATRIX = ArrayType(ArrayType(DoubleType()))
 
 def latest_encoding(encoder_frames: DataFrame) -> DataFrame:
     """One encoder row per link: the latest ``encoded_at``, ties by smallest encoder."""
-    pick = F.min(F.struct(-_micros("encoded_at"), F.col("encoder").alias("encoder"),
+    pick = F.min(F.struct(newest_first(encoder_frames, "encoded_at"), F.col("encoder").alias("encoder"),
                           F.col("encoded_at").alias("encoded_at"),
                           F.col("frames").alias("frames"))).alias("__best")
     return (encoder_frames.groupBy("audio_url").agg(pick)
@@ -42,7 +42,7 @@ def latest_values(encoder_frames: DataFrame, values: dict[str, Column]) -> DataF
     names = list(values)
     rows = encoder_frames.select("audio_url", "encoded_at", "encoder",
                                  *[c.alias(n) for n, c in values.items()])
-    pick = F.min(F.struct(-_micros("encoded_at"), F.col("encoder"), *[F.col(n) for n in names]))
+    pick = F.min(F.struct(newest_first(rows, "encoded_at"), F.col("encoder"), *[F.col(n) for n in names]))
     return rows.groupBy("audio_url").agg(pick.alias("__best")).select(
         "audio_url", *[F.col(f"__best.{n}").alias(n) for n in names])
 

@@ -10,7 +10,8 @@ from clipframe.operators import frames as fr
 from clipframe.functions.scores import predicted_class
 from clipframe.functions.urls import DEFAULT_SHARE_HOST, resolved_url
 from clipframe.operators import metrics as m
-from clipframe.operators.clips import _micros, current_rows, labelled_clips, successful_paths
+from clipframe.functions.times import newest_first
+from clipframe.operators.clips import current_rows, labelled_clips, successful_paths
 from clipframe.plans.clips import CURRENT_ROWS_SQL, LABELLED_CLIPS_SQL, SUCCESSFUL_PATHS_SQL
 from clipframe.sources.tables import read_table
 from clipframe.streaming.jobs import STREAM_REQUEST_TRIAGE_SQL, triage_requests
@@ -32,10 +33,11 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     behind its latest success, encoder frames, and a language vector."""
     media = read_table(spark, tables_dir, "media")
     clips = labelled_clips(read_table(spark, tables_dir, "manifest"))
-    fetched = (media.filter(fetch_succeeded(media.columns))
-               .select("audio_url", "fetched_at", "path", (sniff_format("content") == "wav").alias("wav"))
+    ok = media.filter(fetch_succeeded(media.columns))
+    fetched = (ok.select("audio_url", newest_first(ok, "fetched_at").alias("__t"), "path",
+                         (sniff_format("content") == "wav").alias("wav"))
                .groupBy("audio_url")
-               .agg(F.min(F.struct(-_micros("fetched_at"), F.col("path"), F.col("wav"))).alias("__b"))
+               .agg(F.min(F.struct(F.col("__t"), F.col("path"), F.col("wav"))).alias("__b"))
                .select("audio_url", F.col("__b.wav").alias("wav")))
     framed = fr.latest_values(read_table(spark, tables_dir, "encoder_frames"),
                               {"has_frames": F.size("frames") > 0})

@@ -20,8 +20,8 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in ("audio_url", "nativity_status", "language") if c not in raw.columns]
     if missing:
         raise ValueError(f"manifest lacks columns {missing}")
-    received = (F.col("received_at").cast("timestamp") if "received_at" in raw.columns
-                else F.current_timestamp())
+    received = (F.col("received_at").cast("timestamp_ntz") if "received_at" in raw.columns
+                else F.localtimestamp())
     return raw.drop(LEAKING_ID).select(*[F.col(c) for c in _STRING_COLUMNS],
                                        received.alias("received_at"))
 

@@ -216,3 +216,18 @@ def test_logit_loss_is_finite_for_extreme_logits_and_matches_probability_loss(sp
     probs = df.withColumn("confidence_score", 1 / (1 + F.exp(-F.col("logit"))))
     ref = {r["run_id"]: r["loss"] for r in metrics.log_loss(probs, ["run_id"]).collect()}
     assert math.isclose(got[2], ref[2], rel_tol=1e-9)
+
+
+def test_latest_delivery_ignores_the_session_time_zone(spark):
+    # 02:30 does not exist in New York on 2025-03-09; 03:15 is still the later delivery.
+    earlier, later = dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 3, 9, 3, 15)
+    m = spark.createDataFrame([(1, "u", "no", "a", earlier), (2, "u", "yes", "a", later)],
+                              "dp_id bigint, audio_url string, nativity_status string, language string, "
+                              "received_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = clips.current_clips(m).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["label"] == 1 and got["received_at"] == later
