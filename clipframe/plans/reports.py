@@ -77,7 +77,7 @@ def accuracy_by_delivery_month(spark: SparkSession, tables_dir: str) -> DataFram
     v = m.usable_rows(read_table(spark, tables_dir, "scored_clips"))
     paths = successful_paths(read_table(spark, tables_dir, "media"))
     months = current_rows(read_table(spark, tables_dir, "manifest")).select(
-        "audio_url", F.date_format("received_at", "yyyy-MM").alias("month"))
+        "audio_url", F.format_string("%04d-%02d", F.year("received_at"), F.month("received_at")).alias("month"))
     by_path = paths.join(months, "audio_url").select("path", "month")
     d = v.join(by_path, v.audio_path == by_path.path, "left").drop("path")
     return (d.groupBy("run_id", "language", "month")
