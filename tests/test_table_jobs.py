@@ -143,3 +143,37 @@ def test_classifier_reaches_held_out_accuracy(spark):
     assert scored.count() > 0 and acc >= 0.9
     rounds = features.training_rounds(spark, _dir()).orderBy("round").collect()
     assert [r["round"] for r in rounds] == [1, 2, 3, 4, 5]
+
+
+def test_encoder_frames_and_heat_map_grid(spark, wave_clips):
+    n16 = {p: math.ceil(len(ref[0]) * 16000 / ref[1]) for p, ref in wave_clips.items() if ref}
+    for r in audio.embed_frames(spark, _dir()).collect():
+        assert len(r["frames"]) == 1 + n16[r["path"]] // 320 and len(r["frames"][0]) == 16
+    grid = audio.mfcc_grid(spark, _dir())
+    stats = {r["path"]: r for r in grid.groupBy("path").agg(
+        F.count(F.lit(1)).alias("cells"), F.avg("z").alias("mean"), F.stddev_pop("z").alias("sd"),
+        F.max("frame").alias("last"), F.min("coeff").alias("c0"), F.max("coeff").alias("c1")).collect()}
+    assert set(stats) == set(n16)
+    for p, r in stats.items():
+        frames = 1 + n16[p] // 512
+        assert r["cells"] == frames * 39 and r["last"] == frames - 1 and (r["c0"], r["c1"]) == (1, 39)
+        assert abs(r["mean"]) < 1e-6 and (r["sd"] < 1e-6 or abs(r["sd"] - 1) < 1e-3)
+
+
+def test_built_features_cover_available_clips_with_frames(spark, wave_clips):
+    from clipframe.plans import splits
+    built = features.build_features(spark, _dir()).collect()
+    split = {r["audio_url"]: r for r in splits.fair_split_available(spark, _dir()).collect()}
+    with_frames = {r["audio_url"] for r in features.mean_pool_l2(spark, _dir()).collect()
+                   if r["embedding"] is not None}
+    expected = {u for u, r in split.items() if u in with_frames and wave_clips.get(r["path"]) is not None}
+    assert {r["audio_url"] for r in built} == expected
+    for r in built:
+        assert len(r["mfcc"]) == 39 and abs(np.linalg.norm(r["embedding"]) - 1) < 1e-6
+        assert r["split"] == split[r["audio_url"]]["split"] and r["label"] == split[r["audio_url"]]["label"]
+
+
+def test_whole_run_reports_its_held_out_scores(spark):
+    summary = features.prepare_and_train(spark, _dir()).first()
+    assert summary["n"] == summary["tn"] + summary["fp"] + summary["fn"] + summary["tp"] > 0
+    assert summary["accuracy"] >= 0.9 and 1 <= summary["best_round"] <= 5
