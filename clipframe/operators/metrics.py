@@ -50,9 +50,26 @@ def confusion_counts(valid: DataFrame, keys: list[str], score: str = SCORE, labe
     return valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_cells(score, label, threshold))
 
 
+def confusion_from_score_counts(sc: DataFrame, keys: list[str],
+                                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The same n, tn, fp, fn, tp from a table of positives and negatives per distinct score."""
+    hit = F.col("s") >= F.lit(threshold)
+    zero = F.lit(0)
+    return sc.groupBy(*keys).agg(
+        F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("n"),
+        F.sum(F.when(~hit, F.col("neg")).otherwise(zero)).cast("bigint").alias("tn"),
+        F.sum(F.when(hit, F.col("neg")).otherwise(zero)).cast("bigint").alias("fp"),
+        F.sum(F.when(~hit, F.col("pos")).otherwise(zero)).cast("bigint").alias("fn"),
+        F.sum(F.when(hit, F.col("pos")).otherwise(zero)).cast("bigint").alias("tp"))
+
+
 def confusion_long(valid: DataFrame, keys: list[str], **kw) -> DataFrame:
     """Four rows per group, one per (true_class, predicted_class), zeros kept."""
-    wide = confusion_counts(valid, keys, **kw)
+    return confusion_cells(confusion_counts(valid, keys, **kw), keys)
+
+
+def confusion_cells(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """Four rows per group from a table of n, tn, fp, fn, tp."""
     cells = F.array(*[F.struct(F.lit(t).alias("true_class"), F.lit(p).alias("predicted_class"),
                                F.col(c).alias("n"))
                       for t, p, c in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))])
@@ -68,13 +85,21 @@ def _headline(tn, fp, fn, tp, n) -> list[Column]:
 
 def binary_metrics(valid: DataFrame, keys: list[str], **kw) -> DataFrame:
     """Accuracy, precision, recall and F1 of class 1; zero denominators give 0."""
-    c = confusion_counts(valid, keys, **kw)
+    return headline_metrics(confusion_counts(valid, keys, **kw), keys)
+
+
+def headline_metrics(c: DataFrame, keys: list[str]) -> DataFrame:
+    """Accuracy, precision, recall and F1 from a table of n, tn, fp, fn, tp."""
     return c.select(*keys, "n", *_headline(*[F.col(x) for x in ("tn", "fp", "fn", "tp", "n")]))
 
 
 def classification_report(valid: DataFrame, keys: list[str], **kw) -> DataFrame:
     """Per class precision/recall/F1/support, then accuracy, macro and weighted averages."""
-    c = confusion_counts(valid, keys, **kw)
+    return report_from_confusion(confusion_counts(valid, keys, **kw), keys)
+
+
+def report_from_confusion(c: DataFrame, keys: list[str]) -> DataFrame:
+    """The five report rows per group from a table of n, tn, fp, fn, tp."""
     tn, fp, fn, tp, n = [F.col(x) for x in ("tn", "fp", "fn", "tp", "n")]
     p0, r0, s0 = safe_ratio(tn, tn + fn), safe_ratio(tn, tn + fp), tn + fp
     p1, r1, s1 = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn), tp + fn
@@ -126,7 +151,12 @@ def score_counts(valid: DataFrame, keys: list[str], score: str = SCORE, label: s
 
 def roc_auc(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """Exact AUC: positive-negative pairs ranked correctly plus half the ties, over P * N."""
-    sc = running_sums(score_counts(valid, keys, score, label), keys, "s", ["neg"])
+    return auc_from_score_counts(score_counts(valid, keys, score, label), keys)
+
+
+def auc_from_score_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact AUC from positives and negatives per distinct score."""
+    sc = running_sums(counts, keys, "s", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     contrib = F.col("pos") * below + F.lit(0.5) * F.col("pos") * F.col("neg")
     agg = sc.groupBy(*keys).agg(F.sum("pos").cast("bigint").alias("positives"),
@@ -138,8 +168,7 @@ def roc_auc(valid: DataFrame, keys: list[str], score: str = SCORE, label: str =
     return agg.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
-def _descending_points(valid: DataFrame, keys: list[str], score: str, label: str) -> DataFrame:
-    sc = score_counts(valid, keys, score, label)
+def _descending_points(sc: DataFrame, keys: list[str]) -> DataFrame:
     return running_sums(sc, keys, "s", ["pos", "neg"], descending=True)
 
 
@@ -151,7 +180,12 @@ def _rate(num: Column, den: Column) -> Column:
 def roc_curve(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """(fpr, tpr) at each distinct score, descending, with collinear interior points
     dropped and (0, 0) prepended as point 0."""
-    pts = _descending_points(valid, keys, score, label)
+    return roc_from_score_counts(score_counts(valid, keys, score, label), keys)
+
+
+def roc_from_score_counts(sc: DataFrame, keys: list[str]) -> DataFrame:
+    """The ROC curve from positives and negatives per distinct score."""
+    pts = _descending_points(sc, keys)
     totals = pts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                     F.count(F.lit(1)).alias("m"))
     nxt = pts.select(*keys, (F.col("rank") - 1).alias("rank"),
@@ -172,7 +206,12 @@ def roc_curve(valid: DataFrame, keys: list[str], score: str = SCORE, label: str
 def pr_curve(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL) -> DataFrame:
     """Precision and recall of class 1 at each distinct score (points from 1, descending
     threshold) plus a closing point 0 at recall 0 and precision 1."""
-    pts = _descending_points(valid, keys, score, label)
+    return pr_from_score_counts(score_counts(valid, keys, score, label), keys)
+
+
+def pr_from_score_counts(sc: DataFrame, keys: list[str]) -> DataFrame:
+    """The precision-recall curve from positives and negatives per distinct score."""
+    pts = _descending_points(sc, keys)
     totals = pts.groupBy(*keys).agg(F.sum("pos").alias("P"))
     pts = join_on(pts, totals, keys)
     recall = F.when(F.col("P") == 0, F.lit(None).cast("double")).otherwise(F.col("cum_pos") / F.col("P"))
@@ -209,15 +248,23 @@ def _bin_grid(groups: DataFrame, keys: list[str], n_bins: int) -> DataFrame:
 def score_histogram(valid: DataFrame, keys: list[str], score: str = SCORE, n_bins: int = 20) -> DataFrame:
     """Counts in ``n_bins`` equal bins over each group's observed score range; the last bin
     is closed, empty bins are kept, and a constant score gets the range value +- 0.5."""
-    rng = valid.groupBy(*keys).agg(F.min(score).alias("__lo0"), F.max(score).alias("__hi0"))
+    counts = valid.groupBy(*keys, F.col(score).alias("s")).agg(F.count(F.lit(1)).alias("__n"))
+    return histogram_from_score_counts(counts, keys, n_bins)
+
+
+def histogram_from_score_counts(sc: DataFrame, keys: list[str], n_bins: int = 20) -> DataFrame:
+    """The score histogram from row counts per distinct score (``__n``, or ``pos + neg``)."""
+    weight = F.col("__n") if "__n" in sc.columns else F.col("pos") + F.col("neg")
+    sc = sc.select(*keys, "s", weight.alias("__w_rows"))
+    rng = sc.groupBy(*keys).agg(F.min("s").alias("__lo0"), F.max("s").alias("__hi0"))
     same = F.col("__lo0") == F.col("__hi0")
     rng = rng.select(*keys,
                      F.when(same, F.col("__lo0") - 0.5).otherwise(F.col("__lo0")).alias("__lo"),
                      F.when(same, F.col("__hi0") + 0.5).otherwise(F.col("__hi0")).alias("__hi"))
     rng = rng.withColumn("__w", (F.col("__hi") - F.col("__lo")) / n_bins)
-    d = join_on(valid.select(*keys, score), rng, keys)
-    b = F.least(F.floor((F.col(score) - F.col("__lo")) / F.col("__w")) + 1, F.lit(n_bins)).cast("int")
-    counts = d.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    d = join_on(sc, rng, keys)
+    b = F.least(F.floor((F.col("s") - F.col("__lo")) / F.col("__w")) + 1, F.lit(n_bins)).cast("int")
+    counts = d.groupBy(*keys, b.alias("bin")).agg(F.sum("__w_rows").alias("n"))
     grid = _bin_grid(rng, keys + ["__lo", "__w"], n_bins)
     out = join_on(grid, counts, keys + ["bin"], "left")
     return out.select(*keys, "bin",

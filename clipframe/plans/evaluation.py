@@ -152,19 +152,24 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # never funnelled through a single task.
     csv_writer(preds.write.mode(write_mode(f"{out}/predictions")).partitionBy("run_id")).csv(
         f"{out}/predictions")
+    # Every score-based report is derived from positives and negatives per distinct score,
+    # aggregated once; only the per-language table needs the rows again.
+    sc = m.score_counts(v, RUN)
+    sc.write.mode(write_mode(f"{out}/score_counts")).parquet(f"{out}/score_counts")
+    sc = spark.read.parquet(f"{out}/score_counts")
+    counts = m.confusion_from_score_counts(sc, RUN)
     reports = {
-        "confusion_matrix": m.confusion_long(v, RUN),
-        "classification_report": m.classification_report(v, RUN),
-        "roc_curve": m.roc_curve(v, RUN),
-        "pr_curve": m.pr_curve(v, RUN),
-        "score_histogram": m.score_histogram(v, RUN),
+        "confusion_matrix": m.confusion_cells(counts, RUN),
+        "classification_report": m.report_from_confusion(counts, RUN),
+        "roc_curve": m.roc_from_score_counts(sc, RUN),
+        "pr_curve": m.pr_from_score_counts(sc, RUN),
+        "score_histogram": m.histogram_from_score_counts(sc, RUN),
         "accuracy_by_language": m.accuracy_by_group(v, RUN_LANGUAGE),
     }
     for name, df in reports.items():
         df.write.mode(write_mode(f"{out}/{name}")).parquet(f"{out}/{name}")
-    counts = m.confusion_counts(v, RUN)
-    heads = m.binary_metrics(v, RUN).drop("n")
-    auc = m.roc_auc(v, RUN).select("run_id", "auc")
+    heads = m.headline_metrics(counts, RUN).drop("n")
+    auc = m.auc_from_score_counts(sc, RUN).select("run_id", "auc")
     summary = counts.join(heads, "run_id").join(auc, "run_id", "left")
     summary.write.mode(write_mode(f"{out}/summary")).parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary").select(

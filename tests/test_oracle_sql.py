@@ -127,3 +127,19 @@ def test_report_matches_sql(spark, name, job, sql, folder):
 def test_media_index_matches_sql(spark):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(md.media_index_job(spark, tables_dir), md.MEDIA_INDEX_SQL, tables_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_evaluation_job_writes_every_report(spark, folder):
+    from tests.conftest import local_scratch
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = os.path.join(local_scratch(spark), "evaluation")
+    assert_same(e.evaluate_and_report(spark, tables_dir, out_dir=out), e.EVALUATE_AND_REPORT_SQL, tables_dir)
+    for name, sql in [("confusion_matrix", e.CONFUSION_MATRIX_SQL),
+                      ("classification_report", e.CLASSIFICATION_REPORT_SQL),
+                      ("roc_curve", e.ROC_CURVE_SQL), ("pr_curve", e.PR_CURVE_SQL),
+                      ("score_histogram", e.SCORE_HISTOGRAM_SQL),
+                      ("accuracy_by_language", e.ACCURACY_BY_LANGUAGE_SQL)]:
+        assert_same(spark.read.parquet(f"{out}/{name}"), sql, tables_dir)
+    csv = spark.read.option("header", True).csv(f"{out}/predictions")
+    assert csv.count() == e.prediction_table(spark, tables_dir).count()
