@@ -135,6 +135,15 @@ def log_loss(valid: DataFrame, keys: list[str], score: str = SCORE, label: str =
     return valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
 
 
+def log_loss_from_score_counts(sc: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean cross-entropy from positives and negatives per distinct score."""
+    p = F.least(F.greatest(F.col("s"), F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
+    total = F.col("pos") * -F.log(p) + F.col("neg") * -F.log(F.lit(1.0) - p)
+    agg = sc.groupBy(*keys).agg(F.sum(F.col("pos") + F.col("neg")).cast("bigint").alias("n"),
+                                F.sum(total).alias("__loss"))
+    return agg.select(*keys, "n", (F.col("__loss") / F.col("n")).alias("loss"))
+
+
 def logit_loss(df: DataFrame, keys: list[str], logit: str = "logit", label: str = LABEL) -> DataFrame:
     """Mean binary cross-entropy computed from logits in the overflow-free form
     max(z, 0) - z y + log(1 + exp(-|z|)), as a training loop reports it."""

@@ -119,11 +119,12 @@ def best_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: size, accuracy, AUC, log loss and best round, ranked by AUC."""
     scored = read_table(spark, tables_dir, "scored_clips")
-    v = m.usable_rows(scored)
     runs = scored.select("run_id").distinct()
-    acc = m.binary_metrics(v, RUN).select("run_id", "n", "accuracy")
-    auc = m.roc_auc(v, RUN).select("run_id", "auc")
-    loss = m.log_loss(v, RUN).select("run_id", "loss")
+    # One pass over the rows: positives and negatives per run and distinct score.
+    sc = m.score_counts(m.usable_rows(scored), RUN)
+    acc = m.headline_metrics(m.confusion_from_score_counts(sc, RUN), RUN).select("run_id", "n", "accuracy")
+    auc = m.auc_from_score_counts(sc, RUN).select("run_id", "auc")
+    loss = m.log_loss_from_score_counts(sc, RUN).select("run_id", "loss")
     best = m.best_round(read_table(spark, tables_dir, "training_history")).select(
         "run_id", F.col("round").alias("best_round"))
     out = runs
