@@ -47,7 +47,8 @@ def sniff_format(content="content") -> Column:
     is_wav = (F.substring(c, 1, 4) == F.lit(b"RIFF")) & (F.substring(c, 9, 4) == F.lit(b"WAVE"))
     is_aac = (b0 == 0xFF) & (b1.bitwiseAND(0xF6) == 0xF0)
     is_mp3 = (F.substring(c, 1, 3) == F.lit(b"ID3")) | ((b0 == 0xFF) & (b1.bitwiseAND(0xE0) == 0xE0))
-    is_html = F.regexp_replace(c.cast("string"), r"^[ \t\n\r\f\x0B]+", "").startswith("<")
+    # The first byte after any leading blanks; the anchored match stops there.
+    is_html = F.regexp_extract(c.cast("string"), r"^[ \t\n\r\f\x0B]*(.)", 1) == "<"
     return (F.when(is_wav, "wav")
             .when(is_aac, "aac")
             .when(is_mp3, "mp3")
