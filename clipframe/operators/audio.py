@@ -151,6 +151,32 @@ def mfcc(clips: DataFrame, n_mfcc: int = 40, n_fft: int = 400, hop: int = 160,
     return clips.select("path", "content").mapInPandas(_matrix_stage(fn), FRAMES_SCHEMA)
 
 
+POOLED_SCHEMA = "path string, audio_url string, fetched_at timestamp_ntz, mfcc array<double>"
+
+
+def pooled_cepstra(media_rows: DataFrame, standardize: bool = False, strength: float = 0.8) -> DataFrame:
+    """Per fetch row, the cepstra of the preprocessed clip averaged over frames (39 values;
+    with ``standardize`` each coefficient is first standardised over the clip, which makes
+    the average zero). Undecodable clips get a null vector. Runs row by row, so the clip
+    bytes never need to be shuffled before it."""
+    def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in it:
+            out = []
+            for content in pdf["content"]:
+                try:
+                    m = dsp.mfcc(dsp.preprocess(content, strength))
+                except dsp.DecodeError:
+                    out.append(None)
+                    continue
+                if standardize:
+                    m = (m - m.mean(axis=0)) / (m.std(axis=0) + 1e-6)
+                out.append(m.mean(axis=0))
+            yield pd.DataFrame({"path": pdf["path"], "audio_url": pdf["audio_url"],
+                                "fetched_at": pdf["fetched_at"], "mfcc": pd.Series(out, dtype=object)})
+    cols = media_rows.select("path", "audio_url", "fetched_at", "content")
+    return cols.mapInPandas(run, POOLED_SCHEMA)
+
+
 def embed_frames(clips: DataFrame, encoder_factory: Callable[[], Callable[[np.ndarray], np.ndarray]]
                  = lambda: dsp.log_band_encoder, strength: float = 0.8) -> DataFrame:
     """Run a frozen encoder over each preprocessed clip: one vector per 20 ms frame.

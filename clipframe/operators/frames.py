@@ -104,13 +104,6 @@ def cmvn(frames: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@pandas_udf(_VECTOR)
-def cmvn_mean(frames: pd.Series) -> pd.Series:
-    """Standardise per coefficient, then average over frames (always about zero)."""
-    return _vectors(mean_vector(None if m is None else standardize(m))
-                    for m in (to_matrix(f) for f in frames))
-
-
 def attention_pool(frames: Column, w: list[float], b: float) -> Column:
     """Softmax over time of w . frame + b, then the weighted sum of frames."""
     wv = np.asarray(w, dtype=np.float64)

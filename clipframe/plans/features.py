@@ -7,6 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipframe.functions.media import fetch_succeeded
+from clipframe.functions.times import newest_first
 from clipframe.operators import audio as audio_ops
 from clipframe.operators import frames as fr
 from clipframe.operators import metrics as m
@@ -121,10 +123,15 @@ def build_features(spark: SparkSession, tables_dir: str, cmvn_cepstra: bool = Fa
     media = read_table(spark, tables_dir, "media")
     split = fair_split(attach_paths(labelled_clips(read_table(spark, tables_dir, "manifest")), media))
     vocab = fit_vocabulary(split.filter(F.col("split") == "train"))
-    clips = audio_ops.one_per_path(media).join(split.select("path"), "path", "left_semi")
-    cep = audio_ops.mfcc(clips).filter(F.col("error").isNull())
-    cep = cep.select("path", (fr.cmvn_mean("frames") if cmvn_cepstra
-                              else fr.frame_mean("frames")).alias("mfcc"))
+    # Cepstra are pooled on every successful fetch row first, so only 39-value vectors (not
+    # clip bytes) are shuffled when the latest row per cache path is picked.
+    ok = media.filter(fetch_succeeded(media.columns) & F.col("path").isNotNull())
+    pooled = audio_ops.pooled_cepstra(ok, standardize=cmvn_cepstra)
+    cep = (pooled.groupBy("path")
+           .agg(F.min(F.struct(newest_first(pooled, "fetched_at"), F.col("audio_url"), F.col("mfcc")))
+                .alias("__b"))
+           .select("path", F.col("__b.mfcc").alias("mfcc"))
+           .filter(F.col("mfcc").isNotNull()))
     emb = fr.pooled_embeddings(read_table(spark, tables_dir, "encoder_frames"))
     table = (split.join(vocab, "language", "left").join(emb, "audio_url").join(cep, "path")
              .select("audio_url", "path", "language", "lang_id", "label", "split", "embedding", "mfcc"))

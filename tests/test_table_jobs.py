@@ -177,3 +177,14 @@ def test_whole_run_reports_its_held_out_scores(spark):
     summary = features.prepare_and_train(spark, _dir()).first()
     assert summary["n"] == summary["tn"] + summary["fp"] + summary["fn"] + summary["tp"] > 0
     assert summary["accuracy"] >= 0.9 and 1 <= summary["best_round"] <= 5
+
+
+def test_built_cepstra_equal_the_frame_average_of_the_cepstra_job(spark):
+    per_frame = {r["path"]: np.asarray(r["frames"], dtype=np.float64).mean(axis=0)
+                 for r in audio.mfcc(spark, _dir()).collect()}
+    built = features.build_features(spark, _dir()).collect()
+    assert built
+    for r in built:
+        assert np.allclose(r["mfcc"], per_frame[r["path"]], atol=1e-4)
+    zero = features.build_features(spark, _dir(), cmvn_cepstra=True).collect()
+    assert all(np.max(np.abs(r["mfcc"])) < 1e-6 for r in zero)
