@@ -69,36 +69,35 @@ def latest_attempts(spark: SparkSession, path: str, below: int | None = None) ->
 
 # --- manifest upsert ---------------------------------------------------------------------
 
-def _table_before(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
-    """The clip table as of the latest batch before ``batch_id`` (or the latest of all)."""
-    d = latest_attempts(spark, path, batch_id)
-    if d is None:
+def read_clip_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The keyed clip table from its change log: the merge rule applied over the latest
+    attempt of every batch (older or repeated deliveries never win); None before any batch."""
+    changes = latest_attempts(spark, path)
+    if changes is None:
         return None
-    row = d.select("batch").agg(F.max("batch").alias("b")).first()
-    if row is None or row["b"] is None:
-        return None
-    return d.filter(F.col("batch") == row["b"]).drop("batch", "attempt")
+    return upsert_clips(None, changes.drop("batch", "attempt"))
 
 
 def stream_manifest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge manifest deliveries, as they stream in, into the clip table keyed by link.
+    """Upsert manifest deliveries, as they stream in, into the clip table keyed by link.
 
-    Batch N stores merge(table after the batches before N, batch N). A batch replayed after
-    a failure rebuilds the same table from the same inputs, and the merge rule never lets an
-    older delivery replace a newer one, whatever the arrival order."""
+    Each micro-batch appends its deliveries reduced to one row per link to a change log, so
+    its cost follows the batch, not the table. The table is the merge rule over the log:
+    the rule is associative and idempotent, so late, out-of-order and replayed deliveries
+    give the same table, and a replayed batch only adds another attempt of itself."""
     out = out_dir or scratch_path(spark, "stream_manifest")
-    table = f"{out}/clip_table"
+    log = f"{out}/clip_log"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        earlier = _table_before(s, table, batch_id) if batch_id > 0 else None
-        _write_attempt(upsert_clips(earlier, batch), table, batch_id)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        _write_attempt(upsert_clips(None, batch), log, batch_id)
 
     q = (read_stream(spark, tables_dir, "manifest").writeStream
          .option("checkpointLocation", f"{out}/checkpoint")
-         .foreachBatch(merge).trigger(availableNow=True).start())
+         .foreachBatch(append_changes).trigger(availableNow=True).start())
     _run_until_caught_up(q)
-    final = _table_before(spark, table)
+    final = read_clip_log(spark, log)
+    if final is None:
+        final = upsert_clips(None, read_table(spark, tables_dir, "manifest").limit(0))
     return final.select("audio_url", "dp_id", "language", parse_label("nativity_status").alias("label"),
                         "received_at")
 
