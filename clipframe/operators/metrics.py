@@ -289,7 +289,8 @@ def calibration_table(valid: DataFrame, keys: list[str], score: str = SCORE, lab
     stats = valid.groupBy(*keys, b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_score"),
         F.avg((F.col(label) == 1).cast("double")).alias("native_rate"))
-    grid = _bin_grid(valid.select(*keys).distinct(), keys, n_bins)
+    # Every group has at least one filled bin, so the small bin table names all groups.
+    grid = _bin_grid(stats.select(*keys).distinct(), keys, n_bins)
     out = join_on(grid, stats, keys + ["bin"], "left")
     return out.select(*keys, "bin", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       "mean_score", "native_rate")

@@ -95,6 +95,12 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.calibration_table(_valid(spark, tables_dir), RUN)
 
 
+def calibration_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calibration table per run and language, to see whether one language's scores
+    are over- or under-confident while the run as a whole looks calibrated."""
+    return m.calibration_table(_valid(spark, tables_dir), RUN_LANGUAGE)
+
+
 def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.log_loss(_valid(spark, tables_dir), RUN)
 
@@ -333,6 +339,17 @@ FROM (SELECT DISTINCT run_id FROM v) r CROSS JOIN range(1, 11) b(bin)
 LEFT JOIN c ON c.run_id = r.run_id AND c.bin = b.bin
 """
 
+CALIBRATION_BY_LANGUAGE_SQL = f"""
+WITH v AS ({VALID_SQL}),
+c AS (SELECT run_id, language, CAST(least(floor(confidence_score * 10) + 1, 10) AS INTEGER) AS bin,
+             count(*) AS n, avg(confidence_score) AS mean_score,
+             avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS native_rate
+      FROM v GROUP BY ALL)
+SELECT r.run_id, r.language, b.bin, coalesce(c.n, 0) AS n, c.mean_score, c.native_rate
+FROM (SELECT DISTINCT run_id, language FROM v) r CROSS JOIN range(1, 11) b(bin)
+LEFT JOIN c ON c.run_id = r.run_id AND c.language IS NOT DISTINCT FROM r.language AND c.bin = b.bin
+"""
+
 LOG_LOSS_SQL = f"""
 SELECT run_id, count(*) AS n,
        avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS loss

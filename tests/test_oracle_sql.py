@@ -47,6 +47,7 @@ CASES = [
     ("pr_curve", e.pr_curve, e.PR_CURVE_SQL),
     ("score_histogram", e.score_histogram, e.SCORE_HISTOGRAM_SQL),
     ("calibration_table", e.calibration_table, e.CALIBRATION_TABLE_SQL),
+    ("calibration_by_language", e.calibration_by_language, e.CALIBRATION_BY_LANGUAGE_SQL),
     ("log_loss", e.log_loss, e.LOG_LOSS_SQL),
     ("majority_baselines", e.majority_baselines, e.MAJORITY_BASELINES_SQL),
     ("best_round", e.best_round, e.BEST_ROUND_SQL),
