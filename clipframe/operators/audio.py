@@ -36,6 +36,17 @@ def one_per_path(media: DataFrame) -> DataFrame:
     return ok.groupBy("path").agg(pick).select("path", "__best.audio_url", "__best.content")
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows over every core before a CPU-heavy decoding stage, only when the input
+    arrives in fewer splits than there are cores. A large table already comes in many
+    scan splits and keeps them, so its clip bytes are not shuffled; a table with fewer
+    splits than cores holds at most that many splits of bytes, so moving it is cheap."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def _decode_batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in it:
         rates, counts, samples, errors = [], [], [], []
@@ -173,7 +184,7 @@ def pooled_cepstra(media_rows: DataFrame, standardize: bool = False, strength: f
                 out.append(m.mean(axis=0))
             yield pd.DataFrame({"path": pdf["path"], "audio_url": pdf["audio_url"],
                                 "fetched_at": pdf["fetched_at"], "mfcc": pd.Series(out, dtype=object)})
-    cols = media_rows.select("path", "audio_url", "fetched_at", "content")
+    cols = spread_over_cores(media_rows.select("path", "audio_url", "fetched_at", "content"))
     return cols.mapInPandas(run, POOLED_SCHEMA)
 
 
