@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from clipframe.llm.words import slices
+from clipframe.llm.words import id_and_text, slices
 
 WORD_END = "</w>"
 REMEMBERED = 300_000
@@ -225,8 +225,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, decoded: bool =
                 columns["decoded"] = pa.array(map(bpe.decode, ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(emit, "doc_id long, n_tokens long, ids binary" + ", decoded string" * decoded)
+    return id_and_text(docs).mapInArrow(emit, "doc_id long, n_tokens long, ids binary" + ", decoded string" * decoded)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:

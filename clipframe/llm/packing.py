@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from clipframe.llm.tokens import default_vocabulary, token_ids
-from clipframe.llm.words import slices
+from clipframe.llm.words import id_and_text, slices
 from clipframe.session import scratch_path
 
 END_ID = 0
@@ -40,8 +40,7 @@ def document_pieces(docs: DataFrame, capacity: int, vocabulary: str) -> DataFram
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], list(FIELDS[:5]))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(emit, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return id_and_text(docs).mapInArrow(emit, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(sizes: list[int], capacity: int) -> np.ndarray:

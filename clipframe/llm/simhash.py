@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from clipframe.llm.components import connected_components
-from clipframe.llm.words import slices
+from clipframe.llm.words import id_and_text, slices
 from clipframe.session import scratch_path
 
 BLOCKS = 7
@@ -58,8 +58,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(emit, "doc_id long, fingerprint long")
+    return id_and_text(docs).mapInArrow(emit, "doc_id long, fingerprint long")
 
 
 def block_masks(max_bits: int, blocks: int = BLOCKS) -> list[int]:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clipframe.llm.words import Words, slices, split_words, window_hashes
+from clipframe.llm.words import Words, id_and_text, slices, split_words, window_hashes
 
 # Perfect difference sets: every difference modulo the period occurs between two members.
 DIFFERENCE_COVERS = {31: (1, 5, 11, 24, 25, 27), 13: (0, 1, 3, 9), 7: (0, 1, 3), 3: (0, 1), 1: (0,)}
@@ -61,7 +61,7 @@ def anchor_hashes(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, start, high, low): a 128-bit hash of each window of ``min_words`` words that
+    """(doc_id, start, high, low): a 96-bit hash of each window of ``min_words`` words that
     contains one of the row's shared anchors."""
     period = cover_period(min_words)
 
@@ -83,10 +83,10 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
                 part.column("doc_id").take(pa.array(text)),
                 pa.array((start - begins[start]).astype(np.int32)),
                 pa.array(window_hashes(hashes, min_words, 1)[start].view(np.int64)),
-                pa.array(window_hashes(hashes, min_words, 2)[start].view(np.int64)),
+                pa.array((window_hashes(hashes, min_words, 2)[start] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             ], ["doc_id", "start", "high", "low"])
 
-    return docs.mapInArrow(emit, "doc_id long, start int, high long, low long")
+    return docs.mapInArrow(emit, "doc_id long, start int, high long, low int")
 
 
 def cut_windows(text: bytes, starts: np.ndarray, min_words: int) -> tuple[bytes, int, int]:
@@ -137,17 +137,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     no words and stays null; an empty text stays empty; shorter texts are never cut. A row
     without doc_id is returned whole and removes nothing elsewhere. Rows that share a doc_id
     count as one document: what one of them loses is cut from each."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = id_and_text(docs)
+    # both joins below move the same rows in the same way, so the texts are shuffled once
     named = docs.where(F.col("doc_id").isNotNull())
     anchors = anchor_hashes(named, min_words)
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     shared_by_doc = (anchors.join(shared, "anchor", "left_semi")
                      .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    windows = passage_windows(docs.join(shared_by_doc, "doc_id"), min_words)
-    first_holder = (windows.groupBy("high", "low")
-                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where(F.col("first") < F.col("last")).select("high", "low", "first"))
+    windows = passage_windows(named.join(shared_by_doc, "doc_id"), min_words)
+    first_holder = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     repeated = (windows.join(first_holder, ["high", "low"]).where(F.col("doc_id") > F.col("first"))
                 .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
+    return named.join(repeated, "doc_id", "left").unionByName(unnamed).mapInArrow(
         _cut(min_words), "doc_id long, text string, n_words long, n_removed long")

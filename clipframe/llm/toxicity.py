@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clipframe.llm.words import slices, split_words
+from clipframe.llm.words import id_and_text, slices, split_words
 from clipframe.session import scratch_path
 
 STEM = 5  # letters of a word's beginning
@@ -102,8 +102,7 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
                 [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.ravel()))],
                 ["doc_id", "features"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(emit, "doc_id long, features array<double>")
+    return id_and_text(docs).mapInArrow(emit, "doc_id long, features array<double>")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = 20_000) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clipframe.llm.tokens import default_vocabulary, token_ids
-from clipframe.llm.words import slices
+from clipframe.llm.words import id_and_text, slices
 from clipframe.session import scratch_path
 
 END_ID = 50256
@@ -76,8 +76,7 @@ def token_sequences(docs: DataFrame, length: int, vocabulary: str) -> DataFrame:
         if len(rest):
             yield cut(rest, rest_docs, 1)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(emit, "task long, number long, doc_ids array<long>, n_tokens int, tokens binary")
+    return id_and_text(docs).mapInArrow(emit, "task long, number long, doc_ids array<long>, n_tokens int, tokens binary")
 
 
 def write_training_order(docs: DataFrame, folder: str | None = None, length: int = 2048,

@@ -12,10 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame, functions as F
 
 SLICE_BYTES = 4 << 20
 
 
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The columns doc_id, as a long, and text. They are cast only where their type differs: plain
+    columns let Spark see that two joins shuffle the same rows."""
+    kinds = dict(docs.dtypes)
+    return docs.select(*(name if kinds[name] == kind else F.col(name).cast(kind).alias(name)
+                         for name, kind in (("doc_id", "bigint"), ("text", "string"))))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``max_bytes`` of text, so that the arrays
