@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clipframe.llm.words import Words, id_and_text, slices, split_words, window_hashes
+from clipframe.llm.words import Words, id_and_text, pack_texts, slices, split_words, unpack_texts, window_hashes
 
 # Perfect difference sets: every difference modulo the period occurs between two members.
 DIFFERENCE_COVERS = {31: (1, 5, 11, 24, 25, 27), 13: (0, 1, 3, 9), 7: (0, 1, 3), 3: (0, 1), 1: (0,)}
@@ -66,7 +66,7 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
     period = cover_period(min_words)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in unpack_texts(batches):
             words = split_words(part.column("text"))
             first, anchor = _anchors(words, min_words)
             shared = part.column("anchors").flatten().to_numpy().view(np.uint64)
@@ -109,7 +109,7 @@ def cut_windows(text: bytes, starts: np.ndarray, min_words: int) -> tuple[bytes,
 
 def _cut(min_words: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in unpack_texts(batches):
             texts, starts = part.column("text"), part.column("starts")
             total = split_words(texts).counts
             removed = np.zeros(len(total), np.int64)
@@ -144,10 +144,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     shared_by_doc = (anchors.join(shared, "anchor", "left_semi")
                      .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    windows = passage_windows(named.join(shared_by_doc, "doc_id"), min_words)
+    packed = pack_texts(named).where(F.col("doc_id").isNotNull())
+    windows = passage_windows(packed.join(shared_by_doc, "doc_id"), min_words)
     first_holder = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     repeated = (windows.join(first_holder, ["high", "low"]).where(F.col("doc_id") > F.col("first"))
                 .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("starts", F.lit(None).cast("array<int>"))
-    return named.join(repeated, "doc_id", "left").unionByName(unnamed).mapInArrow(
+    unnamed = pack_texts(docs.where(F.col("doc_id").isNull())).withColumn("starts", F.lit(None).cast("array<int>"))
+    return packed.join(repeated, "doc_id", "left").unionByName(unnamed).mapInArrow(
         _cut(min_words), "doc_id long, text string, n_words long, n_removed long")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 SLICE_BYTES = 4 << 20
@@ -39,6 +40,34 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(int(start), int(end - start))
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, packed): texts compressed one by one, for plans that shuffle them."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for part in slices(batches):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            packed = [None if t is None else pack(t) for t in texts]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return id_and_text(docs).mapInArrow(emit, "doc_id long, packed binary")
+
+
+def unpack_texts(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows of ``pack_texts`` with the column text in place of packed, in runs as ``slices`` gives them."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        at = batch.schema.get_field_index("packed")
+        texts, start, size = [], 0, 0
+        for i, packed in enumerate(batch.column(at).to_pylist()):
+            texts.append(None if packed is None else unpack(packed))
+            size += len(texts[-1] or b"")
+            if size >= max_bytes or i == batch.num_rows - 1:
+                text = pa.array(texts, pa.binary()).cast(pa.string())
+                yield batch.slice(start, i + 1 - start).set_column(at, "text", text)
+                texts, start, size = [], i + 1, 0
+
+
 @dataclass
 class Words:
     """Words of several texts: ``codes`` index ``distinct``; text i has codes[starts[i]:starts[i + 1]]."""
