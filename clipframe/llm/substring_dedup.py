@@ -73,7 +73,7 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
             first = first[np.isin(anchor, shared)]
             begins = np.repeat(words.starts[:-1], words.counts)
             # windows start at most period - 1 words before an anchor that they contain
-            edge = np.zeros(len(words.codes) + 1, np.int32)
+            edge = np.zeros(len(words.words) + 1, np.int32)
             np.add.at(edge, np.maximum(first - period + 1, begins[first]), 1)
             np.add.at(edge, first + 1, -1)
             start = np.flatnonzero((np.cumsum(edge[:-1]) > 0) & (words.room() >= min_words))

@@ -6,12 +6,11 @@ A word is a run of characters other than the six ASCII white-space characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
@@ -68,30 +67,52 @@ def unpack_texts(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES
                 texts, start, size = [], i + 1, 0
 
 
-@dataclass
 class Words:
-    """Words of several texts: ``codes`` index ``distinct``; text i has codes[starts[i]:starts[i + 1]]."""
+    """Words of several texts in order; text i has those from starts[i] to starts[i + 1]."""
 
-    codes: np.ndarray
-    distinct: pa.Array
-    starts: np.ndarray
+    def __init__(self, words: pa.Array, starts: np.ndarray):
+        self.words, self.starts = words, starts
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.starts)
 
+    @cached_property
+    def coded(self) -> pa.DictionaryArray:
+        return self.words.dictionary_encode()
+
+    @property
+    def codes(self) -> np.ndarray:
+        """Index of every word in ``distinct``."""
+        return self.coded.indices.to_numpy()
+
+    @property
+    def distinct(self) -> pa.Array:
+        return self.coded.dictionary
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """64-bit hash of every word, in order."""
-        digest = xxhash.xxh3_64_intdigest
-        known = np.fromiter(map(digest, self.distinct.to_pylist()), np.uint64, len(self.distinct))
-        return known[self.codes]
-
     def room(self) -> np.ndarray:
         """Words from each word to the end of its text, itself included."""
-        return np.repeat(self.starts[1:], self.counts) - np.arange(len(self.codes))
+        return np.repeat(self.starts[1:], self.counts) - np.arange(len(self.words))
+
+    def hashes(self) -> np.ndarray:
+        """64-bit hash of every word, taken eight bytes at a time over all words together."""
+        n, (_, ends, data) = len(self.words), self.words.buffers()
+        if not n:
+            return np.empty(0, np.uint64)
+        ends = np.frombuffer(ends, np.int32)[self.words.offset:self.words.offset + n + 1].astype(np.int64)
+        at, left = ends[:-1] - ends[0], np.diff(ends)
+        raw = np.append(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], np.zeros(8, np.uint8))
+        eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))  # the eight bytes from each place on
+        out, live = left.astype(np.uint64), np.arange(n)
+        while len(live):
+            unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
+            out[live] = _mix(out[live], eight[at] << unused, 0)
+            more = left > 8
+            live, at, left = live[more], at[more] + 8, left[more] - 8
+        return out
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -104,8 +125,7 @@ def split_words(texts: pa.Array) -> Words:
         keep = filled.to_numpy(zero_copy_only=False)
         starts = np.concatenate([[0], np.cumsum(keep)])[starts]
         flat = flat.filter(filled)
-    coded = flat.dictionary_encode()
-    return Words(coded.indices.to_numpy(), coded.dictionary, starts)
+    return Words(flat, starts)
 
 
 def _mix(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
