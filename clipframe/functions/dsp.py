@@ -23,6 +23,15 @@ class DecodeError(ValueError):
     pass
 
 
+def is_pcm16(fmt: tuple, chunk: bytes) -> bool:
+    """Whether a format chunk describes 16-bit PCM; the extensible format names its real one from
+    byte 24 on."""
+    audio_format, channels, rate, _, _, bits = fmt
+    if audio_format == 0xFFFE and len(chunk) >= 26:
+        audio_format = struct.unpack("<H", chunk[24:26])[0]
+    return audio_format == 1 and bits == 16 and channels >= 1 and rate > 0
+
+
 def parse_wav(content: bytes) -> tuple[np.ndarray, int, int]:
     """Return (int16 samples shaped frames x channels, sample rate, channels).
 
@@ -40,7 +49,10 @@ def parse_wav(content: bytes) -> tuple[np.ndarray, int, int]:
             if body + 16 > n:
                 raise DecodeError(TRUNCATED)
             fmt = struct.unpack("<HHIIHH", content[body:body + 16])
+            supported = is_pcm16(fmt, content[body:body + 26])
         elif cid == b"data":
+            if fmt is None or not supported:
+                raise DecodeError(UNSUPPORTED)
             if body + size > n:
                 raise DecodeError(TRUNCATED)
             data = (body, size)
@@ -48,9 +60,7 @@ def parse_wav(content: bytes) -> tuple[np.ndarray, int, int]:
         pos = body + size + (size & 1)
     if fmt is None or data is None:
         raise DecodeError(UNSUPPORTED)
-    audio_format, channels, rate, _, _, bits = fmt
-    if audio_format not in (1, 0xFFFE) or bits != 16 or channels < 1 or rate <= 0:
-        raise DecodeError(UNSUPPORTED)
+    _, channels, rate, _, _, _ = fmt
     start, size = data
     frames = size // (2 * channels)
     pcm = np.frombuffer(content, dtype="<i2", count=frames * channels, offset=start)
@@ -82,15 +92,13 @@ def wav_layout(head: bytes, total: int) -> tuple[int, int, int]:
             if body + 16 > len(head):
                 raise NeedMoreBytes()
             fmt = struct.unpack("<HHIIHH", head[body:body + 16])
+            supported = is_pcm16(fmt, head[body:body + 26])
         elif cid == b"data":
+            if fmt is None or not supported:
+                raise DecodeError(UNSUPPORTED)
             if body + size > total:
                 raise DecodeError(TRUNCATED)
-            if fmt is None:
-                raise DecodeError(UNSUPPORTED)
-            audio_format, channels, rate, _, _, bits = fmt
-            if audio_format not in (1, 0xFFFE) or bits != 16 or channels < 1 or rate <= 0:
-                raise DecodeError(UNSUPPORTED)
-            return rate, channels, size
+            return fmt[2], fmt[1], size
         pos = body + size + (size & 1)
     raise DecodeError(UNSUPPORTED)
 

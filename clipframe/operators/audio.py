@@ -36,17 +36,6 @@ def one_per_path(media: DataFrame) -> DataFrame:
     return ok.groupBy("path").agg(pick).select("path", "__best.audio_url", "__best.content")
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows over every core before a CPU-heavy decoding stage, only when the input
-    arrives in fewer splits than there are cores. A large table already comes in many
-    scan splits and keeps them, so its clip bytes are not shuffled; a table with fewer
-    splits than cores holds at most that many splits of bytes, so moving it is cheap."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def _decode_batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in it:
         rates, counts, samples, errors = [], [], [], []
@@ -184,7 +173,7 @@ def pooled_cepstra(media_rows: DataFrame, standardize: bool = False, strength: f
                 out.append(m.mean(axis=0))
             yield pd.DataFrame({"path": pdf["path"], "audio_url": pdf["audio_url"],
                                 "fetched_at": pdf["fetched_at"], "mfcc": pd.Series(out, dtype=object)})
-    cols = spread_over_cores(media_rows.select("path", "audio_url", "fetched_at", "content"))
+    cols = media_rows.select("path", "audio_url", "fetched_at", "content")
     return cols.mapInPandas(run, POOLED_SCHEMA)
 
 
@@ -238,40 +227,19 @@ def mfcc_grid(clips: DataFrame, n_mfcc: int = 40, n_fft: int = 1024, hop: int =
     return clips.select("path", "content").mapInPandas(run, GRID_SCHEMA)
 
 
-# Leading bytes sent to Python to read a WAV header; files whose data chunk starts later
-# (large metadata chunks) are read whole in a second, rarely used pass.
-HEADER_BYTES = 4096
-
-
 @pandas_udf(DoubleType())
-def _header_duration(head: pd.Series, total: pd.Series) -> pd.Series:
+def _duration(content: pd.Series) -> pd.Series:
     out = []
-    for h, n in zip(head, total):
+    for clip in content:
         try:
-            rate, channels, size = dsp.wav_layout(h, int(n))
+            rate, channels, size = dsp.wav_layout(clip, len(clip or b""))
             out.append((size // (2 * channels)) / rate)
         except dsp.DecodeError:
             out.append(None)
-        except dsp.NeedMoreBytes:
-            out.append(-1.0)
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf(DoubleType())
-def _full_duration(content: pd.Series) -> pd.Series:
-    return content.map(lambda c: dsp.wav_duration(c) if c is not None else None).astype("float64")
-
-
 def with_wav_duration(media: DataFrame, out: str = "duration_s") -> DataFrame:
-    """Seconds of audio of each row's WAV content (null when not decodable), reading only
-    the header bytes and the total size for all but unusual files.
-
-    Spark evaluates a Python function inside a conditional for every row, so the whole-file
-    fallback runs on a separately filtered branch instead."""
-    c = F.col("content")
-    d = media.withColumn(out, _header_duration(F.substring(c, 1, HEADER_BYTES), F.octet_length(c)))
-    d = d.withColumn(out, F.coalesce(F.col(out), F.lit(-2.0)))
-    done = d.filter(F.col(out) != -1.0).withColumn(
-        out, F.when(F.col(out) == -2.0, F.lit(None).cast("double")).otherwise(F.col(out)))
-    rest = d.filter(F.col(out) == -1.0).withColumn(out, _full_duration(c))
-    return done.unionByName(rest)
+    """Seconds of audio of each row's WAV content, from its header and size (null when not
+    decodable)."""
+    return media.withColumn(out, _duration("content"))

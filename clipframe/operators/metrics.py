@@ -233,21 +233,22 @@ def pr_from_score_counts(sc: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def approx_roc_auc(valid: DataFrame, keys: list[str], score: str = SCORE, label: str = LABEL,
-                   n_bins: int = 1 << 16) -> DataFrame:
-    """AUC from a fixed histogram of scores over [0, 1]: one bounded-state aggregation
-    (at most ``n_bins`` cells per group); pairs sharing a cell count half."""
-    cell = F.least(F.greatest(F.floor(F.col(score) * n_bins), F.lit(0)), F.lit(n_bins - 1)).cast("int")
-    hist = valid.groupBy(*keys, cell.alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    sc = running_sums(hist, keys, "s", ["neg"])
-    contrib = F.col("pos") * (F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("pos") * F.col("neg")
-    agg = sc.groupBy(*keys).agg(F.sum("pos").cast("bigint").alias("positives"),
-                                F.sum("neg").cast("bigint").alias("negatives"),
-                                F.sum(contrib.cast("double")).alias("__num"))
-    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    auc = F.when((F.col("positives") == 0) | (F.col("negatives") == 0), F.lit(None).cast("double")) \
-        .otherwise(F.col("__num") / pairs)
-    return agg.select(*keys, "positives", "negatives", auc.alias("auc"))
+                   points: int = 500) -> DataFrame:
+    """AUC from quantile sketches: one aggregation whose state doesn't grow with the rows.
+
+    Each class stands as ``points`` evenly spaced quantiles of its own scores, so the error stays
+    within about 1 / ``points`` wherever the scores crowd; equal scores count half."""
+    ranks = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    sketch = lambda value: F.percentile_approx(F.when(F.col(label) == value, F.col(score)), ranks, 10 * points)
+    both = valid.groupBy(*keys).agg(F.count_if(F.col(label) == 1).alias("positives"),
+                                    F.count_if(F.col(label) == 0).alias("negatives"),
+                                    sketch(1).alias("__high"), sketch(0).alias("__low"))
+    # of each quantile of the positives: negatives' quantiles below it, and half of those equal
+    beaten = F.transform("__high", lambda h: F.size(F.filter("__low", lambda x: x < h))
+                         + F.size(F.filter("__low", lambda x: x == h)) / 2)
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                 F.aggregate(beaten, F.lit(0.0), lambda total, n: total + n) / (points * points))
+    return both.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
 def _bin_grid(groups: DataFrame, keys: list[str], n_bins: int) -> DataFrame:

@@ -17,14 +17,12 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clipframe.functions.scores import predicted_class
-from clipframe.session import write_mode
+from clipframe.session import save
 
 # Width of the pooled cepstral block between the speech embedding and the language vector.
 CEPSTRAL_WIDTH = 39
 # Probabilities are clipped to [LOG_EPS, 1 - LOG_EPS] before taking logs.
 LOG_EPS = 1e-15
-# Largest weight table collected for scoring (rows); exported two-layer models are tiny.
-MAX_WEIGHT_ROWS = 4096
 
 
 def fuse_features(embeddings: DataFrame, languages: DataFrame, lang_vectors: DataFrame,
@@ -56,16 +54,18 @@ class DenseWeights:
     @classmethod
     def from_table(cls, weights: DataFrame) -> "DenseWeights":
         """Read the exported weight rows (layer 1 hidden units, layer 2 output unit)."""
-        rows = weights.dropDuplicates(["layer", "unit"]).limit(MAX_WEIGHT_ROWS + 1).collect()
-        if len(rows) > MAX_WEIGHT_ROWS:
-            raise ValueError("weight table too large to score with")
+        rows = weights.dropDuplicates(["layer", "unit"]).collect()
         hidden = sorted((r for r in rows if r["layer"] == 1), key=lambda r: r["unit"])
         out = [r for r in rows if r["layer"] == 2]
         if not hidden or len(out) != 1:
             raise ValueError("expected hidden units in layer 1 and one output unit in layer 2")
+        if len({len(r["weights"]) for r in hidden}) != 1:
+            raise ValueError("hidden units differ in their number of weights")
         w1 = np.array([r["weights"] for r in hidden], dtype=np.float64)
         b1 = np.array([r["bias"] for r in hidden], dtype=np.float64)
         w2 = np.array(out[0]["weights"], dtype=np.float64)
+        if len(w2) != len(w1):
+            raise ValueError(f"the output unit has {len(w2)} weights for {len(w1)} hidden units")
         return cls(w1, b1, w2, out[0]["bias"])
 
     def to_json(self) -> str:
@@ -156,10 +156,7 @@ def train_rounds(spark: SparkSession, train: DataFrame, holdout: DataFrame, hidd
 
 def save_ml_model(model, path: str) -> None:
     """Save an MLlib model, replacing only a folder this process wrote before."""
-    writer = model.write()
-    if write_mode(path) == "overwrite":
-        writer = writer.overwrite()
-    writer.save(path)
+    save(model.write(), path, "model")
 
 
 def native_probability(model, df: DataFrame) -> DataFrame:

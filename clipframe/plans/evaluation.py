@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipframe.functions.labels import label_name
 from clipframe.functions.scores import predicted_class
 from clipframe.operators import metrics as m
-from clipframe.session import scratch_path, write_mode
+from clipframe.session import save, scratch_path
 from clipframe.sources.predictions import csv_writer, write_predictions_csv
 from clipframe.sources.tables import read_table
 
@@ -151,18 +151,17 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "evaluation")
     scored = read_table(spark, tables_dir, "scored_clips")
     v = m.usable_rows(scored, observation=observation or Observation("evaluate_and_report"))
-    v.write.mode(write_mode(f"{out}/usable_rows")).parquet(f"{out}/usable_rows")
+    save(v.write, f"{out}/usable_rows")
     v = spark.read.parquet(f"{out}/usable_rows")
 
     preds = m.prediction_table(v)
     # One folder per run; each task writes its own part of every run, so a dominant run is
     # never funnelled through a single task.
-    csv_writer(preds.write.mode(write_mode(f"{out}/predictions")).partitionBy("run_id")).csv(
-        f"{out}/predictions")
+    save(csv_writer(preds.write.partitionBy("run_id")), f"{out}/predictions", "csv")
     # Every score-based report is derived from positives and negatives per distinct score,
     # aggregated once; only the per-language table needs the rows again.
     sc = m.score_counts(v, RUN)
-    sc.write.mode(write_mode(f"{out}/score_counts")).parquet(f"{out}/score_counts")
+    save(sc.write, f"{out}/score_counts")
     sc = spark.read.parquet(f"{out}/score_counts")
     counts = m.confusion_from_score_counts(sc, RUN)
     reports = {
@@ -174,11 +173,11 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "accuracy_by_language": m.accuracy_by_group(v, RUN_LANGUAGE),
     }
     for name, df in reports.items():
-        df.write.mode(write_mode(f"{out}/{name}")).parquet(f"{out}/{name}")
+        save(df.write, f"{out}/{name}")
     heads = m.headline_metrics(counts, RUN).drop("n")
     auc = m.auc_from_score_counts(sc, RUN).select("run_id", "auc")
     summary = counts.join(heads, "run_id").join(auc, "run_id", "left")
-    summary.write.mode(write_mode(f"{out}/summary")).parquet(f"{out}/summary")
+    save(summary.write, f"{out}/summary")
     return spark.read.parquet(f"{out}/summary").select(
         "run_id", "n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc")
 

@@ -18,7 +18,7 @@ from clipframe.operators.clips import current_rows, labelled_clips
 from clipframe.operators.clips import keep_available as attach_paths
 from clipframe.operators.splits import fair_split
 from clipframe.operators.vocabulary import fit_vocabulary
-from clipframe.session import scratch_path, write_mode
+from clipframe.session import save, scratch_path
 from clipframe.sources.manifest import write_and_read
 from clipframe.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, rounds: int = 5,
     per-round history are stored) and score the held-out clips with the best round."""
     out = out_dir or scratch_path(spark, "training")
     _, holdout, models, history = _train(spark, tables_dir, out, rounds)
-    history.write.mode(write_mode(f"{out}/history")).parquet(f"{out}/history")
+    save(history.write, f"{out}/history")
     best = m.best_round(history.withColumn("run_id", F.lit(1))).first()["round"]
     scored = mdl.native_probability(models[best - 1], holdout)
     return scored.select("audio_url", "label", "probability")
@@ -143,10 +143,9 @@ def save_model(spark: SparkSession, weights: mdl.DenseWeights, lang_vectors: Dat
     """Store the scorer: weights, the language vectors it was trained with, and feature
     settings, as small tables under one folder."""
     conf = dict(settings or {}, cepstral_width=mdl.CEPSTRAL_WIDTH, threshold=0.5, pooling="mean_l2")
-    spark.createDataFrame([(weights.to_json(), json.dumps(conf))], "weights STRING, settings STRING") \
-        .coalesce(1).write.mode(write_mode(f"{path}/model")).json(f"{path}/model")
-    lang_vectors.select("language", "vector").write.mode(write_mode(f"{path}/language_vectors")).parquet(
-        f"{path}/language_vectors")
+    model = spark.createDataFrame([(weights.to_json(), json.dumps(conf))], "weights STRING, settings STRING")
+    save(model.coalesce(1).write, f"{path}/model", "json")
+    save(lang_vectors.select("language", "vector").write, f"{path}/language_vectors")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[mdl.DenseWeights, DataFrame, dict]:
@@ -199,7 +198,7 @@ def prepare_and_train(spark: SparkSession, tables_dir: str, rounds: int = 5,
     Returns the run's evaluation summary (one row)."""
     out = out_dir or scratch_path(spark, "run")
     _, holdout, models, history = _train(spark, tables_dir, out, rounds)
-    history.write.mode(write_mode(f"{out}/history")).parquet(f"{out}/history")
+    save(history.write, f"{out}/history")
     best = m.best_round(history.withColumn("run_id", F.lit(1))).first()["round"]
     save_ml_model(models[best - 1], f"{out}/model")
     scored = mdl.native_probability(models[best - 1], holdout).select(

@@ -10,7 +10,7 @@ from clipframe.operators.clips import keep_available as attach_paths
 from clipframe.operators.clips import current_clips, ingest_manifest, labelled_clips
 from clipframe.operators.vocabulary import encode_language, fit_vocabulary
 from clipframe.plans.clips import LABELLED_CLIPS_SQL, SUCCESSFUL_PATHS_SQL
-from clipframe.session import scratch_path, write_mode
+from clipframe.session import save, scratch_path
 from clipframe.sources.manifest import write_and_read
 from clipframe.sources.tables import read_table
 
@@ -96,8 +96,7 @@ def prepare_split_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "split_table")
     raw = ingest_manifest(read_table(spark, tables_dir, "manifest"))
     current = current_clips(raw)
-    current.filter(F.col("label").isNull()).write.mode(write_mode(f"{out}/quarantine")).parquet(
-        f"{out}/quarantine")
+    save(current.filter(F.col("label").isNull()).write, f"{out}/quarantine")
     clips = current.filter(F.col("label").isNotNull())
     available = attach_paths(clips, read_table(spark, tables_dir, "media"))
     split = write_and_read(spark, ops.fair_split(available), f"{out}/split")

@@ -63,18 +63,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Output folders this process has written. Only these may be replaced: any other existing
-# folder (given by a caller, a setting or found in the data) is never removed.
+# Output folders this process has completely written. Only these may be replaced: any other
+# existing folder (given by a caller, a setting or found in the data) is never removed.
 _WRITTEN_HERE: set[str] = set()
 
 
-def write_mode(path: str) -> str:
-    """Save mode for ``path``: replace it only if this process wrote it, otherwise fail
-    when it already exists."""
+def save(writer, path: str, kind: str = "parquet") -> None:
+    """Write through a DataFrame or model writer, replacing only an output that this process has
+    written there before. A folder from elsewhere makes every attempt fail."""
     key = path.rstrip("/")
-    mode = "overwrite" if key in _WRITTEN_HERE else "errorifexists"
+    if kind == "model":
+        (writer.overwrite() if key in _WRITTEN_HERE else writer).save(path)
+    else:
+        getattr(writer.mode("overwrite" if key in _WRITTEN_HERE else "errorifexists"), kind)(path)
     _WRITTEN_HERE.add(key)
-    return mode
 
 
 def attempt_id() -> str:

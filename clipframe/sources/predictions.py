@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from clipframe.session import write_mode
+from clipframe.session import save
 
 PREDICTION_COLUMNS = ("audio_path", "language", "true_label", "predicted_label", "confidence_score")
 PREDICTION_SCHEMA = StructType([
@@ -21,7 +21,7 @@ def write_predictions_csv(spark: SparkSession, predictions: DataFrame, path: str
     """Write the columns in file order with a header and no index and return the file read
     back (an empty language reads back as null). A file this process wrote earlier is
     replaced, never appended to; an existing folder from elsewhere is left alone (error)."""
-    csv_writer(predictions.select(*PREDICTION_COLUMNS).write.mode(write_mode(path))).csv(path)
+    save(csv_writer(predictions.select(*PREDICTION_COLUMNS).write), path, "csv")
     return read_predictions_csv(spark, path)
 
 

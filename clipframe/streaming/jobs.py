@@ -181,7 +181,8 @@ def triage_requests(requests: DataFrame, lang_vectors: DataFrame, media: DataFra
 
 def _stored_readiness(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     ready = link_readiness(read_table(spark, tables_dir, "media"), read_table(spark, tables_dir, "encoder_frames"))
-    return write_and_read(spark, ready, f"{out}/link_readiness")
+    # every start writes its own copy, so a restart finds no folder in its way
+    return write_and_read(spark, ready, f"{out}/link_readiness/{attempt_id()}")
 
 
 def stream_request_triage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
