@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -215,13 +216,17 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
             text, coded = words.text_of_word(), language.dictionary_encode()
             width = max(1, len(words.distinct))
-            pairs, codes = np.unique(coded.indices.to_numpy()[text] * width + words.codes, return_inverse=True)
+            pairs, codes, uses = np.unique(coded.indices.to_numpy()[text] * width + words.codes,
+                                           return_inverse=True, return_counts=True)
+            # frequent pairs get small numbers, which compress well
+            order = np.argsort(-uses, kind="stable")
+            pairs, codes = pairs[order], np.argsort(order).astype("<u4")[codes]
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([task << 32 | number]), "doc_ids": row(part.column("doc_id")), "held_out": row(~learned),
                 "doc_languages": row(language), "sizes": row(words.counts), "word": row(words.distinct.take(pa.array(pairs % width))),
                 "language": row(coded.dictionary.take(pa.array(pairs // width))),
                 "n": row(np.bincount(codes[learned[text]], minlength=len(pairs))),
-                "codes": pa.array([codes.astype("<u4").tobytes()])})
+                "codes": pa.array([zstandard.compress(codes.tobytes())])})
 
     return docs.mapInArrow(emit, "block long, doc_ids array<long>, held_out array<boolean>, doc_languages array<string>, "
                                  "sizes array<long>, word array<string>, language array<string>, n array<long>, codes binary")
@@ -273,7 +278,7 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
         order = np.argsort(words["code"].to_numpy())
         n, score, length = (words[c].to_numpy()[order] for c in ("total", "score", "length"))
         sizes = row["sizes"].values.to_numpy()
-        codes, text = np.frombuffer(row["codes"].as_py(), "<u4"), np.repeat(np.arange(len(sizes)), sizes)
+        codes, text = np.frombuffer(zstandard.decompress(row["codes"].as_py()), "<u4"), np.repeat(np.arange(len(sizes)), sizes)
         total = lambda values: np.bincount(text, weights=values[codes], minlength=len(sizes))
         base = lambda count: np.log10((count + 1) / (train_tokens + distinct + 1))
         tree_score = total(score) + np.array([text_scores[name] for name in row["doc_languages"].as_py()])

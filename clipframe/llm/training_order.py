@@ -49,11 +49,11 @@ def feistel_slots(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 def token_sequences(docs: DataFrame, length: int, vocabulary: str) -> DataFrame:
     """(task, number, doc_ids, n_tokens, tokens): the token stream of each task's documents, every
-    document closed by an end id, cut into sequences of ``length`` compressed 16-bit ids. Only a
+    document closed by an end id, cut into sequences of ``length`` 16-bit ids. Only a
     task's last sequence is filled up with end ids."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number, pack = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(level=3)
+        task, number = TaskContext.get().partitionId(), 0
         rest, rest_docs = np.empty(0, "<u2"), np.empty(0, np.int64)
 
         def cut(tokens: np.ndarray, owners: np.ndarray, n: int) -> pa.RecordBatch:
@@ -62,8 +62,8 @@ def token_sequences(docs: DataFrame, length: int, vocabulary: str) -> DataFrame:
                 pa.array([task] * n, pa.int64()), pa.array(range(number, number + n), pa.int64()),
                 pa.array([ids[ids >= 0] for _, ids in rows], pa.list_(pa.int64())),
                 pa.array([len(t) for t, _ in rows], pa.int32()),
-                pa.array([pack.compress(np.pad(t, (0, length - len(t)), constant_values=END_ID).tobytes())
-                          for t, _ in rows], pa.binary())], ["task", "number", "doc_ids", "n_tokens", "tokens"])
+                pa.array([np.pad(t, (0, length - len(t)), constant_values=END_ID).tobytes() for t, _ in rows],
+                         pa.binary())], ["task", "number", "doc_ids", "n_tokens", "tokens"])
 
         for part in slices(batches):
             ids = [np.append(token_ids(t or "", vocabulary), END_ID).astype("<u2")
@@ -91,7 +91,8 @@ def write_training_order(docs: DataFrame, folder: str | None = None, length: int
     spark = docs.sparkSession
     folder = (folder or scratch_path(spark, "shards")).rstrip("/")
     path = scratch_path(spark, "token-sequences")
-    token_sequences(docs, length, vocabulary or default_vocabulary()).write.parquet(path)
+    token_sequences(docs, length, vocabulary or default_vocabulary()) \
+        .write.option("parquet.compression.codec.zstd.level", 6).parquet(path, compression="zstd")
     sequences = spark.read.parquet(path)
     per_task = sequences.groupBy("task").count()
     total = per_task.agg(F.sum("count")).first()[0] or 0
@@ -99,9 +100,10 @@ def write_training_order(docs: DataFrame, folder: str | None = None, length: int
     first = per_task.select("task", (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("first"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress  # for the shuffle
         for batch in batches:
             slots = feistel_slots(batch.column("position").to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[1:]],
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[1:3], pa.array(map(pack, batch.column("tokens").to_pylist()), pa.binary())],
                                              ["slot", "doc_ids", "n_tokens", "tokens"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,8 @@ def write_training_order(docs: DataFrame, folder: str | None = None, length: int
                 ["slot", "shard", "byte_offset", "n_tokens", "ids_crc32", "doc_ids"])
         close()
 
-    placed = sequences.join(first, "task") \
+    # tasks are as many as the input's splits, so their first positions stay small
+    placed = sequences.join(F.broadcast(first), "task") \
         .select((F.col("first") + F.col("number")).alias("position"), "doc_ids", "n_tokens", "tokens") \
         .mapInArrow(place, "slot long, doc_ids array<long>, n_tokens int, tokens binary")
     shard = (F.col("slot") / shard_sequences).cast("int")
