@@ -41,7 +41,7 @@ def current_rows(manifest: DataFrame, key: str = "audio_url") -> DataFrame:
     """One row per clip link: the latest delivery wins; among rows tied on time the
     smallest status, then language (nulls last), then id decides.
 
-    A aggregation with map-side partial minimums, so a link delivered many times
+    An aggregation with map-side partial minimums, so a link delivered many times
     (or a hot link) never gathers its rows in one task.
     """
     has_id = LEAKING_ID in manifest.columns
