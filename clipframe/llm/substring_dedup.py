@@ -5,7 +5,7 @@ short anchor windows are hashed only where a word's position modulo a period fal
 difference cover. Whatever the offset between two copies of a passage, some anchor inside it
 sits at a cover position in both, so every long match shares an anchor. Only around shared
 anchors are the full windows compared, and each window is traced to the smallest document id
-that holds it.
+that holds it. Exact copies of a whole text need none of this: they are known by their digest.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clipframe.llm.words import Words, id_and_text, pack_texts, slices, split_words, unpack_texts, window_hashes
+from clipframe.llm.words import Words, id_and_text, pack_texts, split_words, unpack_texts, window_hashes
 
 # Perfect difference sets: every difference modulo the period occurs between two members.
 DIFFERENCE_COVERS = {31: (1, 5, 11, 24, 25, 27), 13: (0, 1, 3, 9), 7: (0, 1, 3), 3: (0, 1), 1: (0,)}
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def cover_period(min_words: int) -> int:
@@ -43,10 +44,10 @@ def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_hashes(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, anchor): the distinct anchor hashes of every document."""
+    """(doc_id, anchor): the distinct anchor hashes of every document, whose texts are packed."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in unpack_texts(batches):
             words = split_words(part.column("text"))
             first, anchor = _anchors(words, min_words)
             text = words.text_of_word()[first]
@@ -60,6 +61,16 @@ def anchor_hashes(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(emit, "doc_id long, anchor long")
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, is_copy): the documents whose whole text a smaller doc_id has too. A doc_id with several
+    different texts is not one of them."""
+    digest = F.md5("text")
+    digests = docs.groupBy("doc_id").agg(F.min(digest).alias("digest"), F.max(digest).alias("other")) \
+        .where("digest = other").select("doc_id", "digest")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return digests.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy"))
+
+
 def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, start, high, low): a 96-bit hash of each window of ``min_words`` words that
     contains one of the row's shared anchors."""
@@ -112,10 +123,13 @@ def _cut(min_words: int):
         for part in unpack_texts(batches):
             texts, starts = part.column("text"), part.column("starts")
             total = split_words(texts).counts
-            removed = np.zeros(len(total), np.int64)
+            gone = part.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False) & (total >= min_words)
+            removed = np.where(gone, total, 0)
             hit = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
-            if len(hit):
+            if len(hit) or gone.any():
                 new = texts.to_pylist()
+                for i in np.flatnonzero(gone):
+                    new[i] = new[i][:len(new[i]) - len(new[i].lstrip(WHITE_SPACE))]
                 for i in hit:
                     if new[i] is not None:
                         cut, _, removed[i] = cut_windows(new[i].encode(), starts[int(i)].values.to_numpy(), min_words)
@@ -138,17 +152,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without doc_id is returned whole and removes nothing elsewhere. Rows that share a doc_id
     count as one document: what one of them loses is cut from each."""
     docs = id_and_text(docs)
-    # both joins below move the same rows in the same way, so the texts are shuffled once
     named = docs.where(F.col("doc_id").isNotNull())
-    anchors = anchor_hashes(named, min_words)
+    # every join below moves the same rows in the same way, so the texts are shuffled once
+    packed = pack_texts(named).where(F.col("doc_id").isNotNull()).join(exact_copies(named), "doc_id", "left")
+    originals = packed.where(F.col("is_copy").isNull()).select("doc_id", "packed")
+    anchors = anchor_hashes(originals, min_words)
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     shared_by_doc = (anchors.join(shared, "anchor", "left_semi")
                      .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    packed = pack_texts(named).where(F.col("doc_id").isNotNull())
-    windows = passage_windows(packed.join(shared_by_doc, "doc_id"), min_words)
+    windows = passage_windows(originals.join(shared_by_doc, "doc_id"), min_words)
     first_holder = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     repeated = (windows.join(first_holder, ["high", "low"]).where(F.col("doc_id") > F.col("first"))
                 .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    unnamed = pack_texts(docs.where(F.col("doc_id").isNull())).withColumn("starts", F.lit(None).cast("array<int>"))
+    unnamed = pack_texts(docs.where(F.col("doc_id").isNull())) \
+        .select("*", F.lit(None).cast("boolean").alias("is_copy"), F.lit(None).cast("array<int>").alias("starts"))
     return packed.join(repeated, "doc_id", "left").unionByName(unnamed).mapInArrow(
         _cut(min_words), "doc_id long, text string, n_words long, n_removed long")
