@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import struct
+from functools import lru_cache
 
 import numpy as np
 
@@ -199,18 +200,17 @@ def _mel_to_hz(m):
     return np.where(m >= 15.0, log, lin)
 
 
+@lru_cache(maxsize=8)
 def mel_filters(rate: int, n_fft: int, n_mels: int = 128) -> np.ndarray:
-    """Triangular filters on the Slaney mel scale, each normalised to unit area."""
-    freqs = np.linspace(0, rate / 2, n_fft // 2 + 1)
-    edges = _mel_to_hz(np.linspace(_hz_to_mel(0.0), _hz_to_mel(rate / 2), n_mels + 2))
-    widths = np.diff(edges)
-    ramps = edges[:, None] - freqs[None, :]
-    lower = -ramps[:-2] / widths[:-1, None]
-    upper = ramps[2:] / widths[1:, None]
-    weights = np.maximum(0.0, np.minimum(lower, upper))
-    return weights * (2.0 / (edges[2:] - edges[:-2]))[:, None]
+    """Triangles of unit area over the FFT bins. Each spans two steps of an even grid on the Slaney mel
+    scale and peaks between them."""
+    bins = np.arange(n_fft // 2 + 1) * rate / n_fft
+    grid = _mel_to_hz(np.linspace(0.0, float(_hz_to_mel(rate / 2)), n_mels + 2))
+    return np.array([np.interp(bins, (low, peak, high), (0.0, 2.0 / (high - low), 0.0))
+                     for low, peak, high in zip(grid, grid[1:], grid[2:])])
 
 
+@lru_cache(maxsize=8)
 def dct_ortho(n_in: int, n_out: int) -> np.ndarray:
     """Orthonormal DCT-II basis, n_out x n_in."""
     k = np.arange(n_out)[:, None]

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType
 from clipframe.functions import dsp
 from clipframe.functions.media import fetch_succeeded
 from clipframe.functions.times import newest_first
+from clipframe.operators.latest import first_rows
 
 DECODED_SCHEMA = "path string, sample_rate int, n_samples int, samples array<float>, error string"
 NATIVE_SCHEMA = "path string, rate int, samples array<double>"
@@ -31,9 +32,7 @@ GRID_SCHEMA = "path string, frame int, time_s double, coeff int, z double"
 def one_per_path(media: DataFrame) -> DataFrame:
     """Successful media rows, one per cache path (the latest fetch; ties by link)."""
     ok = media.filter(fetch_succeeded(media.columns) & F.col("path").isNotNull())
-    pick = F.min(F.struct(newest_first(ok, "fetched_at"), F.col("audio_url").alias("audio_url"),
-                          F.col("content").alias("content"))).alias("__best")
-    return ok.groupBy("path").agg(pick).select("path", "__best.audio_url", "__best.content")
+    return first_rows(ok, "path", [newest_first(ok, "fetched_at")], ["audio_url", "content"])
 
 
 def _decode_batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

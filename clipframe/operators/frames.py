@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from clipframe.functions.times import newest_first
+from clipframe.operators.latest import first_rows
 
 # Guards against division by zero in normalisation.
 L2_EPS = 1e-9
@@ -27,11 +28,8 @@ _MATRIX = ArrayType(ArrayType(DoubleType()))
 
 def latest_encoding(encoder_frames: DataFrame) -> DataFrame:
     """One encoder row per link: the latest ``encoded_at``, ties by smallest encoder."""
-    pick = F.min(F.struct(newest_first(encoder_frames, "encoded_at"), F.col("encoder").alias("encoder"),
-                          F.col("encoded_at").alias("encoded_at"),
-                          F.col("frames").alias("frames"))).alias("__best")
-    return (encoder_frames.groupBy("audio_url").agg(pick)
-            .select("audio_url", "__best.encoder", "__best.encoded_at", "__best.frames"))
+    return first_rows(encoder_frames, "audio_url", [newest_first(encoder_frames, "encoded_at")],
+                      ["encoder", "encoded_at", "frames"])
 
 
 def latest_values(encoder_frames: DataFrame, values: dict[str, Column]) -> DataFrame:

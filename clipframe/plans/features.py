@@ -78,8 +78,7 @@ def _split_features(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
     media = read_table(spark, tables_dir, "media")
     split = fair_split(attach_paths(labelled_clips(read_table(spark, tables_dir, "manifest")), media))
     emb = fr.pooled_embeddings(read_table(spark, tables_dir, "encoder_frames"))
-    fused = mdl.fuse_features(emb, split, read_table(spark, tables_dir, "language_vectors"))
-    table = fused.join(split.select("audio_url", "label", "split"), "audio_url")
+    table = mdl.fuse_features(emb, split, read_table(spark, tables_dir, "language_vectors"), keep=("label", "split"))
     return write_and_read(spark, table, f"{out}/features")
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from clipframe.plans import clips, evaluation, splits
+from clipframe.plans import audio, clips, evaluation, features, splits
 from tests.conftest import tables_root
 
 
@@ -42,3 +42,11 @@ def test_row_windows_are_bucketed(spark, job):
     assert windows
     for line, keys in windows:
         assert "__bucket" in keys or "__b#" in keys, line
+
+
+@pytest.mark.parametrize("job", [audio.decode_audio, audio.mfcc, features.cmvn], ids=["decode_audio", "mfcc", "cmvn"])
+def test_only_repeated_clips_are_shuffled(spark, job):
+    """The one shuffle reduces the few keys with several rows; all other rows pass a broadcast filter."""
+    plan = _plan(job(spark, os.path.join(tables_root(), "sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan) and re.search(r"BroadcastHashJoin .*LeftSemi", plan)
