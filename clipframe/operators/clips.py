@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clipframe.functions.labels import parse_label
@@ -60,6 +60,22 @@ def current_clips(manifest: DataFrame) -> DataFrame:
                     "received_at"))
 
 
+def label_history(manifest: DataFrame) -> DataFrame:
+    """Every version of a clip's label and language with the period it was in force.
+
+    Deliveries that repeat the label and language before them extend that version. Rows of one link and
+    time are first reduced to one, by smallest status, then language (nulls last)."""
+    order = _nulls_last("nativity_status") + _nulls_last("language")
+    best = F.min(F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order)], "nativity_status", "language"))
+    rows = manifest.groupBy("audio_url", "received_at").agg(best.alias("__best")).select(
+        "audio_url", "received_at", "__best.language", parse_label("__best.nativity_status").alias("label"))
+    in_time = Window.partitionBy("audio_url").orderBy("received_at")
+    value = F.struct("language", "label")
+    starts = rows.withColumn("__same", value.eqNullSafe(F.lag(value).over(in_time))).where("not __same")
+    return starts.select("audio_url", F.row_number().over(in_time).alias("version"), "language", "label",
+                         F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_time).alias("valid_to"))
+
+
 def labelled_clips(manifest: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Current clips whose current label is known."""
     d = current_clips(manifest)

@@ -11,8 +11,8 @@ from clipframe.functions.scores import predicted_class
 from clipframe.functions.urls import DEFAULT_SHARE_HOST, resolved_url
 from clipframe.operators import metrics as m
 from clipframe.functions.times import newest_first
-from clipframe.operators.clips import current_rows, labelled_clips, successful_paths
-from clipframe.plans.clips import CURRENT_ROWS_SQL, LABELLED_CLIPS_SQL, SUCCESSFUL_PATHS_SQL
+from clipframe.operators.clips import current_rows, keep_available, labelled_clips, successful_paths
+from clipframe.plans.clips import CURRENT_ROWS_SQL, KEEP_AVAILABLE_SQL, LABELLED_CLIPS_SQL, SUCCESSFUL_PATHS_SQL
 from clipframe.sources.tables import read_table
 from clipframe.streaming.jobs import STREAM_REQUEST_TRIAGE_SQL, triage_requests
 
@@ -28,6 +28,23 @@ def request_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def label_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Available clips whose current label at least one training run contradicts, for annotators to recheck.
+
+    Each run counts once per clip, with its latest score. Scores are added up per path before the join."""
+    scored = read_table(spark, tables_dir, "scored_clips") \
+        .where(F.col("confidence_score").isNotNull() & ~F.isnan("confidence_score"))
+    latest = scored.groupBy("run_id", "audio_path").agg(
+        F.min(F.struct(newest_first(scored, "scored_at").alias("age"), F.col("confidence_score").alias("score"))).alias("best"))
+    by_path = latest.select(F.col("audio_path").alias("path"), "best.score").groupBy("path").agg(
+        F.count("*").alias("runs"), F.count_if(predicted_class("score") == 1).alias("native"),
+        F.avg("score").alias("mean_score"))
+    clips = keep_available(labelled_clips(read_table(spark, tables_dir, "manifest")), read_table(spark, tables_dir, "media"))
+    against = F.when(F.col("label") == 1, F.col("runs") - F.col("native")).otherwise(F.col("native"))
+    return clips.join(by_path, "path").withColumn("against", against).where("against > 0") \
+        .select("audio_url", "language", "label", "runs", "against", "mean_score")
+
+
 def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language of labelled current clips: how many have a successful fetch, WAV bytes
     behind its latest success, encoder frames, and a language vector."""
@@ -94,6 +111,17 @@ FROM ({STREAM_REQUEST_TRIAGE_SQL}) t JOIN clip_requests r USING (request_id)
 GROUP BY ALL
 """
 
+LABEL_REVIEW_QUEUE_SQL = f"""
+WITH latest AS (
+  SELECT audio_path, confidence_score AS score FROM scored_clips
+  WHERE confidence_score IS NOT NULL AND NOT isnan(confidence_score)
+  QUALIFY row_number() OVER (PARTITION BY run_id, audio_path ORDER BY scored_at DESC, confidence_score) = 1)
+SELECT c.audio_url, c.language, c.label, count(*) AS runs,
+       count_if((score >= 0.5) <> (c.label = 1)) AS against, avg(score) AS mean_score
+FROM ({KEEP_AVAILABLE_SQL}) c JOIN latest ON c.path = latest.audio_path
+GROUP BY c.audio_url, c.language, c.label HAVING against > 0
+"""
+
 FEATURE_COVERAGE_SQL = f"""
 WITH c AS ({LABELLED_CLIPS_SQL}),
 ok AS (SELECT audio_url,

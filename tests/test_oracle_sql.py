@@ -110,6 +110,8 @@ def test_frame_and_stream_job_matches_sql(spark, name, job, sql, folder):
 from clipframe.plans import reports as rp
 
 REPORT_CASES = [
+    ("label_history", c.label_history, c.LABEL_HISTORY_SQL),
+    ("label_review_queue", rp.label_review_queue, rp.LABEL_REVIEW_QUEUE_SQL),
     ("request_backlog", rp.request_backlog, rp.REQUEST_BACKLOG_SQL),
     ("feature_coverage", rp.feature_coverage, rp.FEATURE_COVERAGE_SQL),
     ("fetch_retry_plan", rp.fetch_retry_plan, rp.FETCH_RETRY_PLAN_SQL),
