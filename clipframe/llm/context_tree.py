@@ -1,16 +1,18 @@
-"""Score texts with context-tree weighting over the bytes of words.
+"""Score texts with context-tree weighting over their bytes.
 
 Every byte is eight binary decisions. For each of them the tree of a language holds
 Krichevsky-Trofimov estimates under the last 0, 1, ... bytes of the word, and weights all these
-depths by how well they code the training texts. The deepest context is the word as a whole: a
-word met in training is also predicted by its own frequency. A text's probability is the product
-over its words, so each distinct word is scored once, and texts then add up their words' scores.
+depths by how well they code the training texts.
+
+Every context of the training texts is kept. The contexts that share their last two bytes form a
+subtree, and subtrees are dealt over sections, so that no task holds a whole tree. Blocks of texts
+send their distinct contexts to the sections and get the chances of these back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clipframe.llm.words import slices, split_words
+from clipframe.llm.words import Words, slices, split_words
 from clipframe.session import scratch_path
 
 DEPTH = 5
-# Contexts are kept from this share of all training bytes on, so each depth has at most 1 / MIN_SHARE.
-MIN_SHARE = 1e-6
+CUT = 2  # subtrees start below this many bytes of context
+SECTIONS = 128
 BLOCK_BYTES = 16 << 20
-GROUP_WORDS = 200_000
-WORD_BREAK, TEXT_END = ord(" "), ord("\n")
+MERGE_KEYS = 4_000_000
+TEXT_END = 255  # no byte of UTF-8
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -42,194 +44,234 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def byte_steps(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word index and key of every coded byte, the word break included. A key holds the byte and,
-    in higher bytes, the ``depth`` bytes before it, the last one lowest; the text end stands where the
-    word has no further byte."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    raw = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(raw)) - (np.cumsum(sizes) - sizes)[word]
-    coded = np.flatnonzero(place > 0)
-    keys = raw[coded]
+def byte_keys(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every coded byte, the end of each text included, and the number of keys of each text. A key
+    holds the byte and, in higher bytes, the ``depth`` bytes before it, the last one lowest; no
+    byte before the word's own break counts."""
+    filler = bytes([TEXT_END]) * depth
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    raw = np.frombuffer(filler.join([b"", *texts.to_pylist(), b""]), np.uint8)
+    keys = raw[depth:].astype(np.int64)
+    same_word = np.ones(len(keys), bool)
     for back in range(1, depth + 1):
-        keys = keys | np.where(place[coded] >= back, raw[coded - back], TEXT_END) << 8 * back
-    return word[coded], keys
+        before = raw[depth - back:len(raw) - back]
+        keys |= np.where(same_word, before, TEXT_END).astype(np.int64) << 8 * back
+        same_word &= before != ord(" ")
+    # the first filler after a text is its end, the others only keep it apart from the next one
+    coded, stops = np.ones(len(keys), bool), np.cumsum(sizes + depth - 1)
+    for back in range(1, depth):
+        coded[stops - back] = False
+    return keys[coded], sizes
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed array, its values' first bytes first."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their summed counts."""
+    found, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.zeros(len(found), np.int64)
+    np.add.at(total, inverse, np.concatenate(n))
+    return found, total
+
+
+def climb(level: tuple, place: int, depths: range) -> list[tuple]:
+    """Nodes of one binary decision at ``depths``, each one above the last, over those of ``level``: per depth
+    the nodes, their zeros, ones and weighted log probability, and the parent of each node one deeper."""
+    levels = [(*level, None)]
+    for d in depths:
+        nodes, zeros, ones, weighted, _ = levels[-1]
+        parents, up = np.unique(nodes & ((1 << (8 * (d + 1) - place - 1)) - 1), return_inverse=True)
+        zeros, ones, split = (np.bincount(up, x, len(parents)) for x in (zeros, ones, weighted))
+        levels.append((parents, zeros, ones, np.logaddexp(log_kt(zeros, ones), split) - np.log(2), up))
+    return levels
+
+
+def descend(levels: list[tuple], state: np.ndarray, to_leaves: bool) -> np.ndarray:
+    """Mix the estimates from the highest level down. ``state`` has a column per node: the chance of a one so
+    far, the share left for deeper contexts, and the estimate of the deepest context met in training, which
+    stands in for those that were not."""
+    for i in range(len(levels) - 1, -1 if to_leaves else 0, -1):
+        _, zeros, ones, weighted, up = levels[i]
+        chance, share, last = state
+        seen = zeros + ones > 0
+        last = np.where(seen, (ones + 0.5) / (zeros + ones + 1), last)
+        weight = np.where(seen, np.exp(log_kt(zeros, ones) - np.log(2) - weighted), 0) if i else 1.0
+        state = np.stack([chance + share * weight * last, share * (1 - weight), last])
+        state = state if up is None else state[:, up]
+    return state
+
+
+def subtree_levels(keys: np.ndarray, n: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, list]]:
+    """For each of a byte's decisions: its place, every key's bit and leaf, and the levels of the subtrees."""
+    for place in range(7, -1, -1):
+        bit = keys >> place & 1
+        nodes, leaf = np.unique(keys >> (place + 1), return_inverse=True)
+        zeros, ones = np.bincount(leaf, n * (1 - bit), len(nodes)), np.bincount(leaf, n * bit, len(nodes))
+        yield place, bit, leaf, climb((nodes, zeros, ones, log_kt(zeros, ones)), place, range(depth - 1, CUT - 1, -1))
+
+
+def subtree_roots(keys: np.ndarray, n: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+    """Place, node, zeros, ones and weighted log probability of the subtrees' roots, a column for each."""
+    return np.concatenate([np.stack([np.full(len(levels[-1][0]), place), *levels[-1][:4]])
+                           for place, _, _, levels in subtree_levels(keys, n, depth)], axis=1)
+
+
+def enter_subtrees(roots: np.ndarray) -> np.ndarray:
+    """What ``descend`` brings to each root of a whole tree's subtrees."""
+    out = np.empty((3, roots.shape[1]))
+    for place in range(8):
+        at = np.flatnonzero(roots[0] == place)
+        levels = climb((roots[1, at].astype(np.int64), *roots[2:, at]), place, range(CUT - 1, -1, -1))
+        start = np.repeat([[0.0], [1.0], [0.5]], len(levels[-1][0]), axis=1)
+        out[:, at] = descend(levels, start, to_leaves=False)
+    return out
+
+
+def log10_chances(keys: np.ndarray, n: np.ndarray, entry: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+    """log10 probability of each key's byte after its context."""
+    out, start = np.zeros(len(keys)), 0
+    for _, bit, leaf, levels in subtree_levels(keys, n, depth):
+        end = start + len(levels[-1][0])
+        chance = descend(levels, entry[:, start:end], to_leaves=True)[0][leaf]
+        out += np.log10(np.where(bit, chance, 1 - chance))
+        start = end
+    return out
+
+
+class Distinct:
+    """Distinct keys of a block, ordered by section and value."""
+
+    def __init__(self, keys: np.ndarray, sections: np.ndarray):
+        self.order = np.lexsort((keys, sections))
+        self.keys = keys[self.order]
+        self.sections, starts = np.unique(sections[self.order], return_index=True)
+        self.bounds = [*starts.tolist(), len(keys)]
+
+    def parts(self, language: str | None, n: np.ndarray) -> list[dict]:
+        """Keys and counts for each section."""
+        n = n[self.order].astype("<i8")
+        return [{"language": language, "section": int(s), "keys": pack(np.diff(self.keys[a:b], prepend=0)), "n": pack(n[a:b])}
+                for s, a, b in zip(self.sections, self.bounds, self.bounds[1:])]
+
+    def restore(self, values: list[np.ndarray]) -> np.ndarray:
+        """Values of all sections, in the order in which the keys were given."""
+        out = np.empty(len(self.keys))
+        if len(out):
+            out[self.order] = np.concatenate(values)
+        return out
 
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
-    """Rows of a task in large groups of one language each."""
-    held, n = [], 0
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            held.append(batch)
-            n += batch.num_rows
-        if held and (batch is None or n >= GROUP_WORDS):
-            table = pa.Table.from_batches(held).combine_chunks()
-            for language in pc.unique(table["language"]).to_pylist():
-                yield language, table.filter(pc.equal(table["language"], language))
-            held, n = [], 0
+class Block:
+    """Texts of one language: their words and bytes as numbers of distinct keys."""
 
+    def __init__(self, texts: pa.Array, words: Words):
+        keys, self.sizes = byte_keys(texts)
+        coded = pa.array(keys).dictionary_encode()
+        self.byte_codes, found = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        self.bytes = Distinct(found, ((found >> 8 & 0xFFFF) * 40503 & 0xFFFF) * SECTIONS >> 16)
+        self.words, self.word_codes = words, words.codes
+        hashes = Words(words.distinct, np.array([0, len(words.distinct)])).hashes()
+        self.distinct_words = Distinct(hashes.view(np.int64), (hashes >> np.uint64(32)).astype(np.int64) % SECTIONS)
 
-def context_counts(vocabulary: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(language, depth, key, n): how often each byte followed each context in (word, language, n)."""
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks of one language and bounded size: per block its documents, their words with single
+    spaces between them, and its distinct words and byte contexts with their training counts."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, part in by_language(batches):
-            word, keys = byte_steps(part["word"].cast(pa.binary()).to_pylist(), depth)
-            n = part["n"].to_numpy()[word]
-            for d in range(depth, -1, -1):
-                keys, inverse = np.unique(keys & ((1 << 8 * (d + 1)) - 1), return_inverse=True)
-                n = np.bincount(inverse, weights=n).astype(np.int64)
-                real = (keys >> 8 * d != TEXT_END) | (d == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * real.sum(), pa.string()), pa.array(np.full(real.sum(), d, np.int32)),
-                     pa.array(keys[real]), pa.array(n[real])], ["language", "depth", "key", "n"])
-
-    return vocabulary.mapInArrow(emit, "language string, depth int, key long, n long") \
-        .groupBy("language", "depth", "key").agg(F.sum("n").alias("n"))
-
-
-class ContextTree:
-    """Weighted tree of binary decisions; node keys are a context and the bits read so far."""
-
-    def __init__(self, depths: np.ndarray, keys: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
-        self.depth, self.levels = depth, []
-        level = [self._nodes(keys[depths == d], counts[depths == d]) for d in range(depth + 1)]
-        below = None
-        for d in range(depth, -1, -1):
-            nodes, zeros, ones = level[d]
-            own = log_kt(zeros, ones)
-            other_zeros, other_ones, deeper = zeros.copy(), ones.copy(), np.zeros(len(nodes))
-            if below is not None:
-                parent = np.searchsorted(nodes, below[0] & ((1 << 8 * (d + 1)) - 1))
-                for target, values in ((other_zeros, -below[1]), (other_ones, -below[2]), (deeper, below[3])):
-                    np.add.at(target, parent, values)
-            # bytes under contexts that were not kept form one more child
-            split = deeper + log_kt(other_zeros, other_ones)
-            weighted = np.logaddexp(own, split) - np.log(2) if d < depth else own
-            weight = np.exp(own - np.log(2) - weighted) if d < depth else np.ones(len(nodes))
-            chance = lambda a, b: (b + 0.5) / (a + b + 1.0)
-            self.levels.insert(0, (nodes, weight, chance(zeros, ones), chance(other_zeros, other_ones)))
-            below = (nodes, zeros, ones, weighted)
-
-    @staticmethod
-    def _nodes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Zeros and ones read at every node, from counts of whole bytes."""
-        nodes, bits = [], []
-        for place in range(7, -1, -1):
-            byte = keys & 255
-            nodes.append(keys >> 8 << 8 | 1 << (7 - place) | byte >> (place + 1))
-            bits.append(byte >> place & 1)
-        found, inverse = np.unique(np.concatenate(nodes), return_inverse=True)
-        ones, n = np.concatenate(bits), np.tile(counts, 8).astype(float)
-        total = lambda weights: np.bincount(inverse, weights=weights, minlength=len(found))
-        return found, total(n * (1 - ones)), total(n * ones)
-
-    def log10_chances(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each key's byte after its context."""
-        out = np.zeros(len(keys))
-        for place in range(7, -1, -1):
-            byte = keys & 255
-            node = keys >> 8 << 8 | 1 << (7 - place) | byte >> (place + 1)
-            chance, share, last = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
-            for d, (nodes, weight, own, other) in enumerate(self.levels):
-                key = node & ((1 << 8 * (d + 1)) - 1)
-                at = np.minimum(np.searchsorted(nodes, key), max(0, len(nodes) - 1))
-                here = (share > 0) & (nodes[at] == key) if len(nodes) else np.zeros(len(keys), bool)
-                ended = ~here & (share > 0)
-                chance[ended] += share[ended] * last[ended]
-                share[ended] = 0
-                at = at[here]
-                chance[here] += share[here] * weight[at] * own[at]
-                share[here] *= 1 - weight[at]
-                last[here] = other[at]
-            out += np.log10(np.where(byte >> place & 1, chance, 1 - chance))
-        return out
+        number = TaskContext.get().partitionId() << 32
+        for held in slices(batches, max_bytes=BLOCK_BYTES):
+            for language in pc.unique(held.column("language")).to_pylist():
+                part = held.filter(pc.equal(held.column("language"), language))
+                words = split_words(pc.ascii_lower(part.column("text")))
+                texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(words.starts), words.words), " ").cast(pa.binary())
+                block, learned = Block(texts, words), ~part.column("held_out").to_numpy(zero_copy_only=False)
+                count = lambda codes, sizes, found: np.bincount(codes[np.repeat(learned, sizes)], minlength=len(found.keys))
+                yield pa.RecordBatch.from_pylist([{
+                    "block": number, "language": language, "doc_ids": part.column("doc_id").to_pylist(),
+                    "held_out": (~learned).tolist(), "learned": int(learned.sum()),
+                    "texts": zstandard.compress(b"\n".join(texts.to_pylist())),
+                    "parts": block.bytes.parts(language, count(block.byte_codes, block.sizes, block.bytes))
+                    + block.distinct_words.parts(None, count(block.word_codes, words.counts, block.distinct_words))}], schema)
+                number += 1
+
+    part = pa.struct([("language", pa.string()), ("section", pa.int32()), ("keys", pa.binary()), ("n", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("language", pa.string()), ("doc_ids", pa.list_(pa.int64())),
+                        ("held_out", pa.list_(pa.bool_())), ("learned", pa.int64()), ("texts", pa.binary()), ("parts", pa.list_(part))])
+    return docs.mapInArrow(emit, "block long, language string, doc_ids array<long>, held_out array<boolean>, learned long, "
+                                 "texts binary, parts array<struct<language:string,section:int,keys:binary,n:binary>>")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def merge_sections(parts: DataFrame) -> DataFrame:
+    """One row for each language and section, and for each section of words, whose language is null: all
+    keys with their counts, and the roots of the subtrees."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (language, section), rows in groupby(_rows(batches), lambda r: (r["language"], r["section"])):
+            keys, n, held = [], [], 0
+            for r in rows:
+                keys.append(np.cumsum(unpack(r["keys"], "<i8")))
+                n.append(unpack(r["n"], "<i8"))
+                held += len(n[-1])
+                if held > max(MERGE_KEYS, 2 * len(n[0])):
+                    keys, n = ([x] for x in merged(keys, n))
+                    held = len(n[0])
+            keys, n = merged(keys, n)
+            yield pa.RecordBatch.from_pydict({
+                "language": pa.array([language], pa.string()), "section": pa.array([section], pa.int32()),
+                "keys": [pack(np.diff(keys, prepend=0))], "n": [pack(n)], "total": [int(n.sum())], "met": [int((n > 0).sum())],
+                "roots": pa.array([None if language is None else subtree_roots(keys, n).tobytes()], pa.binary())})
 
-    def log10_words(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with the break after it."""
-        word, keys = byte_steps(words, self.depth)
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        return np.bincount(word, weights=self.log10_chances(distinct)[inverse], minlength=len(words))
-
-    def log10_end(self) -> float:
-        """log10 probability that the text ends instead of another word."""
-        history = sum((WORD_BREAK if back == 1 else TEXT_END) << 8 * back for back in range(1, self.depth + 1))
-        return float(self.log10_chances(np.array([history | TEXT_END]))[0])
-
-
-class LanguageModel:
-    """Chance of a language, of its words and of the end of its texts."""
-
-    def __init__(self, tree: ContextTree, tokens: int, texts: int, rare: int, chance: float):
-        self.tree, self.tokens = tree, max(1, tokens + texts)
-        # as many tokens are new words as were met only once in training
-        self.new = (rare + 1) / (tokens + texts + 2)
-        self.log10_text = float(np.log10(chance) + self._mixed(np.array([texts]), np.array([tree.log10_end()]))[0])
-
-    def _mixed(self, n: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        known = np.log10(np.maximum((1 - self.new) * n / self.tokens, 1e-300))
-        return np.logaddexp(known * np.log(10), (np.log10(self.new) + spelled) * np.log(10)) / np.log(10)
-
-    def log10_words(self, words: list[bytes], n: np.ndarray) -> np.ndarray:
-        """log10 probability of words met ``n`` times in training."""
-        return self._mixed(n, self.tree.log10_words(words))
-
-
-def fit_models(vocabulary: DataFrame, texts: dict[str, int], depth: int = DEPTH,
-               min_share: float = MIN_SHARE) -> dict[str, LanguageModel]:
-    """One model for each language of (word, language, n); ``texts`` counts the training texts. The kept
-    contexts, at most 1 / ``min_share`` for each depth over all languages, are put together on the
-    driver."""
-    spark, path = vocabulary.sparkSession, scratch_path(vocabulary.sparkSession, "contexts")
-    context_counts(vocabulary.where("n > 0"), depth).write.parquet(path)
-    counts = spark.read.parquet(path)
-    coded = counts.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= min_share * coded).toPandas()
-    sizes = {r["language"]: r for r in vocabulary.groupBy("language").agg(
-        F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("rare")).collect()}
-    ends = np.array([TEXT_END, WORD_BREAK << 8 | TEXT_END])[:depth + 1]
-    models = {}
-    for language, n_texts in texts.items():
-        own = kept[kept["language"] == language]
-        join = lambda column, more: np.concatenate([own[column].to_numpy(np.int64), more])
-        tree = ContextTree(join("depth", np.arange(len(ends))), join("key", ends),
-                           join("n", np.full(len(ends), n_texts)), depth)
-        size = sizes.get(language)
-        models[language] = LanguageModel(tree, size["n"] if size else 0, n_texts, size["rare"] if size else 0,
-                                         (n_texts + 1) / (sum(texts.values()) + len(texts)))
-    return models
-
-
-def word_blocks(docs: DataFrame) -> DataFrame:
-    """Texts in blocks of bounded size: per block its documents, its distinct pairs of lower-cased word
-    and language with their training counts, and every text as numbers of those pairs."""
-
-    def row(values) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+    return parts.repartition("language", "section").sortWithinPartitions("language", "section") \
+        .mapInArrow(emit, "language string, section int, keys binary, n binary, total long, met long, roots binary")
+
+
+def _enter(sections: pa.Table) -> pa.Table:
+    """``enter_subtrees`` for all sections of one language."""
+    roots = [np.frombuffer(r).reshape(5, -1) for r in sections["roots"].to_pylist()]
+    entry = np.split(enter_subtrees(np.concatenate(roots, axis=1)), np.cumsum([r.shape[1] for r in roots])[:-1], axis=1)
+    return pa.table([sections["language"], sections["section"], pa.array([e.tobytes() for e in entry], pa.binary())],
+                    ["language", "section", "entry"])
+
+
+def answer_parts(parts: DataFrame, sections: DataFrame) -> DataFrame:
+    """(of_block, language, section, found): for the keys of each part, how often a word was met in training,
+    or the log10 probability of a byte after its context."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, part in enumerate(slices(batches, max_bytes=BLOCK_BYTES)):
-            words, language = split_words(pc.ascii_lower(part.column("text").fill_null(""))), part.column("language")
-            learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
-            text, coded = words.text_of_word(), language.dictionary_encode()
-            width = max(1, len(words.distinct))
-            pairs, codes, uses = np.unique(coded.indices.to_numpy()[text] * width + words.codes,
-                                           return_inverse=True, return_counts=True)
-            # frequent pairs get small numbers, which compress well
-            order = np.argsort(-uses, kind="stable")
-            pairs, codes = pairs[order], np.argsort(order).astype("<u4")[codes]
+        for r in _rows(batches):
+            own = np.cumsum(unpack(r["keys"], "<i8"))
+            if r["block"] < 0:  # the section itself comes before the parts that ask it
+                keys, values = own, unpack(r["n"], "<i8")
+                if r["language"] is not None:
+                    values = log10_chances(keys, values, np.frombuffer(r["entry"]).reshape(3, -1)).astype("<f4")
+                continue
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([task << 32 | number]), "doc_ids": row(part.column("doc_id")), "held_out": row(~learned),
-                "doc_languages": row(language), "sizes": row(words.counts), "word": row(words.distinct.take(pa.array(pairs % width))),
-                "language": row(coded.dictionary.take(pa.array(pairs // width))),
-                "n": row(np.bincount(codes[learned[text]], minlength=len(pairs))),
-                "codes": pa.array([zstandard.compress(codes.tobytes())])})
+                "of_block": [r["block"]], "language": pa.array([r["language"]], pa.string()),
+                "section": pa.array([r["section"]], pa.int32()), "found": [pack(values[np.searchsorted(keys, own)])]})
 
-    return docs.mapInArrow(emit, "block long, doc_ids array<long>, held_out array<boolean>, doc_languages array<string>, "
-                                 "sizes array<long>, word array<string>, language array<string>, n array<long>, codes binary")
+    entry = sections.where("language IS NOT NULL").select("language", "section", "roots").groupBy("language") \
+        .applyInArrow(_enter, "language string, section int, entry binary")
+    asked = sections.join(entry, ["language", "section"], "left") \
+        .select(F.lit(-1).cast("long").alias("block"), "language", "section", "keys", "n", "entry")
+    none = F.lit(None).cast("binary")
+    return asked.union(parts.select("block", "language", "section", "keys", none, none)) \
+        .repartition("language", "section").sortWithinPartitions("language", "section", "block") \
+        .mapInArrow(emit, "of_block long, language string, section int, found binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> DataFrame:
@@ -239,8 +281,9 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
     and one end. Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability by token counts plus one), score (log10 probability of the text and
     its language by the context tree) and bits_per_byte, the tree's code length, one row per input row.
-    Null and empty texts are the end alone. A null language is one of its own. Where the condition is
-    null the text is learned from. Repeated rows count each time."""
+    The tree codes the words in their order, with one space between them. Words are counted by 64-bit
+    hashes. Null and empty texts are the end alone. A null language is one of its own. Where the
+    condition is null the text is learned from. Repeated rows count each time."""
     spark = docs.sparkSession
 
     def stored(name: str, df: DataFrame) -> DataFrame:
@@ -248,51 +291,37 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    blocks = stored("word-blocks", word_blocks(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+    blocks = stored("text-blocks", text_blocks(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"))))
-    in_blocks = blocks.select("block", F.posexplode(F.arrays_zip("word", "language", "n")).alias("code", "pair")) \
-        .select("block", "code", "pair.word", "pair.language", "pair.n")
-    vocabulary = stored("vocabulary", in_blocks.groupBy("word", "language").agg(F.sum("n").alias("n"))
-                        .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("language", "n")).alias("own"))
-                        .select("word", "total", F.posexplode("own").alias("place", "pair"))
-                        .select("word", "total", "place", "pair.language", "pair.n"))
-    totals = vocabulary.agg(F.sum("n").alias("n"),
-                            F.count_if((F.col("place") == 0) & (F.col("total") > 0)).alias("distinct")).first()
-    texts = {r["language"]: r["n"] for r in blocks.select(F.explode(F.arrays_zip("doc_languages", "held_out")).alias("d"))
-             .groupBy(F.col("d.doc_languages").alias("language")).agg(F.count_if(~F.col("d.held_out")).alias("n")).collect()}
+    parts = blocks.select("block", F.inline("parts"))
+    sections = stored("sections", merge_sections(parts.select("language", "section", "keys", "n")))
+    words = sections.where("language IS NULL").agg(F.sum("total").alias("n"), F.sum("met").alias("distinct")).first()
+    texts = {r["language"]: r["n"] for r in blocks.groupBy("language").agg(F.sum("learned").alias("n")).collect()}
     n_texts = sum(texts.values())
-    train_tokens, distinct = (totals["n"] or 0) + n_texts, totals["distinct"] + (n_texts > 0)
-    fitted = fit_models(vocabulary, texts)
-    text_scores = {name: m.log10_text for name, m in fitted.items()}
-    models = spark.sparkContext.broadcast(fitted)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, part in by_language(batches):
-            scores = models.value[name].log10_words(part["word"].cast(pa.binary()).to_pylist(), part["n"].to_numpy())
-            yield from part.select(["word", "language", "total"]).append_column("score", pa.array(scores)).to_batches()
+    train_tokens, distinct = (words["n"] or 0) + n_texts, (words["distinct"] or 0) + (n_texts > 0)
+    log10_language = {name: float(np.log10((n + 1) / (n_texts + len(texts)))) for name, n in texts.items()}
 
-    def score_block(block: pa.Table, words: pa.Table) -> pa.Table:
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: block[name][0] for name in block.column_names}
-        order = np.argsort(words["code"].to_numpy())
-        n, score, length = (words[c].to_numpy()[order] for c in ("total", "score", "length"))
-        sizes = row["sizes"].values.to_numpy()
-        codes, text = np.frombuffer(zstandard.decompress(row["codes"].as_py()), "<u4"), np.repeat(np.arange(len(sizes)), sizes)
-        total = lambda values: np.bincount(text, weights=values[codes], minlength=len(sizes))
+        lines = pa.array(zstandard.decompress(row["texts"].as_py()).split(b"\n"), pa.binary())
+        own = Block(lines, split_words(lines.cast(pa.string())))
+        found = sorted((r["language"] is None, r["section"], r["found"]) for r in answers.to_pylist())
+        chances = own.bytes.restore([unpack(f, "<f4") for is_word, _, f in found if not is_word])
+        n = own.distinct_words.restore([unpack(f, "<i8") for is_word, _, f in found if is_word])
+        score = np.add.reduceat(chances[own.byte_codes], np.cumsum(own.sizes) - own.sizes) + log10_language[row["language"].as_py()]
+        text = own.words.text_of_word()
+        total = lambda values: np.bincount(text, weights=values[own.word_codes], minlength=len(lines))
         base = lambda count: np.log10((count + 1) / (train_tokens + distinct + 1))
-        tree_score = total(score) + np.array([text_scores[name] for name in row["doc_languages"].as_py()])
         return pa.table({
-            "doc_id": row["doc_ids"].values, "held_out": row["held_out"].values, "n_tokens": pa.array(sizes + 1),
+            "doc_id": row["doc_ids"].values, "held_out": row["held_out"].values, "n_tokens": pa.array(own.words.counts + 1),
             "n_known": pa.array((total(n > 0) + (n_texts > 0)).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(sizes), train_tokens)),
-            "base_score": pa.array(total(base(n)) + base(n_texts)), "score": pa.array(tree_score),
-            "bits_per_byte": pa.array(-tree_score * np.log2(10) / (total(length + 1) + 1))})
-
-    scored = in_blocks.select("block", "code", "word", "language") \
-        .join(vocabulary.mapInArrow(score_words, "word string, language string, total long, score double"), ["word", "language"]) \
-        .select(F.col("block").alias("of_block"), "code", "total", "score", F.octet_length("word").cast("long").alias("length"))
-    return blocks.select("block", "doc_ids", "held_out", "doc_languages", "sizes", "codes").groupBy("block") \
-        .cogroup(scored.groupBy("of_block")).applyInArrow(
+            "train_tokens": pa.array(np.full(len(lines), train_tokens)),
+            "base_score": pa.array(total(base(n)) + base(n_texts)), "score": pa.array(score),
+            "bits_per_byte": pa.array(-score * np.log2(10) / own.sizes)})
+
+    return blocks.select("block", "language", "doc_ids", "held_out", "texts").groupBy("block") \
+        .cogroup(answer_parts(parts, sections).groupBy("of_block")).applyInArrow(
             score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                          "base_score double, score double, bits_per_byte double")

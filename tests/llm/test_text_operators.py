@@ -203,16 +203,63 @@ def test_text_scores(docs, texts, no_docs):
     assert context_tree.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def tree_chances(keys, n):
+    return context_tree.log10_chances(keys, n, context_tree.enter_subtrees(context_tree.subtree_roots(keys, n)))
+
+
 def test_tree_gives_a_distribution():
-    text, depth = [b"tane", b"tari", b"mone"], 2
-    _, keys = context_tree.byte_steps(text, depth)
-    rows = [(d, k & ((1 << 8 * (d + 1)) - 1)) for k in keys.tolist() for d in range(depth + 1)]
-    counts = Counter(r for r in rows if r[0] == 0 or r[1] >> 8 * r[0] != context_tree.TEXT_END)
-    depths, kept = np.array(list(counts)).T
-    tree = context_tree.ContextTree(depths, kept, np.array(list(counts.values())), depth)
-    history = int(keys[3]) >> 8 << 8
-    chances = 10 ** tree.log10_chances(np.arange(256) | history)
-    assert chances.sum() == pytest.approx(1) and chances.argmax() == keys[3] & 255
+    import pyarrow as pa
+    keys, sizes = context_tree.byte_keys(pa.array([b"tane tari", b"", b"mone tari"]))
+    assert sizes.tolist() == [10, 1, 10] and len(keys) == 21
+    for history in (int(keys[7]) >> 8 << 8, int.from_bytes(b"xxxri") << 8):
+        found, n = np.unique(np.concatenate([keys, np.arange(256) | history]), return_counts=True)
+        n -= np.isin(found, np.arange(256) | history)
+        chances = 10 ** tree_chances(found, n)[found >> 8 == history >> 8]
+        assert chances.sum() == pytest.approx(1)
+    assert chances.argmax() == context_tree.TEXT_END
+
+
+def test_tree_weights_all_depths():
+    import pyarrow as pa
+    raw, _ = context_tree.byte_keys(pa.array([prose(i, 40).encode() for i in range(5)]))
+    keys, n = np.unique(raw, return_counts=True)
+    bits = Counter()
+    for key, times in zip(keys.tolist(), n.tolist()):
+        for place in range(8):
+            bits[key >> place + 1, place, key >> place & 1] += times
+    nodes = {}
+    for (node, place, bit), times in bits.items():
+        for d in range(context_tree.DEPTH + 1):
+            nodes.setdefault((d, place, node & (1 << 8 * (d + 1) - place - 1) - 1), [0, 0])[bit] += times
+    kt = lambda a, b: math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
+    weighted, split = {}, Counter()
+    for (d, place, node), (a, b) in sorted(nodes.items(), reverse=True):
+        own = kt(a, b)
+        weighted[d, place, node] = own if d == context_tree.DEPTH else np.logaddexp(own, split[d, place, node]) - math.log(2)
+        split[d - 1, place, node & (1 << max(0, 8 * d - place - 1)) - 1] += weighted[d, place, node]
+    got = tree_chances(keys, n)
+    for key, chance in list(zip(keys.tolist(), got))[::97]:
+        want = 0
+        for place in range(8):
+            one, share = 0, 1
+            for d in range(context_tree.DEPTH + 1):
+                at = d, place, key >> place + 1 & (1 << 8 * (d + 1) - place - 1) - 1
+                a, b = nodes[at]
+                weight = 1 if d == context_tree.DEPTH else math.exp(kt(a, b) - math.log(2) - weighted[at])
+                one, share = one + share * weight * (b + .5) / (a + b + 1), share * (1 - weight)
+            want += math.log10(one if key >> place & 1 else 1 - one)
+        assert chance == pytest.approx(want)
+
+
+def test_rare_language_keeps_its_contexts(spark):
+    common = [(i, " ".join([prose(i, 3000)] * 10), "common") for i in range(40)]
+    own = "zuvo kepi wadu"
+    rare = [(100, own, "rare"), (101, own, "rare"), (102, own, "rare"), (103, "wuda kipe zovu", "rare")]
+    scores = lambda rows: by_id(context_tree.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") >= 102))
+    got, alone = scores(common + rare), scores(rare)
+    assert got[102]["score"] > got[103]["score"] + 1
+    # other languages change only the chance of the language, which both texts share
+    assert got[102]["score"] - got[103]["score"] == pytest.approx(alone[102]["score"] - alone[103]["score"], abs=1e-4)
 
 
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
