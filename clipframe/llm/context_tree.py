@@ -1,8 +1,8 @@
 """Score texts with context-tree weighting over their bytes.
 
 Every byte is eight binary decisions. For each of them the tree of a language holds
-Krichevsky-Trofimov estimates under the last 0, 1, ... bytes of the word, and weights all these
-depths by how well they code the training texts.
+Krichevsky-Trofimov estimates under the last 0, 1, ... bytes of the text, whichever words they
+belong to, and weights all these depths by how well they code the training texts.
 
 Every context of the training texts is kept. The contexts that share their last two bytes form a
 subtree, and subtrees are dealt over sections, so that no task holds a whole tree. Blocks of texts
@@ -46,17 +46,13 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def byte_keys(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """Key of every coded byte, the end of each text included, and the number of keys of each text. A key
-    holds the byte and, in higher bytes, the ``depth`` bytes before it, the last one lowest; no
-    byte before the word's own break counts."""
+    holds the byte and, in higher bytes, the ``depth`` bytes before it, the last one lowest."""
     filler = bytes([TEXT_END]) * depth
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     raw = np.frombuffer(filler.join([b"", *texts.to_pylist(), b""]), np.uint8)
     keys = raw[depth:].astype(np.int64)
-    same_word = np.ones(len(keys), bool)
     for back in range(1, depth + 1):
-        before = raw[depth - back:len(raw) - back]
-        keys |= np.where(same_word, before, TEXT_END).astype(np.int64) << 8 * back
-        same_word &= before != ord(" ")
+        keys |= raw[depth - back:len(raw) - back].astype(np.int64) << 8 * back
     # the first filler after a text is its end, the others only keep it apart from the next one
     coded, stops = np.ones(len(keys), bool), np.cumsum(sizes + depth - 1)
     for back in range(1, depth):

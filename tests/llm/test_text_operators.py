@@ -251,13 +251,13 @@ def test_tree_weights_all_depths():
         assert chance == pytest.approx(want)
 
 
-def test_rare_language_keeps_its_contexts(spark):
+def test_rare_language_keeps_its_contexts_and_word_order_counts(spark):
     common = [(i, " ".join([prose(i, 3000)] * 10), "common") for i in range(40)]
     own = "zuvo kepi wadu"
-    rare = [(100, own, "rare"), (101, own, "rare"), (102, own, "rare"), (103, "wuda kipe zovu", "rare")]
+    rare = [(100, own, "rare"), (101, own, "rare"), (102, own, "rare"), (103, "wadu kepi zuvo", "rare")]
     scores = lambda rows: by_id(context_tree.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") >= 102))
     got, alone = scores(common + rare), scores(rare)
-    assert got[102]["score"] > got[103]["score"] + 1
+    assert got[102]["base_score"] == pytest.approx(got[103]["base_score"]) and got[102]["score"] > got[103]["score"] + 1
     # other languages change only the chance of the language, which both texts share
     assert got[102]["score"] - got[103]["score"] == pytest.approx(alone[102]["score"] - alone[103]["score"], abs=1e-4)
 
