@@ -86,15 +86,16 @@ _SCORE_TYPE = StructType([StructField("logit", DoubleType()), StructField("proba
 
 
 def score_dense(df: DataFrame, weights: DenseWeights, features: str = "features") -> DataFrame:
-    """Add ``logit`` and native ``probability`` from the two-layer weights."""
+    """Add ``logit`` and native ``probability`` from the two-layer weights, null for rows without
+    features."""
     w = weights
 
     @pandas_udf(_SCORE_TYPE)
     def _score(feats: pd.Series) -> pd.DataFrame:
-        if len(feats) == 0:
-            return pd.DataFrame({"logit": [], "probability": []})
-        x = np.stack(feats.to_numpy()).astype(np.float64)
-        z = w.logits(x)
+        given = feats.notna().to_numpy()
+        z = np.full(len(feats), np.nan)
+        if given.any():
+            z[given] = w.logits(np.stack(feats[given].to_numpy()).astype(np.float64))
         return pd.DataFrame({"logit": z, "probability": 1.0 / (1.0 + np.exp(-z))})
 
     return (df.withColumn("__s", _score(F.col(features)))
@@ -103,10 +104,10 @@ def score_dense(df: DataFrame, weights: DenseWeights, features: str = "features"
 
 
 def with_prediction(df: DataFrame, probability: str = "probability") -> DataFrame:
-    """Class name and confidence (probability of the predicted class)."""
+    """Class name and confidence (probability of the predicted class), null without a probability."""
     p = F.col(probability)
     return (df.withColumn("predicted_label",
-                          F.when(predicted_class(p) == 1, "native").otherwise("non-native"))
+                          F.when(predicted_class(p) == 1, "native").when(p.isNotNull(), "non-native"))
             .withColumn("confidence", F.greatest(p, F.lit(1.0) - p)))
 
 

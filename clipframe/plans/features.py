@@ -172,22 +172,23 @@ def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def request_features(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
-    """Triage requests and attach the fused features of the ready ones."""
-    from clipframe.streaming.jobs import fused_requests, link_readiness, triage_with
+    """Triage requests and attach the fused features of the ready ones; the others have none."""
+    from clipframe.streaming.jobs import link_readiness, triage_with, with_request_features
     readiness = link_readiness(read_table(spark, tables_dir, "media"),
                                read_table(spark, tables_dir, "encoder_frames"))
     triaged = triage_with(requests, read_table(spark, tables_dir, "language_vectors"), readiness)
-    return fused_requests(triaged)
+    return with_request_features(triaged)
 
 
 def predict_clips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and confidence for requested unlabelled clips, from the exported scorer and the
-    same feature steps as training; requests that cannot be scored carry their status."""
+    same feature steps as training, one row per request. Requests that cannot be scored carry
+    their status and null scores."""
     requests = read_table(spark, tables_dir, "clip_requests")
     weights = mdl.DenseWeights.from_table(read_table(spark, tables_dir, "dense_weights"))
     scored = mdl.with_prediction(mdl.score_dense(request_features(spark, tables_dir, requests), weights))
-    return scored.select("request_id", "audio_url", "language", "probability", "predicted_label",
-                         "confidence")
+    return scored.select("request_id", "audio_url", "language", "status", "probability",
+                         "predicted_label", "confidence")
 
 
 def prepare_and_train(spark: SparkSession, tables_dir: str, rounds: int = 5,

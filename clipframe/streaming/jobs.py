@@ -199,12 +199,17 @@ def stream_request_triage(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/triage").select("request_id", "audio_url", "status")
 
 
-def fused_requests(triaged: DataFrame, cepstral_width: int = mdl.CEPSTRAL_WIDTH) -> DataFrame:
-    """Ready requests with their feature vector: embedding, zero cepstral block, language vector."""
-    ready = triaged.filter(F.col("status") == "ready")
+def with_request_features(triaged: DataFrame, cepstral_width: int = mdl.CEPSTRAL_WIDTH) -> DataFrame:
+    """Requests with their feature vector: embedding, zero cepstral block, language vector. It is
+    null for those that are not ready."""
     features = F.concat(F.col("embedding").cast("array<double>"),
                         F.array_repeat(F.lit(0.0), cepstral_width), F.col("vector").cast("array<double>"))
-    return ready.withColumn("features", features)
+    return triaged.withColumn("features", F.when(F.col("status") == "ready", features))
+
+
+def fused_requests(triaged: DataFrame) -> DataFrame:
+    """Ready requests with their feature vector."""
+    return with_request_features(triaged.filter(F.col("status") == "ready"))
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,6 +39,17 @@ def test_prediction_shares_the_training_feature_steps(spark):
     assert all(abs(r["confidence"] - max(r["probability"], 1 - r["probability"])) < 1e-12 for r in rows)
 
 
+def test_requests_that_cannot_be_scored_keep_their_status(spark):
+    d = os.path.join(tables_root(), "sf0.01")
+    preds = features.predict_clips(spark, d).collect()
+    requests = spark.read.parquet(f"{d}/clip_requests.parquet")
+    assert sorted(r["request_id"] for r in preds) == sorted(r["request_id"] for r in requests.collect())
+    assert {"ready", "unknown_language"} <= {r["status"] for r in preds}
+    for r in preds:
+        scores = [r["probability"], r["predicted_label"], r["confidence"]]
+        assert [s is not None for s in scores] == [r["status"] == "ready"] * 3
+
+
 def test_reloaded_model_scores_equal_the_original(spark):
     out = features.save_load_model(spark, os.path.join(tables_root(), "sf0.01"))
     assert out.count() > 0 and out.filter(~F.col("equal")).count() == 0
