@@ -105,14 +105,16 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    pieces = stored("pieces", document_pieces(docs, capacity, vocabulary or default_vocabulary()))
+    # the stored row number deals out pieces evenly, also those whose doc_id is missing or repeated
+    pieces = stored("pieces", document_pieces(docs, capacity, vocabulary or default_vocabulary())
+                    .withColumn("row", F.monotonically_increasing_id()))
     member = F.struct(*FIELDS[:5], F.lit(0).cast("long").alias("offset"))
-    items = pieces.select(F.col("length").alias("fill"), F.array(member).alias("members"), "doc_id", "piece")
+    items = pieces.select(F.col("length").alias("fill"), F.array(member).alias("members"), "row")
     done = [items.where(F.col("fill") == capacity).select("members")]
     open_items = items.where(F.col("fill") < capacity)
     n = open_items.count()
     shares = -(-n // TASK_ITEMS)
-    open_items = open_items.select(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, shares))).alias("share"),
+    open_items = open_items.select(F.pmod(F.xxhash64("row"), F.lit(max(1, shares))).alias("share"),
                                    "fill", "members")
     while n:
         packed = stored("sequences", open_items.groupBy("share").applyInArrow(

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from clipframe.llm import bpe, context_tree, packing, quality_rules, simhash, substring_dedup, toxicity, \
     training_order, words
 from clipframe.llm.components import connected_components
+from clipframe.session import scratch_path
 from tests.conftest import local_scratch
 from tests.llm.conftest import DOCS, prose
 
@@ -172,6 +173,21 @@ def test_packing_places_every_token_once(docs, texts, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_packing_spreads_rows_without_own_id(spark, monkeypatch):
+    paths = []
+
+    def recorded(session, name):
+        paths.append(scratch_path(session, name))
+        return paths[-1]
+
+    monkeypatch.setattr(packing, "scratch_path", recorded)
+    monkeypatch.setattr(packing, "TASK_ITEMS", 50)
+    rows = spark.createDataFrame([(None if i % 2 else 7, prose(i, 20), "") for i in range(400)], DOCS)
+    assert packing.pack_documents(rows).count() == 400
+    shares = spark.read.parquet(paths[1]).groupBy("share").agg(F.sum(F.size("members")).alias("n")).collect()
+    assert max(r["n"] for r in shares) < 100
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000])
 def test_slots_are_a_permutation(size):
     slots = training_order.feistel_slots(np.arange(size), size, 5)
