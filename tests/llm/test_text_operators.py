@@ -50,6 +50,13 @@ def test_repeated_passages_match_brute_force(docs, texts, min_words):
     assert got[6]["text"] is None
 
 
+def test_exact_copies_have_anchors(docs, monkeypatch):
+    found, hashes = [], substring_dedup.anchor_hashes
+    monkeypatch.setattr(substring_dedup, "anchor_hashes", lambda *given: found.append(hashes(*given)) or found[-1])
+    substring_dedup.remove_repeated_passages(docs)
+    assert {2, 4, 10, 11} <= {r["doc_id"] for r in found[0].select("doc_id").distinct().collect()}
+
+
 def test_cover_has_every_difference():
     for period, members in substring_dedup.DIFFERENCE_COVERS.items():
         assert {(a - b) % period for a in members for b in members} == set(range(period))
