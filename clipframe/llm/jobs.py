@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from clipframe.llm import bpe, context_tree, packing, quality_rules, simhash, substring_dedup, toxicity, \
+from clipframe.llm import bpe, context_tree, packing, periodic_runs, quality_rules, simhash, substring_dedup, toxicity, \
     training_order, url_filter, vector_search
 from clipframe.sources.tables import read_table
 
@@ -84,3 +84,17 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's URL is allowed, and by which rule."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of every document (earliest, then shortest period on ties), with digests of
+    all its runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"),
+                                                                 (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("-(1000 * longest.length div longest.period)").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
