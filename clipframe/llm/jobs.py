@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from clipframe.llm import bpe, context_tree, packing, periodic_runs, quality_rules, simhash, substring_dedup, toxicity, \
-    training_order, url_filter, vector_search
+from clipframe.llm import bpe, context_tree, near_duplicates as shingle_groups, packing, periodic_runs, quality_rules, simhash, \
+    source_audit, substring_dedup, toxicity, training_order, url_filter, vector_search
 from clipframe.sources.tables import read_table
 
 URL_RULES = (
@@ -98,3 +98,14 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
         F.expr("-(1000 * longest.length div longest.period)").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words are from those of the other sources of its language, and its most
+    telling words."""
+    return source_audit.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document whose runs of four words are at least 80% the same, and whether it stays."""
+    return shingle_groups.near_duplicate_sets(read_table(spark, tables_dir, "documents"), words_per_shingle=4)
