@@ -151,6 +151,12 @@ def evaluate_and_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "evaluation")
     scored = read_table(spark, tables_dir, "scored_clips")
     v = m.usable_rows(scored, observation=observation or Observation("evaluate_and_report"))
+    return write_reports(spark, v, out)
+
+
+def write_reports(spark: SparkSession, v: DataFrame, out: str) -> DataFrame:
+    """Write prediction CSVs and every report table of usable scored rows under ``out``; returns the
+    summary, one row per run."""
     save(v.write, f"{out}/usable_rows")
     v = spark.read.parquet(f"{out}/usable_rows")
 

@@ -13,7 +13,6 @@ from clipframe.operators import audio as audio_ops
 from clipframe.operators import frames as fr
 from clipframe.operators import metrics as m
 from clipframe.operators import model as mdl
-from clipframe.operators.model import save_ml_model
 from clipframe.operators.clips import current_rows, labelled_clips
 from clipframe.operators.clips import keep_available as attach_paths
 from clipframe.operators.splits import fair_split
@@ -191,27 +190,6 @@ def predict_clips(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "predicted_label", "confidence")
 
 
-def prepare_and_train(spark: SparkSession, tables_dir: str, rounds: int = 5,
-                      out_dir: str | None = None) -> DataFrame:
-    """The whole run: clean labels, split per language over fetched clips, build features,
-    train round by round, pick the best round, save it, score the held-out clips and report.
-    Returns the run's evaluation summary (one row)."""
-    out = out_dir or scratch_path(spark, "run")
-    _, holdout, models, history = _train(spark, tables_dir, out, rounds)
-    save(history.write, f"{out}/history")
-    best = m.best_round(history.withColumn("run_id", F.lit(1))).first()["round"]
-    save_ml_model(models[best - 1], f"{out}/model")
-    scored = mdl.native_probability(models[best - 1], holdout).select(
-        F.lit(1).cast("bigint").alias("run_id"), "audio_url", "label",
-        F.col("probability").alias("confidence_score"))
-    scored = write_and_read(spark, scored, f"{out}/scored")
-    counts = m.confusion_counts(scored, ["run_id"])
-    heads = m.binary_metrics(scored, ["run_id"]).drop("n")
-    auc = m.roc_auc(scored, ["run_id"]).select("run_id", "auc")
-    return (counts.join(heads, "run_id").join(auc, "run_id", "left")
-            .withColumn("best_round", F.lit(best)))
-
-
 # --- SQL statements of the same results -------------------------------------------------
 
 # Latest encoder row per link, exploded to one row per frame value (t and j from 1).

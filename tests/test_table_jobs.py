@@ -173,12 +173,6 @@ def test_built_features_cover_available_clips_with_frames(spark, wave_clips):
         assert r["split"] == split[r["audio_url"]]["split"] and r["label"] == split[r["audio_url"]]["label"]
 
 
-def test_whole_run_reports_its_held_out_scores(spark):
-    summary = features.prepare_and_train(spark, _dir()).first()
-    assert summary["n"] == summary["tn"] + summary["fp"] + summary["fn"] + summary["tp"] > 0
-    assert summary["accuracy"] >= 0.9 and 1 <= summary["best_round"] <= 5
-
-
 def test_built_cepstra_equal_the_frame_average_of_the_cepstra_job(spark):
     per_frame = {r["path"]: np.asarray(r["frames"], dtype=np.float64).mean(axis=0)
                  for r in audio.mfcc(spark, _dir()).collect()}
