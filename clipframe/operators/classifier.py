@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -115,3 +117,21 @@ def native_probabilities(clips: DataFrame, model: Classifier) -> DataFrame:
     of a native speaker. Those without sound features or of a language not trained on are left out."""
     scored = model.pipeline.transform(_with_sound(clips))
     return scored.select(*clips.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def score_left_out_folds(clips: DataFrame) -> DataFrame:
+    """``clips`` with the ``probability`` of a native speaker by a model of the embedding that has seen no
+    clip of the same ``fold``; null where no other fold has clips."""
+    rows = clips.withColumn("sound", array_to_vector(F.col("embedding").cast("array<double>")))
+    scored = []
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    for fold in folds:
+        own = rows.where(F.col("fold") == fold)
+        if len(folds) == 1:
+            scored.append(own.select(*clips.columns, F.lit(None).cast("double").alias("probability")))
+            continue
+        model = LogisticRegression(featuresCol="sound", regParam=0.001).fit(rows.where(F.col("fold") != fold))
+        # a model that met one class only has a single probability
+        of_native = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        scored.append(model.transform(own).select(*clips.columns, of_native.alias("probability")))
+    return reduce(DataFrame.union, scored) if scored else clips.withColumn("probability", F.lit(None).cast("double"))

@@ -37,6 +37,12 @@ def clean_labels(df: DataFrame, src: str = "nativity_status", out: str = "label"
     return d.filter(F.col(out).isNotNull())
 
 
+def manifest_order(manifest: DataFrame) -> list[Column]:
+    """Values by which the smallest delivery of a clip is its current one."""
+    return ([newest_first(manifest, "received_at")] + _nulls_last("nativity_status") + _nulls_last("language")
+            + (_nulls_last(LEAKING_ID) if LEAKING_ID in manifest.columns else []))
+
+
 def current_rows(manifest: DataFrame, key: str = "audio_url") -> DataFrame:
     """One row per clip link: the latest delivery wins; among rows tied on time the
     smallest status, then language (nulls last), then id decides.
@@ -44,10 +50,8 @@ def current_rows(manifest: DataFrame, key: str = "audio_url") -> DataFrame:
     An aggregation with map-side partial minimums, so a link delivered many times
     (or a hot link) never gathers its rows in one task.
     """
-    has_id = LEAKING_ID in manifest.columns
-    order = ([newest_first(manifest, "received_at")] + _nulls_last("nativity_status") + _nulls_last("language")
-             + (_nulls_last(LEAKING_ID) if has_id else []))
-    payload = ["nativity_status", "language", "received_at"] + ([LEAKING_ID] if has_id else [])
+    order = manifest_order(manifest)
+    payload = ["nativity_status", "language", "received_at"] + [c for c in (LEAKING_ID,) if c in manifest.columns]
     fields = [c.alias(f"__o{i}") for i, c in enumerate(order)] + [F.col(c) for c in payload]
     out = manifest.groupBy(key).agg(F.min(F.struct(*fields)).alias("__best"))
     return out.select(F.col(key), *[F.col(f"__best.{c}").alias(c) for c in payload])

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipframe.functions.labels import normalize_label
 from clipframe.operators import classifier as clf
-from clipframe.operators.clips import labelled_clips
+from clipframe.operators.clips import keep_available, labelled_clips
+from clipframe.operators.frames import pooled_embeddings
+from clipframe.operators.metrics import accuracy_by_group
 from clipframe.operators.model import with_prediction
 from clipframe.operators.splits import fair_split
+from clipframe.operators.vocabulary import fit_vocabulary
 from clipframe.plans.evaluation import write_reports
-from clipframe.session import scratch_path
+from clipframe.session import save, scratch_path
 from clipframe.sources.manifest import write_and_read
 from clipframe.sources.tables import read_table
 
@@ -70,3 +74,22 @@ def classify_with_trained_model(spark: SparkSession, tables_dir: str, rounds: in
     train_and_report(spark, tables_dir, out, rounds)
     return classify_requests(read_table(spark, tables_dir, "clip_requests"), spark.read.parquet(f"{out}/features"),
                              clf.load_classifier(spark, f"{out}/model"))
+
+
+def cross_validate_languages(spark: SparkSession, tables_dir: str, folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Score every labelled clip by a model that never heard its language, to see whether accent was learned.
+
+    Spellings of a language that differ in case or surrounding white space are one language; whole
+    languages go to folds in turn. The accuracy of each left-out language is written to ``accuracy``."""
+    out = out_dir or scratch_path(spark, "languages")
+    clips = keep_available(labelled_clips(read_table(spark, tables_dir, "manifest")), read_table(spark, tables_dir, "media"))
+    sounds = pooled_embeddings(read_table(spark, tables_dir, "encoder_frames")).where("embedding IS NOT NULL")
+    clips = clips.withColumn("language", normalize_label("language")).where("language IS NOT NULL").join(sounds, "audio_url")
+    clips = write_and_read(spark, clips.select("audio_url", "language", "label", "embedding"), f"{out}/clips")
+    numbered = clips.join(fit_vocabulary(clips), "language").withColumn("fold", F.col("lang_id") % folds)
+    scored = clf.score_left_out_folds(write_and_read(
+        spark, numbered.select("audio_url", "language", "fold", "label", "embedding"), f"{out}/folds"))
+    scored = write_and_read(spark, scored.drop("embedding"), f"{out}/scored")
+    usable = scored.where("probability IS NOT NULL").withColumnRenamed("probability", "confidence_score")
+    save(accuracy_by_group(usable, ["language"]).write, f"{out}/accuracy")
+    return scored

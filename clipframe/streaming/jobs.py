@@ -9,8 +9,6 @@ never counted twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -28,20 +26,15 @@ from clipframe.sources.tables import read_table, table_path
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """One table as a file stream (new files are picked up as they land).
 
-    A table stored as a folder of part files is streamed from that folder; a table stored
-    as a single local file is streamed from its parent folder, filtered by the file name."""
-    path = table_path(tables_dir, name)
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    The path is given as a pattern, which a file stream takes whether the table is one file or a folder
+    of part files."""
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
 
 
-def _run_until_caught_up(query) -> None:
+def run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -49,7 +42,7 @@ def _run_until_caught_up(query) -> None:
 
 # --- replay-safe batch outputs ------------------------------------------------------------
 
-def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output as a new attempt folder. A batch replayed after a
     failure writes another attempt next to the first; nothing is deleted."""
     df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt_id()}")
@@ -89,12 +82,12 @@ def stream_manifest_upsert(spark: SparkSession, tables_dir: str, out_dir: str |
     log = f"{out}/clip_log"
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        _write_attempt(upsert_clips(None, batch), log, batch_id)
+        write_attempt(upsert_clips(None, batch), log, batch_id)
 
     q = (read_stream(spark, tables_dir, "manifest").writeStream
          .option("checkpointLocation", f"{out}/checkpoint")
          .foreachBatch(append_changes).trigger(availableNow=True).start())
-    _run_until_caught_up(q)
+    run_until_caught_up(q)
     final = read_clip_log(spark, log)
     if final is None:
         final = upsert_clips(None, read_table(spark, tables_dir, "manifest").limit(0))
@@ -120,12 +113,12 @@ def stream_accuracy_by_language(spark: SparkSession, tables_dir: str, out_dir: s
         correct = F.count_if(predicted_class("confidence_score", threshold) == F.col("label"))
         part = usable.groupBy("run_id", "language").agg(correct.alias("correct"),
                                                          F.count(F.lit(1)).alias("total"))
-        _write_attempt(part, counts_path, batch_id)
+        write_attempt(part, counts_path, batch_id)
 
     stream = read_stream(spark, tables_dir, "scored_clips").dropDuplicates()
     q = (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
          .foreachBatch(add_counts).trigger(availableNow=True).start())
-    _run_until_caught_up(q)
+    run_until_caught_up(q)
     return running_accuracy(spark, counts_path)
 
 
@@ -195,7 +188,7 @@ def stream_request_triage(spark: SparkSession, tables_dir: str, out_dir: str | N
     q = (triaged.select("request_id", "audio_url", "status").writeStream.format("parquet")
          .option("path", f"{out}/triage").option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
-    _run_until_caught_up(q)
+    run_until_caught_up(q)
     return spark.read.parquet(f"{out}/triage").select("request_id", "audio_url", "status")
 
 
@@ -226,7 +219,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     q = (scored.select("request_id", "probability", "predicted_label", "confidence").writeStream
          .format("parquet").option("path", f"{out}/scores").option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
-    _run_until_caught_up(q)
+    run_until_caught_up(q)
     return spark.read.parquet(f"{out}/scores").select("request_id", "probability", "predicted_label",
                                                       "confidence")
 

@@ -12,7 +12,7 @@ from clipframe.operators import classifier as clf
 from clipframe.operators.clips import current_clips
 from clipframe.plans import classification, splits
 from clipframe.sources.tables import read_table
-from tests.conftest import local_scratch
+from tests.conftest import local_scratch, tables_root
 from tests.wavs import wav_bytes
 
 
@@ -94,3 +94,27 @@ def test_training_needs_a_usable_clip(spark):
                                      "embedding array<double>, mfcc array<double>")
     with pytest.raises(ValueError, match="no labelled training clip"):
         clf.fit_classifier(spark, none, local_scratch(spark))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_left_out_languages(spark, folder):
+    tables, out = os.path.join(tables_root(), folder), local_scratch(spark) + "/folds"
+    rows = classification.cross_validate_languages(spark, tables, out_dir=out).collect()
+    order = {language: i for i, language in enumerate(sorted({r.language for r in rows}))}
+    assert all(r.fold == order[r.language] % 5 and r.language == r.language.strip().lower() for r in rows)
+    assert len({r.audio_url for r in rows}) == len(rows)
+    right = {}
+    for r in rows:
+        right.setdefault(r.language, []).append((r.probability >= 0.5) == (r.label == 1))
+    assert sum(len(v) - sum(v) for v in right.values()) <= len(rows) / 10 + 2
+    written = {r.language: r.accuracy for r in spark.read.parquet(f"{out}/accuracy").collect()}
+    assert written == pytest.approx({k: sum(v) / len(v) for k, v in right.items()})
+
+
+def test_folds_without_others_and_with_one_class(spark):
+    one = spark.createDataFrame([("a", 0, 1, [0.5, 1.0]), ("b", 0, 0, [0.5, -1.0])], "audio_url string, fold int, label int, embedding array<double>")
+    assert [r.probability for r in clf.score_left_out_folds(one).collect()] == [None, None]
+    more = one.union(one.selectExpr("concat(audio_url, 2)", "1", "1", "embedding"))
+    got = {r.audio_url: r.probability for r in clf.score_left_out_folds(more).collect()}
+    assert got["a"] == got["b"] == 1.0 and got["a2"] > 0.5 > got["b2"]
+    assert clf.score_left_out_folds(one.limit(0)).count() == 0
