@@ -6,16 +6,20 @@ difference cover. Whatever the offset between two copies of a passage, some anch
 sits at a cover position in both, so every long match shares an anchor. Only around shared
 anchors are the full windows compared, and each window is traced to the smallest document id
 that holds it.
+
+Rows that meet the same anchor or window within a slice of texts are settled there. Of these only one
+asks the other tasks, so however common a passage is, its rows don't gather in one task.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from clipframe.llm.words import Words, id_and_text, pack_texts, slices, split_words, unpack_texts, window_hashes
 
@@ -42,27 +46,44 @@ def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return first, hashes[first]
 
 
+def _groups(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that puts equal keys together, and the start of every group in it. Rows also need to agree in
+    ``more``; if two keys collide, a group may fall apart."""
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (keys, *more)], axis=0)
+    return order, np.flatnonzero(new)
+
+
 def anchor_hashes(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, anchor): the distinct anchor hashes of every document."""
+    """(doc_id, anchor, mark): the distinct anchor hashes of every text. Anchors that several texts of a
+    slice share have a positive mark; one row of each anchor and slice has mark 0."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part.column("text"))
             first, anchor = _anchors(words, min_words)
             text = words.text_of_word()[first]
-            order = np.lexsort((anchor, text))
-            text, anchor = text[order], anchor[order]
+            order, starts = _groups(anchor)
+            text, anchor = text[order], anchor[order]  # by anchor, then text
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
-            ids = part.column("doc_id").take(pa.array(text[new]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(anchor[new].view(np.int64))], ["doc_id", "anchor"])
+            asks = np.zeros(len(text), bool)
+            asks[starts] = True
+            several = np.repeat(np.add.reduceat(new, starts) > 1 if len(starts) else new, np.diff(np.append(starts, len(text))))
+            known = np.flatnonzero(new & several)
+            rows = np.concatenate([np.flatnonzero(asks), known])
+            mark = np.concatenate([np.zeros(len(starts), np.int32), 1 + text[known].astype(np.int32)])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text[rows])),
+                                              pa.array(anchor[rows].view(np.int64)), pa.array(mark)], ["doc_id", "anchor", "mark"])
 
-    return docs.mapInArrow(emit, "doc_id long, anchor long")
+    return docs.mapInArrow(emit, "doc_id long, anchor long, mark int")
 
 
 def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, start, high, low): a 96-bit hash of each window of ``min_words`` words that
-    contains one of the row's shared anchors."""
+    """(doc_id, start, high, low, mark): a 96-bit hash of each window of ``min_words`` words that contains
+    one of the row's shared anchors. The mark is positive if a smaller doc_id of the slice has the window
+    too, else 0."""
     period = cover_period(min_words)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,14 +100,23 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
             start = np.flatnonzero((np.cumsum(edge[:-1]) > 0) & (words.room() >= min_words))
             hashes = words.hashes()
             text = words.text_of_word()[start]
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id").take(pa.array(text)),
-                pa.array((start - begins[start]).astype(np.int32)),
-                pa.array(window_hashes(hashes, min_words, 1)[start].view(np.int64)),
-                pa.array((window_hashes(hashes, min_words, 2)[start] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-            ], ["doc_id", "start", "high", "low"])
+            doc = part.column("doc_id").to_numpy()[text]
+            high = window_hashes(hashes, min_words, 1)[start]
+            low = _low_hashes(hashes, min_words)[start]
+            order, groups = _groups(high, low)
+            least = np.minimum.reduceat(doc[order], groups) if len(groups) else doc
+            later = doc[order] > np.repeat(least, np.diff(np.append(groups, len(order))))
+            mark = np.zeros(len(start), np.int32)
+            mark[order[later]] = 1 + text[order[later]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array((start - begins[start]).astype(np.int32)), pa.array(high.view(np.int64)),
+                 pa.array(low.view(np.int32)), pa.array(mark)], ["doc_id", "start", "high", "low", "mark"])
+
+    return docs.mapInArrow(emit, "doc_id long, start int, high long, low int, mark int")
+
 
-    return docs.mapInArrow(emit, "doc_id long, start int, high long, low int")
+def _low_hashes(hashes: np.ndarray, min_words: int) -> np.ndarray:
+    return (window_hashes(hashes, min_words, 2) >> np.uint64(32)).astype(np.uint32)
 
 
 def cut_windows(text: bytes, starts: np.ndarray, min_words: int) -> tuple[bytes, int, int]:
@@ -110,20 +140,25 @@ def cut_windows(text: bytes, starts: np.ndarray, min_words: int) -> tuple[bytes,
 def _cut(min_words: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in unpack_texts(batches):
-            texts, starts = part.column("text"), part.column("starts")
-            total = split_words(texts).counts
-            removed = np.zeros(len(total), np.int64)
-            hit = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
-            if len(hit):
-                new = texts.to_pylist()
-                for i in hit:
-                    if new[i] is not None:
-                        cut, _, removed[i] = cut_windows(new[i].encode(), starts[int(i)].values.to_numpy(), min_words)
-                        new[i] = cut.decode()
-                texts = pa.array(new, pa.string())
+            texts, found = part.column("text"), part.column("found")
+            words = split_words(texts)
+            removed = np.zeros(len(words.counts), np.int64)
+            raw = texts.cast(pa.binary()).to_pylist()
+            checks = [None if t is None else zlib.crc32(t) for t in raw]
+            hit = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+            low = _low_hashes(words.hashes(), min_words) if len(hit) else None
+            for i in hit:
+                if raw[i] is None:
+                    continue
+                start, hashed = np.divmod(found[int(i)].values.to_numpy(), 1 << 32)
+                inside = start <= words.counts[i] - min_words
+                start, hashed = start[inside], hashed[inside]
+                # windows of another text under the same doc_id don't fit here
+                start = start[low[words.starts[i] + start] == hashed]
+                raw[i], _, removed[i] = cut_windows(raw[i], start, min_words)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), texts, pa.array(total), pa.array(removed)],
-                ["doc_id", "text", "n_words", "n_removed"])
+                [part.column("doc_id"), pa.array(raw, pa.binary()).cast(pa.string()), pa.array(words.counts), pa.array(removed),
+                 pa.array(checks, pa.int64())], ["doc_id", "text", "n_words", "n_removed", "source_crc32"])
 
     return emit
 
@@ -132,23 +167,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut every passage of ``min_words`` or more words that a document with a smaller id holds too.
 
     Reads ``doc_id`` and ``text``; returns doc_id, text (what is left, white space kept),
-    n_words (before the cut) and n_removed, one row per input row. Windows are judged on the
-    input, so a passage survives in exactly the smallest document that has it. A null text has
-    no words and stays null; an empty text stays empty; shorter texts are never cut. A row
-    without doc_id is returned whole and removes nothing elsewhere. Rows that share a doc_id
-    count as one document: what one of them loses is cut from each."""
+    n_words (before the cut), n_removed and source_crc32 (of the text as it was), one row per input row.
+    Windows are judged on the input, so a passage survives in exactly the smallest document that has it.
+    A null text has no words and stays null; an empty text stays empty; shorter texts are never cut. A row
+    without doc_id is returned whole and removes nothing elsewhere. Rows that share a doc_id are judged by
+    their own texts and cut nothing from each other."""
     docs = id_and_text(docs)
     # both joins below move the same rows in the same way, so the texts are shuffled once
     named = docs.where(F.col("doc_id").isNotNull())
-    anchors = anchor_hashes(named, min_words)
-    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    shared_by_doc = (anchors.join(shared, "anchor", "left_semi")
+    holders = F.count("*").over(Window.partitionBy("anchor", "mark"))
+    shared_by_doc = (anchor_hashes(named, min_words).withColumn("holders", holders).where("mark > 0 OR holders > 1")
                      .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     packed = pack_texts(named).where(F.col("doc_id").isNotNull())
-    windows = passage_windows(packed.join(shared_by_doc, "doc_id"), min_words)
-    first_holder = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    repeated = (windows.join(first_holder, ["high", "low"]).where(F.col("doc_id") > F.col("first"))
-                .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    unnamed = pack_texts(docs.where(F.col("doc_id").isNull())).withColumn("starts", F.lit(None).cast("array<int>"))
+    first = F.min("doc_id").over(Window.partitionBy("high", "low", "mark"))
+    repeated = (passage_windows(packed.join(shared_by_doc, "doc_id"), min_words).withColumn("first", first)
+                .where("mark > 0 OR doc_id > first")
+                .groupBy("doc_id").agg(F.collect_set(F.expr("(CAST(start AS BIGINT) << 32) | (low & 4294967295L)")).alias("found")))
+    unnamed = pack_texts(docs.where(F.col("doc_id").isNull())).withColumn("found", F.lit(None).cast("array<bigint>"))
     return packed.join(repeated, "doc_id", "left").unionByName(unnamed).mapInArrow(
-        _cut(min_words), "doc_id long, text string, n_words long, n_removed long")
+        _cut(min_words), "doc_id long, text string, n_words long, n_removed long, source_crc32 long")

@@ -69,12 +69,12 @@ def test_rows_without_id_remove_nothing(spark):
 
 
 def test_copies_of_whole_texts(spark):
-    """An exact copy loses all its words; a doc_id with further texts only loses the passages."""
+    """An exact copy loses all its words; another text under the same doc_id keeps its own."""
     text, own = prose(1, 80), prose(2, 90)
     rows = [(1, " " + text), (2, " " + text), (3, " " + text), (3, " " + text), (4, " " + text), (4, own), (5, own), (6, "a b"), (7, "a b")]
     got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     lost = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in got)
-    assert lost == [(1, 80, 0), (2, 80, 80), (3, 80, 80), (3, 80, 80), (4, 80, 80), (4, 90, 80), (5, 90, 90), (6, 2, 0), (7, 2, 0)]
+    assert lost == [(1, 80, 0), (2, 80, 80), (3, 80, 80), (3, 80, 80), (4, 80, 80), (4, 90, 0), (5, 90, 90), (6, 2, 0), (7, 2, 0)]
     assert [r["text"] for r in got if r["doc_id"] in (2, 3)] == [" "] * 3
 
 
