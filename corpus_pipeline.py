@@ -13,32 +13,37 @@ from clipframe.session import scratch_path
 from clipframe.sources.tables import read_table
 
 
+def without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
+    """``docs`` but those that the verdicts reject. Of rows that share a doc_id, none goes unless all are
+    rejected; rows without doc_id stay."""
+    gone = verdicts.groupBy("doc_id").agg(F.every(F.expr(rejected)).alias("gone")).where("gone").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject. Those without doc_id stay."""
+    """Documents that the toxicity model does not reject; null and empty texts are scored like others."""
     scores = toxicity.score_toxicity(docs, jobs.toxic_labels(spark, sf_dir), held_out=F.lit(False))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scores, "predicted = 1")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Those without doc_id stay."""
-    verdicts = quality_rules.apply_quality_rules(docs, jobs.good_labels(spark, sf_dir))
-    return docs.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules; null and empty texts have too few words."""
+    return without(docs, quality_rules.apply_quality_rules(docs, jobs.good_labels(spark, sf_dir)), "NOT kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Those without doc_id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates; empty texts are one group."""
+    return without(docs, simhash.near_duplicate_groups(docs), "doc_id <> component_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long passages that an earlier one holds; n_chars follows the text."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0") \
-        .select("doc_id", F.col("text").alias("new_text")).dropDuplicates(["doc_id"])
-    changed = F.col("new_text").isNotNull()
-    return docs.join(cut, "doc_id", "left") \
-        .withColumn("n_chars", F.when(changed, F.char_length("new_text").cast("long")).otherwise(F.col("n_chars"))) \
-        .withColumn("text", F.coalesce("new_text", "text")).select(docs.columns)
+    """All documents, without the long passages that an earlier one holds; a column n_chars follows the text.
+    Rows that share a doc_id are cut each by its own text."""
+    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id", "source_crc32"])
+    joined = docs.join(cut, (docs["doc_id"] == cut["doc_id"]) & (F.crc32(docs["text"]) == cut["source_crc32"]), "left")
+    new = {"text": cut["text"], "n_chars": F.char_length(cut["text"]).cast("long")}
+    return joined.select(*[F.when(cut["n_removed"] > 0, new[c]).otherwise(docs[c]).alias(c) if c in new else docs[c]
+                           for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
