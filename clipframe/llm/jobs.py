@@ -16,6 +16,10 @@ URL_RULES = (
     url_filter.HostRule("block", "com", "/de/"),
 )
 
+# Gambling, adult, medicine and advertising hosts, and pages without prose, wherever no rule decides.
+BLOCKED_URLS = ("*casino**", "*poker**", "*betting**", "*porn**", "*xxx**", "*viagra**", "*pharmacy**", "*.ads.**", "*adserver**",
+                "**/login**", "**/cart/**")
+
 
 def id_part(parts: int, part: int) -> Column:
     """Whether a document falls into one of equal parts by the CRC-32 of its id's digits."""
@@ -83,7 +87,7 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's URL is allowed, and by which rule."""
-    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_URLS)
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

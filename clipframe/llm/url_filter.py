@@ -16,11 +16,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from clipframe.llm.words import slices
 
-# Words that mark hosts of advertising, gambling, adult, medicine and link-farm pages.
-BLOCKED_HOSTS = tuple(f"*{word}**" for word in (
-    "ads-track", "popunder", "casino", "free-bets", "betting", "adult-", "cheap-pills", "spam-farm"))
-
-
 class HostRule(NamedTuple):
     """Verdict on a host, its subdomains and every path that starts with ``path``."""
 
@@ -98,7 +93,7 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[HostRule], blocked: Sequence[str] = BLOCKED_HOSTS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[HostRule], blocked: Sequence[str] = ()) -> DataFrame:
     """Verdict on every URL.
 
     Reads ``page_id`` and ``url``; returns page_id, host, path, rule, verdict and pattern, one row

@@ -35,6 +35,16 @@ def test_few_and_no_vectors(spark):
     assert vector_search.nearest_vectors(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_shared_ids_repeated_rows_and_two_lengths(spark):
+    """Made-up vectors: id 0 has two vectors, one of them twice; ids 7 to 9 are longer than the others."""
+    short = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [1.0, 0.1]), (2, [0.1, 1.0]), (3, [0.5, 0.5])]
+    rows = short + [(i, [1.0, float(i), 2.0]) for i in (7, 8, 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = vector_search.nearest_vectors(df, F.col("vec_id").isin(0, 7), k=2).collect()
+    found = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got)
+    assert found == [(0, 1, 1, 1.0), (0, 1, 2, 1.0), (0, 2, 3, 0.5), (0, 2, 3, 0.5), (7, 1, 9, 68.0), (7, 2, 8, 61.0)]
+
+
 def test_globs_match_like_patterns():
     globs = ["*.a.b/x**", "**zz", ".abc", "*q*/**r**", "**", "*", "a" * 130 + "**", "**é*"]
     patterns = [re.compile("(?s)" + re.escape(g).replace(r"\*\*", ".*").replace(r"\*", "[^/]*")) for g in globs]
@@ -49,6 +59,6 @@ def test_url_verdicts(spark):
             "http://org": (None, "allow"), "no url": (None, "allow"), None: (None, "allow"), "": (None, "allow"),
             "http://c.net/a.org/x/": (None, "allow"), "http://my-casino.net/": (None, "block"), "http://c.net/" + "y" * 50_000: (None, "allow")}
     pages = spark.createDataFrame([(i, u, "r") for i, u in enumerate(urls)], "page_id long, url string, rule string")
-    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect()}
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules, ["*casino**"]).collect()}
     assert got == dict(enumerate(urls.values()))
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
