@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from clipframe.functions.media import fetch_succeeded
 from clipframe.functions.urls import DEFAULT_SHARE_HOST, resolve_error, resolved_url
+from clipframe.session import scratch_path
+from clipframe.sources.manifest import write_and_read
 
 LOG_SCHEMA = ("audio_url string, path string, content binary, http_status int, error string, "
               "fetched_at timestamp_ntz")
@@ -98,11 +100,14 @@ def fetch_links(plan: DataFrame, fetcher_factory: Callable[[], Fetcher] = http_f
 
 def fetch_media(spark: SparkSession, manifest: DataFrame, media_log: DataFrame, log_path: str,
                 fetcher_factory: Callable[[], Fetcher] = http_fetcher, tasks: int | None = None,
-                host: str = DEFAULT_SHARE_HOST, resume: bool = True) -> DataFrame:
+                host: str = DEFAULT_SHARE_HOST, resume: bool = True, wave_links: int = 50_000) -> DataFrame:
     """Fetch what is still missing, append the attempts to the log at ``log_path`` and
     return the whole log. Attempts stored by earlier runs count as cache, so a second
     run (or a run resumed after a stop) fetches only links still listed; ``resume=False``
-    says the log folder is new."""
+    says the log folder is new.
+
+    Links are fetched in waves of about ``wave_links``, and each wave is committed to the log
+    before the next begins: a run that stops half-way loses at most one wave."""
     cols = ["audio_url", "path", "content", "http_status", "error", "fetched_at"]
     known = media_log.select(*cols)
     if resume:
@@ -110,8 +115,11 @@ def fetch_media(spark: SparkSession, manifest: DataFrame, media_log: DataFrame,
             known = known.unionByName(spark.read.parquet(log_path).select(*cols))
         except AnalysisException:
             pass
-    attempts = fetch_links(fetch_plan(manifest, known, host), fetcher_factory, tasks, host)
-    attempts.write.mode("append").parquet(log_path)
+    plan = write_and_read(spark, fetch_plan(manifest, known, host), scratch_path(spark, "fetch-plan"))
+    waves = max(1, -(-plan.count() // wave_links))
+    for wave in range(waves):
+        links = plan.where(F.pmod(F.xxhash64("audio_url"), F.lit(waves)) == wave)
+        fetch_links(links, fetcher_factory, tasks, host).write.mode("append").parquet(log_path)
     return media_log.select(*cols).unionByName(spark.read.parquet(log_path).select(*cols))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from clipframe.session import save
+from clipframe.session import attempt_id
 
+# List of complete outputs; file readers skip names that begin with an underscore.
+WRITTEN = "_written"
 PREDICTION_COLUMNS = ("audio_path", "language", "true_label", "predicted_label", "confidence_score")
 PREDICTION_SCHEMA = StructType([
     StructField("audio_path", StringType()),
@@ -17,11 +19,28 @@ PREDICTION_SCHEMA = StructType([
 ])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def write_predictions_csv(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:
     """Write the columns in file order with a header and no index and return the file read
-    back (an empty language reads back as null). A file this process wrote earlier is
-    replaced, never appended to; an existing folder from elsewhere is left alone (error)."""
-    save(csv_writer(predictions.select(*PREDICTION_COLUMNS).write), path, "csv")
+    back (an empty language reads back as null).
+
+    Every write gets a folder of its own under ``path``, and a list beside them says which ones are
+    complete. Readers take the latest, so any process can replace an earlier output, nothing is deleted,
+    and a write that fails leaves the output before it in force. A folder without such a list is not
+    ours: writing there is an error."""
+    written = f"{path}/{WRITTEN}"
+    note = lambda attempt: spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(written)
+    if not _exists(spark, written):
+        if _exists(spark, path):
+            raise FileExistsError(f"{path} already exists and is no output of predictions")
+        note(None)
+    attempt = attempt_id()
+    csv_writer(predictions.select(*PREDICTION_COLUMNS).write).csv(f"{path}/attempt={attempt}")
+    note(attempt)
     return read_predictions_csv(spark, path)
 
 
@@ -33,7 +52,8 @@ def csv_writer(writer):
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prediction file by its header, with the declared column types."""
+    """Read the latest complete output under ``path`` by its header, with the declared column types."""
+    latest = spark.read.parquet(f"{path}/{WRITTEN}").agg({"attempt": "max"}).first()[0]
     raw = spark.read.option("header", True).option("enforceSchema", False).schema(
-        PREDICTION_SCHEMA).csv(path)
+        PREDICTION_SCHEMA).csv(f"{path}/attempt={latest}")
     return raw.select(*PREDICTION_COLUMNS)

@@ -203,8 +203,7 @@ def test_prediction_csv_round_trip_replaces_and_reads_empty_language_as_null(spa
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("b.wav", None, "native", "non-native", 0.25), ("c.wav", None, "non-native", "native", 0.5),
                    ("d,e.wav", " Tamil_IN ", "native", "native", 1.0)]
-    with open(next(p for p in (tmp_path / "predictions").iterdir() if p.name.endswith(".csv")
-                   and p.stat().st_size > 0)) as f:
+    with open(next(p for p in (tmp_path / "predictions").glob("attempt=*/*.csv") if p.stat().st_size > 0)) as f:
         assert f.readline().strip() == "audio_path,language,true_label,predicted_label,confidence_score"
 
 

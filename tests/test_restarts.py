@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from clipframe.operators.metrics import approx_roc_auc
 from clipframe.functions import dsp
+from clipframe.operators.curves import score_bucket
+from clipframe.plans.evaluation import write_predictions
 from clipframe.session import save
 from clipframe.sources.manifest import read_clip_table, read_manifest_csv, write_clip_table
+from clipframe.sources.predictions import read_predictions_csv
 from tests.conftest import local_scratch
 from tests.wavs import wav_bytes
 
@@ -39,6 +42,33 @@ def test_a_half_written_version_blocks_no_later_one(spark):
     assert read_clip_table(spark, path).count() == 4
 
 
+def test_another_process_replaces_predictions(spark, small_dir):
+    out = local_scratch(spark) + "/predictions"
+    code = ("import sys; from clipframe.session import build_session; from clipframe.plans import evaluation as e; "
+            "e.write_predictions(build_session('local[2]', shuffle_partitions=2), sys.argv[1], out_path=sys.argv[2])")
+    subprocess.run([sys.executable, "-c", code, small_dir, out], check=True, capture_output=True,
+                   env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert read_predictions_csv(spark, out).count()
+    assert write_predictions(spark, small_dir, run_id=-1, out_path=out).count() == 0 == read_predictions_csv(spark, out).count()
+    foreign = local_scratch(spark)
+    open(f"{foreign}/mine", "w").close()
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            write_predictions(spark, small_dir, out_path=foreign)
+    assert os.listdir(foreign) == ["mine"]
+
+
+@pytest.mark.parametrize("share", [1e-3, 1e-9])
+def test_crowded_scores_share_no_bucket(spark, share):
+    """Nearly all of a run's scores within ``share`` of one: no bucket gets more than a hundredth of them."""
+    scores = spark.range(100_000).select((1 - F.rand(1) * share).alias("s")).union(spark.range(1).select(F.lit(0.0)))
+    rows = scores.distinct().select("s", score_bucket(F.col("s"), F.lit(0.0), F.lit(1.0)).alias("bucket"))
+    n = rows.count()
+    assert rows.groupBy("bucket").count().agg({"count": "max"}).first()[0] < n / 100
+    order = [r.bucket for r in rows.orderBy("s").collect()]
+    assert order == sorted(order)
+
+
 @pytest.mark.parametrize("job", ["stream_request_triage", "stream_score_requests"])
 def test_a_second_process_continues_a_stream(spark, small_dir, job):
     out = local_scratch(spark) + "/stream"

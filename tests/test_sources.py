@@ -1,6 +1,7 @@
 """Readers and the fetcher on files the test writes itself (made up for the tests)."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clipframe.sources import fetch
@@ -52,3 +53,25 @@ def test_media_folder_reads_both_extension_cases(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not audio")
     media = fetch.read_media_files(spark, str(tmp_path))
     assert sorted(r["path"].rsplit("/", 1)[1] for r in media.collect()) == ["a.wav", "b.WAV"]
+
+
+def test_a_stopped_fetch_loses_one_wave_at_most(spark, tmp_path):
+    """Made-up links; the fetcher fails hard once it has met 12 of them."""
+    (tmp_path / "met").mkdir()
+
+    def stops(limit: int):
+        def fetcher(link: str):
+            (tmp_path / "met" / link.rsplit("/", 1)[1]).touch()
+            if len(list((tmp_path / "met").iterdir())) > limit:
+                raise RuntimeError("stopped")
+            return 200, b"x", None
+        return lambda: fetcher
+
+    manifest = spark.createDataFrame([(f"https://a.example/{i}",) for i in range(40)], "audio_url string")
+    nothing, log = spark.createDataFrame([], fetch.LOG_SCHEMA), str(tmp_path / "log")
+    with pytest.raises(Exception, match="stopped"):
+        fetch.fetch_media(spark, manifest, nothing, log, stops(12), tasks=1, wave_links=5)
+    kept = {r.audio_url for r in spark.read.parquet(log).collect()}
+    assert kept and len(list((tmp_path / "met").iterdir())) - len(kept) <= 12  # a wave, give or take its hashing
+    whole = fetch.fetch_media(spark, manifest, nothing, log, stops(99), tasks=1, wave_links=5)
+    assert whole.count() == whole.select("audio_url").distinct().count() == 40
