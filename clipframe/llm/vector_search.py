@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
+QUERY_BLOCK = 256
+VECTOR_VALUES = 1 << 20  # components of all vectors in a block
 ERROR_FACTOR = 3.0
 
 INDEX_SCHEMA = "vec_id long, own long, vector binary, bits binary, norm double, alignment double"
@@ -59,16 +60,23 @@ def search_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarra
     dim = vectors.shape[1]
     estimate = (queries @ rotation) @ signs.T * (norm / (alignment * np.sqrt(dim)))
     spread = norm * np.sqrt(np.maximum(0, 1 / alignment ** 2 - 1) / max(1, dim - 1))
-    slack = ERROR_FACTOR * np.sqrt((queries ** 2).sum(axis=1))[:, None] * spread
+    lengths = np.sqrt((queries ** 2).sum(axis=1))
+    itself = rows == query_rows[:, None]
+    estimate[itself] = -np.inf
+    reachable = estimate + ERROR_FACTOR * lengths[:, None] * spread
     found = []
     for i, query in enumerate(queries):
-        others = np.flatnonzero(rows != query_rows[i])
-        if not len(others):
+        n_others = len(ids) - np.count_nonzero(itself[i])
+        if not n_others:
             continue
-        best = others[np.argsort(-estimate[i, others])[:k]]
-        reached = (vectors[best] * query).sum(axis=1).min()
-        close = others if len(others) <= k else others[estimate[i, others] + slack[i, others] >= reached]
-        score = (vectors[close] * query).sum(axis=1)
+        close = np.flatnonzero(~itself[i])
+        if n_others > k:
+            rounding = 1e-12 * lengths[i] * norm.max()
+            best = np.argpartition(-estimate[i], k - 1)[:k]
+            close = np.flatnonzero(reachable[i] >= (vectors[best] @ query).min() - rounding)
+            quick = vectors[close] @ query
+            close = close[quick >= -np.partition(-quick, k - 1)[k - 1] - rounding]
+        score = (vectors[close] * query).sum(axis=1)  # equal vectors get equal scores
         top = np.lexsort((ids[close], -score))[:k]
         found.append((np.full(len(top), i), ids[close][top], score[top]))
     columns = zip(*found) if found else [[np.empty(0, np.int64)]] * 2 + [[np.empty(0)]]
@@ -99,7 +107,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, seed: int
 
 
 def _nearest_of_length(own: DataFrame, dim: int, n: int, n_queries: int, k: int, seed: int) -> DataFrame:
-    n_vector_blocks, n_query_blocks = n // VECTOR_BLOCK + 1, n_queries // QUERY_BLOCK + 1
+    n_vector_blocks, n_query_blocks = n * dim // VECTOR_VALUES + 1, n_queries // QUERY_BLOCK + 1
 
     block = lambda blocks: F.pmod("own", F.lit(blocks))
     codes = code_vectors(own.select("vec_id", "own", "embedding"), dim, seed) \
