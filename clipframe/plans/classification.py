@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.functions.labels import normalize_label
 from clipframe.operators import classifier as clf
+from clipframe.operators import selection
 from clipframe.operators.clips import keep_available, labelled_clips
 from clipframe.operators.frames import pooled_embeddings
-from clipframe.operators.metrics import accuracy_by_group
-from clipframe.operators.model import with_prediction
+from clipframe.operators.metrics import accuracy_by_group, roc_auc
+from clipframe.operators.model import save_ml_model, with_prediction
 from clipframe.operators.splits import fair_split
 from clipframe.operators.vocabulary import fit_vocabulary
 from clipframe.plans.evaluation import write_reports
+from clipframe.plans.splits import fair_split_available
 from clipframe.session import save, scratch_path
 from clipframe.sources.manifest import write_and_read
 from clipframe.sources.tables import read_table
@@ -93,3 +96,43 @@ def cross_validate_languages(spark: SparkSession, tables_dir: str, folds: int =
     usable = scored.where("probability IS NOT NULL").withColumnRenamed("probability", "confidence_score")
     save(accuracy_by_group(usable, ["language"]).write, f"{out}/accuracy")
     return scored
+
+
+def compare_feature_blocks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What speech embedding, cepstra and language are worth to the classifier: every test clip's probability
+    of a native speaker by each of them alone and by all. Accuracy and AUC of the four are written to
+    ``quality``."""
+    out = out_dir or scratch_path(spark, "feature-blocks")
+    features = clf.clip_features(read_table(spark, tables_dir, "media"), read_table(spark, tables_dir, "encoder_frames"))
+    features = write_and_read(spark, features.drop("path"), f"{out}/features")
+    clips = fair_split_available(spark, tables_dir).where("language IS NOT NULL").join(features.where(clf.USABLE), "audio_url") \
+        .select("audio_url", "language", "label", "split", "embedding", "mfcc")
+    scored = selection.score_blocks(write_and_read(spark, clips, f"{out}/clips"))
+    scored = write_and_read(spark, scored.select("audio_url", "language", "label", *selection.BLOCKS), f"{out}/scored")
+    each = F.inline(F.array(*[F.struct(F.lit(b).alias("block"), F.col(b).alias("confidence_score")) for b in selection.BLOCKS]))
+    long = scored.select("label", each).where("confidence_score IS NOT NULL")
+    save(accuracy_by_group(long, ["block"]).join(roc_auc(long, ["block"]), "block").write, f"{out}/quality")
+    return scored
+
+
+def tune_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (64, 256), rounds: tuple[int, ...] = (5, 10),
+                    folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Choose hidden units and rounds by cross-validation inside the training clips, train the winner on all of
+    them, store it as ``model``, and count its errors on the test clips, which no other step looks at."""
+    out = out_dir or scratch_path(spark, "tuning")
+    sounds = pooled_embeddings(read_table(spark, tables_dir, "encoder_frames")).where("embedding IS NOT NULL")
+    clips = fair_split_available(spark, tables_dir).join(sounds, "audio_url").select("audio_url", "label", "split", "embedding")
+    clips = write_and_read(spark, clips, f"{out}/clips") \
+        .withColumn("vector", array_to_vector(F.col("embedding").cast("array<double>"))).drop("embedding")
+    train, test = (clips.where(F.col("split") == s) for s in ("train", "test"))
+    train = write_and_read(spark, selection.deal_folds(train, folds), f"{out}/folds")
+    n_train, n_test = train.count(), test.count()
+    rows = []
+    if n_train:
+        wrong = selection.cross_validate_settings(train, [(h, r) for h in hidden for r in rounds])
+        best = min(wrong, key=lambda s: (wrong[s], s))
+        model = selection.fit_networks(train, best[0], [best[1]])[best[1]]
+        save_ml_model(model, f"{out}/model")
+        test_wrong = selection.wrongly_classed(model, test).first()["wrong"]
+        rows = [(*s, n_train, n, s == best, n_test, test_wrong if s == best else None) for s, n in sorted(wrong.items())]
+    return spark.createDataFrame(rows, "hidden int, rounds int, n_train long, cv_wrong long, chosen boolean, n_test long, test_wrong long")
