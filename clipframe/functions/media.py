@@ -16,15 +16,19 @@ def content_size(columns) -> Column:
     return F.col(SIZE) if SIZE in columns else F.octet_length(F.col("content"))
 
 
+def fetch_answered() -> Column:
+    """No error and no HTTP error status, whether or not any bytes came."""
+    status = F.col("http_status")
+    return F.col("error").isNull() & (status.isNull() | status.between(200, 299))
+
+
 def fetch_succeeded(columns=("content",)) -> Column:
     """A fetch counts when it raised no error, returned bytes, and had no HTTP error status.
 
     Pass the frame's ``columns`` so a media index is judged by its stored size and the clip
     bytes are never read."""
-    status = F.col("http_status")
     size = content_size(columns)
-    return (F.col("error").isNull() & size.isNotNull() & (size > 0)
-            & (status.isNull() | status.between(200, 299)))
+    return fetch_answered() & size.isNotNull() & (size > 0)
 
 
 def media_index(media: DataFrame) -> DataFrame:

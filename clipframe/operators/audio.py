@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from clipframe.functions import dsp
-from clipframe.functions.media import fetch_succeeded
+from clipframe.functions.media import fetch_answered, fetch_succeeded
 from clipframe.functions.times import newest_first
 from clipframe.operators.latest import first_rows
 
@@ -31,8 +31,9 @@ GRID_SCHEMA = "path string, frame int, time_s double, coeff int, z double"
 
 def one_per_path(media: DataFrame) -> DataFrame:
     """Successful media rows, one per cache path (the latest fetch; ties by link)."""
-    ok = media.filter(fetch_succeeded(media.columns) & F.col("path").isNotNull())
-    return first_rows(ok, "path", [newest_first(ok, "fetched_at")], ["audio_url", "content"])
+    answered = media.filter(fetch_answered() & F.col("path").isNotNull())
+    ok = answered.filter(fetch_succeeded(media.columns))
+    return first_rows(ok, "path", [newest_first(ok, "fetched_at")], ["audio_url", "content"], candidates=answered)
 
 
 def _decode_batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

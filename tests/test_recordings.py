@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipframe.operators import recognition, recordings
+from clipframe.operators import latest, recognition, recordings
+from clipframe.operators.audio import one_per_path
 from clipframe.plans import audio, encoding, languages
 from clipframe.plans.recordings import recording_shortcut_audit, screen_recordings
 from clipframe.sources.tables import read_table
@@ -153,3 +154,15 @@ def test_upgrade_names_a_version_and_a_width(spark):
         encoding.upgrade_encoder_output(spark, tables)
     got = {r.audio_url[-1]: r.n_frames for r in encoding.upgrade_encoder_output(spark, tables, target="v1").collect()}
     assert got["a"] in (5, 6) and got["t"] >= 1
+
+
+def test_repeated_clips_are_found_without_their_bytes(spark, sf_dir, monkeypatch):
+    plans, store = [], latest.write_and_read
+
+    def spy(session, df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(session, df, path)
+
+    monkeypatch.setattr(latest, "write_and_read", spy)
+    one_per_path(read_table(spark, sf_dir, "media"))
+    assert len(plans) == 1 and "ReadSchema" in plans[0] and "content" not in plans[0]
