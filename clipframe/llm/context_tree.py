@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from clipframe.llm.words import Words, slices, split_words
 from clipframe.session import scratch_path
 
-DEPTH = 5
+DEPTH = 5  # bytes of context, unless a caller asks for others
+MAX_DEPTH = 6  # a key holds the context and the byte after it
 CUT = 2  # subtrees start below this many bytes of context
 SECTIONS = 128
 BLOCK_BYTES = 16 << 20
@@ -168,8 +169,8 @@ class Distinct:
 class Block:
     """Texts of one language: their words and bytes as numbers of distinct keys."""
 
-    def __init__(self, texts: pa.Array, words: Words):
-        keys, self.sizes = byte_keys(texts)
+    def __init__(self, texts: pa.Array, words: Words, depth: int = DEPTH):
+        keys, self.sizes = byte_keys(texts, depth)
         coded = pa.array(keys).dictionary_encode()
         self.byte_codes, found = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         self.bytes = Distinct(found, ((found >> 8 & 0xFFFF) * 40503 & 0xFFFF) * SECTIONS >> 16)
@@ -178,7 +179,7 @@ class Block:
         self.distinct_words = Distinct(hashes.view(np.int64), (hashes >> np.uint64(32)).astype(np.int64) % SECTIONS)
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
+def text_blocks(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Texts in blocks of one language and bounded size: per block its documents, their words with single
     spaces between them, and its distinct words and byte contexts with their training counts."""
 
@@ -189,7 +190,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 part = held.filter(pc.equal(held.column("language"), language))
                 words = split_words(pc.ascii_lower(part.column("text")))
                 texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(words.starts), words.words), " ").cast(pa.binary())
-                block, learned = Block(texts, words), ~part.column("held_out").to_numpy(zero_copy_only=False)
+                block, learned = Block(texts, words, depth), ~part.column("held_out").to_numpy(zero_copy_only=False)
                 count = lambda codes, sizes, found: np.bincount(codes[np.repeat(learned, sizes)], minlength=len(found.keys))
                 yield pa.RecordBatch.from_pylist([{
                     "block": number, "language": language, "doc_ids": part.column("doc_id").to_pylist(),
@@ -212,7 +213,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
 
 
-def merge_sections(parts: DataFrame) -> DataFrame:
+def merge_sections(parts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """One row for each language and section, and for each section of words, whose language is null: all
     keys with their counts, and the roots of the subtrees."""
 
@@ -230,7 +231,7 @@ def merge_sections(parts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "language": pa.array([language], pa.string()), "section": pa.array([section], pa.int32()),
                 "keys": [pack(np.diff(keys, prepend=0))], "n": [pack(n)], "total": [int(n.sum())], "met": [int((n > 0).sum())],
-                "roots": pa.array([None if language is None else subtree_roots(keys, n).tobytes()], pa.binary())})
+                "roots": pa.array([None if language is None else subtree_roots(keys, n, depth).tobytes()], pa.binary())})
 
     return parts.repartition("language", "section").sortWithinPartitions("language", "section") \
         .mapInArrow(emit, "language string, section int, keys binary, n binary, total long, met long, roots binary")
@@ -244,7 +245,7 @@ def _enter(sections: pa.Table) -> pa.Table:
                     ["language", "section", "entry"])
 
 
-def answer_parts(parts: DataFrame, sections: DataFrame) -> DataFrame:
+def answer_parts(parts: DataFrame, sections: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(of_block, language, section, found): for the keys of each part, how often a word was met in training,
     or the log10 probability of a byte after its context."""
 
@@ -254,7 +255,7 @@ def answer_parts(parts: DataFrame, sections: DataFrame) -> DataFrame:
             if r["block"] < 0:  # the section itself comes before the parts that ask it
                 keys, values = own, unpack(r["n"], "<i8")
                 if r["language"] is not None:
-                    values = log10_chances(keys, values, np.frombuffer(r["entry"]).reshape(3, -1)).astype("<f4")
+                    values = log10_chances(keys, values, np.frombuffer(r["entry"]).reshape(3, -1), depth).astype("<f4")
                 continue
             yield pa.RecordBatch.from_pydict({
                 "of_block": [r["block"]], "language": pa.array([r["language"]], pa.string()),
@@ -270,16 +271,19 @@ def answer_parts(parts: DataFrame, sections: DataFrame) -> DataFrame:
         .mapInArrow(emit, "of_block long, language string, section int, found binary")
 
 
-def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, language: str = "lang", depth: int = DEPTH) -> DataFrame:
     """Probability of every text under a model of those for which ``held_out`` doesn't hold.
 
     Reads ``doc_id``, ``text`` and the ``language`` column. Tokens are a text's words, A-Z lower-cased,
     and one end. Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability by token counts plus one), score (log10 probability of the text and
     its language by the context tree) and bits_per_byte, the tree's code length, one row per input row.
-    The tree codes the words in their order, with one space between them. Words are counted by 64-bit
+    The tree codes the words in their order, with one space between them, and mixes contexts of 0 to
+    ``depth`` bytes (2 to 6; more cost more and may code other texts better or worse). Words are counted by 64-bit
     hashes. Null and empty texts are the end alone. A null language is one of its own. Where the
     condition is null the text is learned from. Repeated rows count each time."""
+    if not CUT <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {CUT} to {MAX_DEPTH}")
     spark = docs.sparkSession
 
     def stored(name: str, df: DataFrame) -> DataFrame:
@@ -290,9 +294,9 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
     blocks = stored("text-blocks", text_blocks(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"),
-        F.coalesce(held_out, F.lit(False)).alias("held_out"))))
+        F.coalesce(held_out, F.lit(False)).alias("held_out")), depth))
     parts = blocks.select("block", F.inline("parts"))
-    sections = stored("sections", merge_sections(parts.select("language", "section", "keys", "n")))
+    sections = stored("sections", merge_sections(parts.select("language", "section", "keys", "n"), depth))
     words = sections.where("language IS NULL").agg(F.sum("total").alias("n"), F.sum("met").alias("distinct")).first()
     texts = {r["language"]: r["n"] for r in blocks.groupBy("language").agg(F.sum("learned").alias("n")).collect()}
     n_texts = sum(texts.values())
@@ -302,7 +306,7 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: block[name][0] for name in block.column_names}
         lines = pa.array(zstandard.decompress(row["texts"].as_py()).split(b"\n"), pa.binary())
-        own = Block(lines, split_words(lines.cast(pa.string())))
+        own = Block(lines, split_words(lines.cast(pa.string())), depth)
         found = sorted((r["language"] is None, r["section"], r["found"]) for r in answers.to_pylist())
         chances = own.bytes.restore([unpack(f, "<f4") for is_word, _, f in found if not is_word])
         n = own.distinct_words.restore([unpack(f, "<i8") for is_word, _, f in found if is_word])
@@ -318,6 +322,6 @@ def score_texts(docs: DataFrame, held_out: Column, language: str = "lang") -> Da
             "bits_per_byte": pa.array(-score * np.log2(10) / own.sizes)})
 
     return blocks.select("block", "language", "doc_ids", "held_out", "texts").groupBy("block") \
-        .cogroup(answer_parts(parts, sections).groupBy("of_block")).applyInArrow(
+        .cogroup(answer_parts(parts, sections, depth).groupBy("of_block")).applyInArrow(
             score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                          "base_score double, score double, bits_per_byte double")

@@ -2,8 +2,8 @@
 
 Packing works its way up a tree of tasks. Each task fills sequences best-fit from its own share
 of pieces. Sequences that come out nearly full are done; the others go up as single items and
-are packed again with those of neighbouring tasks, until one task sees all that is left or
-another round gains nothing.
+are packed again with those of neighbouring tasks, until one task sees all that is left. Only if
+that is too much for fewer tasks, packing ends once another round merges under 1% of it.
 """
 
 from __future__ import annotations
@@ -121,11 +121,12 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
             _pack_share(capacity), f"share long, fill long, members {MEMBERS}"))
         is_open = F.col("fill") < capacity - SLACK
         left = packed.where(is_open).count()
-        last = shares == 1 or left > 0.99 * n
+        fewer = max(-(-shares // FAN_IN), -(-left // (FAN_IN * TASK_ITEMS)))
+        last = shares == 1 or (fewer >= shares and left > 0.99 * n)
         done.append((packed if last else packed.where(~is_open)).select("members"))
         if last:
             break
-        n, shares = left, max(-(-shares // FAN_IN), -(-left // (FAN_IN * TASK_ITEMS)))
+        n, shares = left, fewer
         open_items = packed.where(is_open).withColumn("share", F.col("share") % shares)
     sequences = done[0]
     for more in done[1:]:

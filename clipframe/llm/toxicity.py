@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from clipframe.llm.words import id_and_text, slices, split_words
 from clipframe.session import scratch_path
 
-STEM = 5  # letters of a word's beginning
 # Common English insults.
 INSULTS = ("idiot", "stupid", "moron", "loser", "scum", "trash", "clown", "pathetic", "disgusting", "worthless",
            "dumb", "jerk", "bastard", "bitch", "imbecile", "retard", "vermin", "filth", "coward", "creep")
@@ -39,12 +38,8 @@ def plain_words(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.replace_substring_regex(words, r"^[^\pL\pN]+|[^\pL\pN]+$", ""))
 
 
-def stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, STEM)
-
-
-def learn_lexicon(labelled: DataFrame, size: int = 2000, min_docs: int = 4) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, with their log odds, from (text, label).
+def learn_lexicon(labelled: DataFrame, letters: int = 5, size: int = 2000, min_docs: int = 4) -> dict[str, float]:
+    """Word beginnings of up to so many ``letters`` that mark toxic texts, with their log odds, from (text, label).
 
     A beginning must occur in ``min_docs`` toxic texts and be at least e times as frequent there as
     in the others. The strongest ``size`` are kept."""
@@ -52,7 +47,7 @@ def learn_lexicon(labelled: DataFrame, size: int = 2000, min_docs: int = 4) -> d
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = split_words(part.column("text"))
-            coded = stems(plain_words(words.distinct)).dictionary_encode()
+            coded = pc.utf8_slice_codeunits(plain_words(words.distinct), 0, letters).dictionary_encode()
             stem = coded.indices.to_numpy()[words.codes]
             pairs = np.unique(words.text_of_word() * len(coded.dictionary) + stem)
             text, stem = np.divmod(pairs, max(1, len(coded.dictionary)))
@@ -69,8 +64,9 @@ def learn_lexicon(labelled: DataFrame, size: int = 2000, min_docs: int = 4) -> d
     return {r["stem"]: r["odds"] for r in rows}
 
 
-def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """(doc_id, features): ``FEATURES`` of every text; all are zero for null and empty texts."""
+def text_features(docs: DataFrame, lexicon: dict[str, float], letters: int = 5) -> DataFrame:
+    """(doc_id, features): ``FEATURES`` of every text, by a lexicon of word beginnings of up to so many
+    ``letters``; all are zero for null and empty texts."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, weight = pa.array(lexicon, pa.string()), np.array([*lexicon.values(), 0.0])
@@ -81,11 +77,11 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             spread = lambda flags: np.asarray(flags)[words.codes]
             insult = spread(pc.is_in(plain, pa.array(INSULTS)))
             reader = spread(pc.is_in(plain, pa.array(SECOND_PERSON)))
-            learned = spread(weight[pc.fill_null(pc.index_in(stems(plain), terms), -1).to_numpy()])
+            learned = spread(weight[pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(plain, 0, letters), terms), -1).to_numpy()])
             disguised = spread(pc.match_substring_regex(plain, r"\pL[0-9@$*!]+\pL"))
             capitals = spread(pc.count_substring_regex(words.distinct, r"\p{Lu}"))
             marks = spread(pc.count_substring_regex(words.distinct, "[!?]"))
-            letters = spread(pc.utf8_length(words.distinct))
+            lengths = spread(pc.utf8_length(words.distinct))
             # pronouns within a few words, before or after, in the same text
             seen = np.concatenate([[0], np.cumsum(reader)])
             at = np.arange(len(text))
@@ -93,7 +89,7 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             high = np.minimum(at + NEARBY + 1, words.starts[text + 1])
             at_reader = (insult | (learned >= STRONG)) & (seen[high] > seen[low])
             total = lambda values: np.bincount(text, weights=values, minlength=n_texts)
-            n, chars = np.maximum(words.counts, 1), np.maximum(total(letters), 1)
+            n, chars = np.maximum(words.counts, 1), np.maximum(total(lengths), 1)
             table = np.stack([total(insult), total(insult) / n, total(learned), total(learned) / n,
                               total(learned >= STRONG), total(at_reader), total(capitals) / chars,
                               total(marks) / chars, total(disguised) / n], axis=1)
@@ -105,12 +101,14 @@ def text_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return id_and_text(docs).mapInArrow(emit, "doc_id long, features array<double>")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = 20_000,
+                   letters: int = 5, lexicon_size: int = 2000) -> DataFrame:
     """Probability that a text is toxic.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and (doc_id, label) of ``labels``; ``held_out`` is a
     condition on doc_id whose labels are never learned from. Learns from at most ``sample`` labelled
-    texts, chosen by a hash of their id; a quarter of them calibrate. Returns doc_id, held_out, score
+    texts, chosen by a hash of their id; a quarter of them calibrate. The lexicon learned from them holds
+    the ``lexicon_size`` most telling word beginnings of up to ``letters`` letters. Returns doc_id, held_out, score
     and predicted (1 from a score of 0.5 on), one row per input row. Null and empty texts are scored
     like texts without insults. Labels other than 0 and 1 are ignored. Without both labels among those
     learned from, every text gets score 0."""
@@ -122,10 +120,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sample:
     chosen.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).write.parquet(path)
     chosen = spark.read.parquet(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen.where("not calibrates"), "doc_id")
-    lexicon = learn_lexicon(texts.select("text", "label"))
+    lexicon = learn_lexicon(texts.select("text", "label"), letters, lexicon_size)
 
     path = scratch_path(spark, "toxicity-features")
-    text_features(docs, lexicon).write.parquet(path)
+    text_features(docs, lexicon, letters).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
     known = rows.join(chosen, "doc_id").coalesce(4)
     fit, calibration = known.where("not calibrates"), known.where("calibrates")
