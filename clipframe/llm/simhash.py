@@ -105,14 +105,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     be distinct.
 
     A bucket with more than ``CELL_MEMBERS`` members is dealt into cells, every two of its
-    parts meeting in one, so that no task holds a whole bucket."""
+    parts meeting in one, so that no task holds a whole bucket. The join is a merge join: each fingerprint
+    has a row per mask, more than the planner expects, so it would broadcast too large a table."""
     masks = F.array(*[F.lit(m) for m in block_masks(max_bits)])
     keyed = prints.select("node", "fingerprint", F.posexplode(masks).alias("choice", "mask")) \
         .select("node", "fingerprint", "choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
     parts = keyed.groupBy("choice", "bits").count().where(F.col("count") > 1) \
         .select("choice", "bits", F.ceil(F.col("count") / CELL_MEMBERS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    cells = keyed.join(parts, ["choice", "bits"]).withColumn("own", own) \
+    cells = keyed.join(parts.hint("merge"), ["choice", "bits"]).withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .groupBy("choice", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")) \
         .agg(F.collect_list("fingerprint").alias("prints"), F.collect_list("node").alias("nodes")) \
@@ -145,6 +146,6 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = 4, words_per_shingle:
     prints = spark.read.parquet(path)
     nodes = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     roots = connected_components(link_fingerprints(nodes, max_bits))
-    groups = nodes.join(roots, "node", "left") \
+    groups = nodes.join(roots.hint("merge"), "node", "left") \
         .select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

@@ -303,3 +303,9 @@ def test_word_hashes_tell_words_apart():
     hashes = found.hashes().tolist()
     assert found.counts.tolist() == [0, 3, 0, 3, 2]
     assert hashes[3] == hashes[5] and hashes[0] == hashes[7] and len(set(hashes)) == 6
+
+
+def test_fingerprints_by_mask_are_never_broadcast(spark):
+    nodes = spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.link_fingerprints(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
