@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round first hangs the larger neighbours of each node, then its smaller ones, on the
     smallest neighbour, until all components are stars. Rounds grow with the logarithm of a
     component's size. Each round is written to the shared work folder, so a lost executor costs
-    at most one round."""
+    at most one round. Links grow with the input and are small on disk for their number, so they are merged
+    and never broadcast."""
     spark = links.sparkSession
 
     def stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
@@ -30,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("root", "node"))
         smallest = both.groupBy("node").agg(F.min("root").alias("low")) \
             .select("node", F.least("node", "low").alias("low"))
-        large = both.join(smallest, "node").where("root > node") \
+        large = both.join(smallest.hint("merge"), "node").where("root > node") \
             .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         smallest = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(smallest, "node")
+        small = large.join(smallest.hint("merge"), "node")
         small = small.select("node", F.col("low").alias("root")) \
             .union(small.where("root <> low").select("root", "low"))
         edges, new = stored(small)
