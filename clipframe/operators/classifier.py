@@ -23,7 +23,7 @@ from clipframe.functions.times import newest_first
 from clipframe.operators.audio import pooled_cepstra
 from clipframe.operators.frames import pooled_embeddings
 from clipframe.operators.metrics import best_round
-from clipframe.operators.model import save_ml_model, train_rounds
+from clipframe.operators.model import save_ml_model, stored_model, train_rounds
 from clipframe.session import save
 from clipframe.sources.manifest import write_and_read
 
@@ -133,5 +133,5 @@ def score_left_out_folds(clips: DataFrame) -> DataFrame:
         model = LogisticRegression(featuresCol="sound", regParam=0.001).fit(rows.where(F.col("fold") != fold))
         # a model that met one class only has a single probability
         of_native = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
-        scored.append(model.transform(own).select(*clips.columns, of_native.alias("probability")))
+        scored.append(stored_model(clips.sparkSession, model).transform(own).select(*clips.columns, of_native.alias("probability")))
     return reduce(DataFrame.union, scored) if scored else clips.withColumn("probability", F.lit(None).cast("double"))

@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clipframe.functions.scores import predicted_class
-from clipframe.session import save
+from clipframe.session import save, scratch_path
 
 # Width of the pooled cepstral block between the speech embedding and the language vector.
 CEPSTRAL_WIDTH = 39
@@ -160,6 +160,16 @@ def save_ml_model(model, path: str) -> None:
     save(model.write(), path, "model")
 
 
+def stored_model(spark: SparkSession, model):
+    """The same fitted model, read back from the work folder.
+
+    A freshly fitted logistic regression keeps the summary of its training, and with it the session. Tasks
+    that score with it can't be sent out once the session has observed a metric."""
+    path = scratch_path(spark, "model")
+    save_ml_model(model, path)
+    return type(model).load(path)
+
+
 def native_probability(model, df: DataFrame) -> DataFrame:
     """Score a feature table with a fitted MLlib model: adds ``probability`` of class 1."""
     from pyspark.ml.functions import vector_to_array

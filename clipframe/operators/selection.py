@@ -10,6 +10,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from clipframe.operators.model import stored_model
 from clipframe.operators.ordering import global_positions, seeded_key
 
 # Input columns of the classifiers that are compared.
@@ -39,7 +40,7 @@ def score_blocks(clips: DataFrame, blocks: dict[str, tuple[str, ...]] = BLOCKS)
                                predictionCol="class")]).fit(train)
         # a model that met one class only has a single probability
         native = F.coalesce(F.get(vector_to_array("chances"), F.lit(1)), F.lit(0.0))
-        scored = model.transform(scored).withColumn(name, native).drop("features", "raw", "chances", "class")
+        scored = stored_model(clips.sparkSession, model).transform(scored).withColumn(name, native).drop("features", "raw", "chances", "class")
     return scored.select(*clips.columns, *blocks)
 
 

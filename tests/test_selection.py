@@ -2,9 +2,10 @@
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from clipframe.operators import selection
+from clipframe.operators.classifier import score_left_out_folds
 from clipframe.plans import classification
 from clipframe.plans.splits import fair_split_available
 from tests.conftest import local_scratch
@@ -35,6 +36,15 @@ def test_blocks_with_one_class_or_without_training(spark):
     assert selection.score_blocks(clips.where("split = 'test'")).select(*selection.BLOCKS).collect() == [(None,) * 4]
 
 
+def test_models_score_after_the_session_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*").alias("n")).collect()
+    rows = [("a", "x", 1, "train", [1.0, 0.0], [2.0]), ("b", "y", 0, "train", [0.0, 1.0], [1.0]), ("c", "y", 0, "test", [0.0, 1.0], [1.0])]
+    clips = spark.createDataFrame(rows, CLIPS)
+    assert selection.score_blocks(clips).first().by_all < 0.5
+    folds = clips.where("split = 'train'").withColumn("fold", F.col("label")).select("audio_url", "fold", "embedding", "label")
+    assert {r.audio_url: r.probability for r in score_left_out_folds(folds).collect()} == {"a": 0.0, "b": 1.0}
+
+
 def test_folds_differ_by_at_most_one(spark):
     clips = spark.range(23).select(F.concat(F.lit("clip "), "id").alias("audio_url"))
     sizes = [r["count"] for r in selection.deal_folds(clips).groupBy("fold").count().collect()]
