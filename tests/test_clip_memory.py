@@ -24,6 +24,7 @@ class OneBatch:
 @pytest.mark.parametrize("stage", [
     audio.peak_normalize,
     audio.denoise,
+    audio.rms_normalize,
 ])
 def test_clips_are_worked_on_a_few_at_a_time(spark, stage):
     out = stage(OneBatch(80))
