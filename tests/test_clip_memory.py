@@ -25,6 +25,7 @@ class OneBatch:
     audio.peak_normalize,
     audio.denoise,
     audio.rms_normalize,
+    audio.remove_dc,
 ])
 def test_clips_are_worked_on_a_few_at_a_time(spark, stage):
     out = stage(OneBatch(80))
