@@ -27,6 +27,7 @@ class OneBatch:
     audio.rms_normalize,
     audio.remove_dc,
     audio.preprocess_audio,
+    audio.decode_audio,
 ])
 def test_clips_are_worked_on_a_few_at_a_time(spark, stage):
     out = stage(OneBatch(80))
