@@ -28,6 +28,7 @@ class OneBatch:
     audio.remove_dc,
     audio.preprocess_audio,
     audio.decode_audio,
+    audio.mfcc,
 ])
 def test_clips_are_worked_on_a_few_at_a_time(spark, stage):
     out = stage(OneBatch(80))
