@@ -29,6 +29,7 @@ class OneBatch:
     audio.preprocess_audio,
     audio.decode_audio,
     audio.mfcc,
+    audio.embed_frames,
 ])
 def test_clips_are_worked_on_a_few_at_a_time(spark, stage):
     out = stage(OneBatch(80))
